@@ -103,7 +103,10 @@ def duck_rows(con, sql: str) -> list[tuple]:
 def assert_same_rows(df, con, sql: str):
     got = rows_of(df)
     want = duck_rows(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, SQL gives {len(want)}"
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"differs: missing {missing}, extra {extra}"
+    if got == want:
+        return
+    got_set, want_set = set(got), set(want)
+    missing = [r for r in want if r not in got_set][:5]
+    extra = [r for r in got if r not in want_set][:5]
+    raise AssertionError(
+        f"{len(got)} rows, SQL gives {len(want)}; missing {missing}, extra {extra}")
