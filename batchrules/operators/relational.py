@@ -194,21 +194,23 @@ def collect_ordered(df: DataFrame, keys: Keys, order: Sequence[str], c: str,
 # --- windows -----------------------------------------------------------------------------
 
 
-def latest_per_key(df: DataFrame, keys: Keys, order: str) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Keys, order: str, **extra: Column) -> DataFrame:
     """The row with the largest ``order`` per key, all columns kept.
 
     Written as a max over a struct led by ``order``: an algebraic aggregate
     that is combined before the shuffle, so a key with many rows costs one
     row per partition.  Ties on ``order`` are broken by the remaining columns.
+    ``extra`` aggregates (``name=F.count(...)``) are computed in the same pass
+    and appended.
     """
     ks = _keys(keys)
     rest = [c for c in df.columns if c not in ks and c != order]
     packed = F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])
     return (
         df.groupBy(*ks)
-        .agg(F.max(packed).alias("_row"))
-        .select(*ks, *[F.col(f"_row.{c}").alias(c) for c in [order, *rest]])
-        .select(*df.columns)
+        .agg(F.max(packed).alias("_row"), *[a.alias(n) for n, a in extra.items()])
+        .select(*ks, *[F.col(f"_row.{c}").alias(c) for c in [order, *rest]], *extra)
+        .select(*df.columns, *extra)
     )
 
 
