@@ -92,6 +92,18 @@ FINE_COLUMNS = (
 )
 
 
+def fine_output(rows: DataFrame, *extra: str) -> DataFrame:
+    """The ``pago_moroso`` columns of fine rows (plus ``extra`` columns)."""
+    return rows.select(
+        F.col("pac_run").cast("long"),
+        F.col("dv_run").alias("pac_dv_run"),
+        "pac_nombre",
+        F.col("ate_id").cast("long"),
+        "fecha_venc_pago", "fecha_pago", "dias_morosidad", "especialidad_atencion",
+        "monto_multa", *extra,
+    )
+
+
 def late_payment_fines(paciente: DataFrame, atencion: DataFrame, pago_atencion: DataFrame,
                        especialidad: DataFrame, as_of: _dt.date,
                        numbered: bool = True) -> DataFrame:
@@ -100,14 +112,8 @@ def late_payment_fines(paciente: DataFrame, atencion: DataFrame, pago_atencion:
     ``posicion`` numbers the rows by due instant, first surname (binary text
     order) and visit id, without funnelling them through one task.
     """
-    rows = fine_rows(paciente, atencion, pago_atencion, especialidad, as_of).select(
-        F.col("pac_run").cast("long"),
-        F.col("dv_run").alias("pac_dv_run"),
-        "pac_nombre", "apaterno",
-        F.col("ate_id").cast("long"),
-        "fecha_venc_pago", "fecha_pago", "dias_morosidad", "especialidad_atencion",
-        "monto_multa",
-    )
+    rows = fine_output(fine_rows(paciente, atencion, pago_atencion, especialidad, as_of),
+                       "apaterno")
     if not numbered:
         return rows.select(*FINE_COLUMNS)
     ided = assign_ordered_ids(rows, ["fecha_venc_pago", "apaterno", "ate_id"], "posicion")

@@ -24,6 +24,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base: str, name: str) -> str:
+    """A glob naming exactly one table, for streaming sources.
+
+    Spark's file stream source rejects a single file as its path; a glob that
+    matches only ``<name>.parquet`` works whether the table is one file or a
+    folder of files (a matched folder is listed for its files).
+    """
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
 class TableSet:
     """The input tables of one folder, read once per name.
 
