@@ -136,6 +136,16 @@ def process_date(as_of: _dt.date) -> Column:
     return F.lit(as_of).cast("date")
 
 
+def with_process_date(df, as_of: _dt.date, name: str = "fecha_proceso"):
+    """Stamp every row with the run's processing date."""
+    return df.withColumn(name, process_date(as_of))
+
+
+def year_month(c: ColumnOrName) -> tuple[Column, Column]:
+    """Calendar year and month of a date or timestamp."""
+    return F.year(col(c)), F.month(col(c))
+
+
 def year_bounds(year: int) -> tuple[_dt.date, _dt.date]:
     """First day of ``year`` and first day of the next year."""
     return _dt.date(year, 1, 1), _dt.date(year + 1, 1, 1)
