@@ -221,14 +221,17 @@ def assign_ordered_ids(df: DataFrame, order: Sequence[ColumnOrName], name: str =
     The rows are range-partitioned and sorted by Spark; each sorted partition
     numbers its rows locally, and a small table of per-partition counts (one
     row per partition, so bounded by the partition count) gives each
-    partition its starting offset.  The order must be total (end it with a
-    unique key) for the ids to be deterministic.
+    partition its starting offset.  The sorted rows are checkpointed once into
+    the session's checkpoint folder, so the upstream plan runs a single time
+    and both uses see the same partitions.  The order must be total (end it
+    with a unique key) for the ids to be deterministic.
     """
     order_cols = [col(o) for o in order]
     sorted_df = (
         df.orderBy(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     sizes = sorted_df.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")

@@ -34,6 +34,10 @@ def table_glob(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parque[t]"
 
 
+# Outcome of the size check of each catalogue file, per session and path.
+_CHECKED_CATALOGUES: dict[tuple[str, str], bool] = {}
+
+
 class TableSet:
     """The input tables of one folder, read once per name.
 
@@ -45,7 +49,6 @@ class TableSet:
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = {}
-        self._bounded: dict[str, bool] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -67,9 +70,11 @@ class TableSet:
         df = self[name]
         if name not in CODE_TABLES:
             return df
-        if name not in self._bounded:
-            self._bounded[name] = df.limit(CODE_TABLE_MAX_ROWS + 1).count() <= CODE_TABLE_MAX_ROWS
-        return F.broadcast(df) if self._bounded[name] else df
+        key = (self.spark.sparkContext.applicationId, table_path(self.base, name))
+        if key not in _CHECKED_CATALOGUES:
+            rows = df.limit(CODE_TABLE_MAX_ROWS + 1).count()
+            _CHECKED_CATALOGUES[key] = rows <= CODE_TABLE_MAX_ROWS
+        return F.broadcast(df) if _CHECKED_CATALOGUES[key] else df
 
 
 def tables(spark: SparkSession, base: str) -> TableSet:
