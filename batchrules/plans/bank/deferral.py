@@ -37,7 +37,7 @@ from batchrules.plans.bank.loyalty import distinct_credits
 from batchrules.plans.bank.portfolio import distinct_installments
 from batchrules.session import new_work_path
 from batchrules.sources.schemas import OUTPUT_SCHEMAS
-from batchrules.sources.sinks import conform
+from batchrules.sources.sinks import conform, update_matching
 from batchrules.sources.tables import scan_table
 
 INSTALMENT_COLUMNS = OUTPUT_SCHEMAS["cuota_credito_cliente"].fieldNames()
@@ -129,15 +129,8 @@ def defer_installments(cuotas: DataFrame, credito_cliente: DataFrame, cliente: D
     # Settlement of the last instalment for repeat borrowers.
     settle = accepted.where(F.col("_c") > 1).select(
         "nro_solic_credito", F.col("_last_no").alias("nro_cuota"),
-        F.col("_last_due").alias("_pay_date"), F.col("_last_value").alias("_pay_value"),
-        F.lit(True).alias("_settled"))
-    settled = unique.join(settle, on=["nro_solic_credito", "nro_cuota"], how="left").select(
-        "nro_solic_credito", "nro_cuota", "fecha_venc_cuota", "valor_cuota",
-        F.when(F.col("_settled"), F.col("_pay_date")).otherwise(F.col("fecha_pago_cuota"))
-        .alias("fecha_pago_cuota"),
-        F.when(F.col("_settled"), F.col("_pay_value")).otherwise(F.col("monto_pagado"))
-        .alias("monto_pagado"),
-    )
+        F.col("_last_due").alias("fecha_pago_cuota"), F.col("_last_value").alias("monto_pagado"))
+    settled = update_matching(unique, settle, ["nro_solic_credito", "nro_cuota"])
     instalments = conform(settled.unionByName(new_rows), OUTPUT_SCHEMAS["cuota_credito_cliente"])
 
     summary = accepted.select(

@@ -23,29 +23,30 @@ def constraint_violations(df: DataFrame, row_id: str, not_null: Sequence[str] =
     ``not_null:<col>`` for a NULL (valor NULL), ``width:<col>`` for text longer
     than its width in characters, ``digits:<col>`` for a number above its
     largest value, and ``duplicate_key`` for a key held by several rows.
+
+    The row-level rules are checked in one pass: each row yields an array of
+    its breaches, which is exploded.  Repeated keys come from one aggregate.
     """
-    parts: list[DataFrame] = []
-    for c in not_null:
-        parts.append(df.where(F.col(c).isNull()).select(
-            F.col(row_id), F.lit(f"not_null:{c}").alias("regla"),
-            F.lit(None).cast("string").alias("valor")))
-    for c, w in (width or {}).items():
-        parts.append(df.where(F.length(F.col(c)) > w).select(
-            F.col(row_id), F.lit(f"width:{c}").alias("regla"),
-            F.col(c).cast("string").alias("valor")))
-    for c, mx in (max_value or {}).items():
-        parts.append(df.where(F.col(c) > mx).select(
-            F.col(row_id), F.lit(f"digits:{c}").alias("regla"),
-            F.col(c).cast("string").alias("valor")))
+    def breach(cond, rule: str, value):
+        return F.when(cond, F.struct(F.lit(rule).alias("regla"),
+                                     value.cast("string").alias("valor")))
+
+    checks = [breach(F.col(c).isNull(), f"not_null:{c}", F.lit(None)) for c in not_null]
+    checks += [breach(F.length(F.col(c)) > w, f"width:{c}", F.col(c))
+               for c, w in (width or {}).items()]
+    checks += [breach(F.col(c) > mx, f"digits:{c}", F.col(c))
+               for c, mx in (max_value or {}).items()]
+    out = None
+    if checks:
+        out = df.select(F.col(row_id), F.explode(F.array_compact(F.array(*checks))).alias("_b")) \
+            .select(row_id, "_b.regla", "_b.valor")
     if key:
-        dup = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
-        parts.append(dup.select(
+        dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        dups = dup.select(
             F.col(row_id) if row_id in key else F.lit(None).alias(row_id),
             F.lit("duplicate_key").alias("regla"),
-            F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("valor")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("valor"))
+        out = dups if out is None else out.unionByName(dups)
     return out
 
 
