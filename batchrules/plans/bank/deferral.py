@@ -85,11 +85,9 @@ def defer_installments(cuotas: DataFrame, credito_cliente: DataFrame, cliente: D
     customers = cliente.select("nro_cliente", "pnombre", "appaterno",
                                F.lit(True).alias("_customer")).dropDuplicates(["nro_cliente"])
 
-    checked = (
-        req.join(last, on="nro_solic_credito", how="left")
-        .join(owners.withColumn("_credit", F.lit(True)), on="nro_solic_credito", how="left")
-        .join(customers, on="nro_cliente", how="left")
-    )
+    year_counts = distinct_credits(
+        credito_cliente.where(in_year("fecha_solic_cred", as_of.year - 1))
+    ).groupBy("nro_cliente").agg(F.count(F.lit(1)).alias("_c"))
     reason = (
         F.when(F.col("_last_no").isNull(), F.lit(REJECT_NO_INSTALMENTS))
         .when(F.col("_credit").isNull(), F.lit(REJECT_NO_CREDIT))
@@ -97,20 +95,24 @@ def defer_installments(cuotas: DataFrame, credito_cliente: DataFrame, cliente: D
         .when(F.col("n").isNull(), F.lit(REJECT_NULL_N))
         .when(F.col("_asks") > 1, F.lit(REJECT_REPEATED))
     )
-    checked = checked.withColumn("_reason", reason)
-    rejects = checked.where(F.col("_reason").isNotNull()).select(
-        "nro_solic_credito", "n", F.col("_reason").alias("reason"))
-
-    year_counts = distinct_credits(
-        credito_cliente.where(in_year("fecha_solic_cred", as_of.year - 1))
-    ).groupBy("nro_cliente").agg(F.count(F.lit(1)).alias("_c"))
-    accepted = (
-        checked.where(F.col("_reason").isNull())
+    # One row per request with everything the run decides for it.  It is
+    # checkpointed once (requests are few next to the instalments), so the
+    # rejects, settlements, new instalments and summary all read the same
+    # stored rows instead of re-running the lookups.
+    checked = (
+        req.join(last, on="nro_solic_credito", how="left")
+        .join(owners.withColumn("_credit", F.lit(True)), on="nro_solic_credito", how="left")
+        .join(customers, on="nro_cliente", how="left")
         .join(year_counts, on="nro_cliente", how="left")
+        .withColumn("_reason", reason)
         .withColumn("_c", F.coalesce(F.col("_c"), F.lit(0)).cast("long"))
         .withColumn("_factor", deferral_factor("cod_credito", "n"))
         .withColumn("_extends", (F.col("_c") >= 1) & (F.col("n") > 0))
+        .checkpoint(eager=True)
     )
+    rejects = checked.where(F.col("_reason").isNotNull()).select(
+        "nro_solic_credito", "n", F.col("_reason").alias("reason"))
+    accepted = checked.where(F.col("_reason").isNull())
 
     # New instalments, one per step i = 1..n.
     extended = extend_schedule(

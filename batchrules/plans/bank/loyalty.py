@@ -120,6 +120,22 @@ def loyalty_run_lookup_failures(cliente: DataFrame, tipo_cliente: DataFrame,
     )
 
 
+def loyalty_points_by_type(cliente: DataFrame, tipo_cliente: DataFrame,
+                           credito_cliente: DataFrame, as_of: _dt.date) -> DataFrame:
+    """What a run of the points rule awards per customer type.
+
+    Customers, summed credit and points per type, and customers whose points
+    are NULL because every amount was missing.
+    """
+    points = loyalty_points(cliente, tipo_cliente, credito_cliente, as_of)
+    return points.groupBy("tipo_cliente").agg(
+        F.count(F.lit(1)).alias("clientes"),
+        F.sum("monto_solic_creditos").cast("decimal(30,0)").alias("monto_solic_creditos"),
+        F.sum("monto_pesos_todosuma").cast("long").alias("monto_pesos_todosuma"),
+        F.count_if(F.col("monto_pesos_todosuma").isNull()).alias("sin_puntos"),
+    )
+
+
 def publish_loyalty_points(points: DataFrame, target: str) -> None:
     """Append the awarded points to the ``cliente_todosuma`` table at ``target``.
 
@@ -138,6 +154,13 @@ def loyalty_points_query(spark: SparkSession, path: str, as_of: _dt.date = PROCE
     return loyalty_points(t.cliente, t.code_table("tipo_cliente"), t.credito_cliente, as_of)
 
 
+def loyalty_points_by_type_query(spark: SparkSession, path: str,
+                                 as_of: _dt.date = PROCESS_DATE) -> DataFrame:
+    t = tables(spark, path)
+    return loyalty_points_by_type(t.cliente, t.code_table("tipo_cliente"), t.credito_cliente,
+                                  as_of)
+
+
 def loyalty_points_history_query(spark: SparkSession, path: str) -> DataFrame:
     t = tables(spark, path)
     return loyalty_points_history(t.cliente, t.code_table("tipo_cliente"), t.credito_cliente)

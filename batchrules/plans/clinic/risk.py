@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from batchrules.functions.columns import micros_between, whole_years
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.clinic.payments import bills
+from batchrules.session import new_work_path
 from batchrules.sources.tables import tables
 
 NUMERIC_FEATURES = ["edad", "con_hora", "dias_visita_venc", "historial_n", "historial_tarde"]
@@ -85,9 +86,18 @@ def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def fit_risk_model(features: DataFrame) -> PipelineModel:
+def fit_risk_model(features: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """Fit on the closed bills, store the model and return the stored copy.
+
+    The stored copy carries no training summary, so scoring tasks never
+    serialize the session the model was fitted in.  ``model_path`` defaults to
+    a fresh folder under the shared checkpoint folder.
+    """
     train = features.where("_closed").withColumn("tarde", F.col("tarde").cast("double"))
-    return risk_pipeline().fit(train)
+    fitted = risk_pipeline().fit(train)
+    path = model_path or new_work_path(features.sparkSession, "late_payment_risk_model")
+    fitted.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -138,6 +138,16 @@ def duplicate_institutional_emails(roster: DataFrame) -> DataFrame:
     ).where(F.col("filas") > 1)
 
 
+def roster_by_destination(roster: DataFrame) -> DataFrame:
+    """Roster doctors per destination and unit, with their visits, for planning."""
+    return roster.groupBy("destinacion", "unidad").agg(
+        F.count(F.lit(1)).alias("medicos"),
+        F.sum("total_aten_medicas").cast("long").alias("visitas"),
+        F.min("id_med_scomun").alias("primer_id"),
+        F.max("id_med_scomun").alias("ultimo_id"),
+    )
+
+
 def roster_peak_by_year(medico: DataFrame, unidad: DataFrame, atencion: DataFrame
                         ) -> DataFrame:
     """The roster selection for every calendar year with visits.
@@ -194,6 +204,11 @@ def duplicate_institutional_emails_query(spark: SparkSession, path: str,
     return duplicate_institutional_emails(community_service_roster_query(spark, path, as_of))
 
 
+def roster_by_destination_query(spark: SparkSession, path: str,
+                                as_of: _dt.date = PROCESS_DATE) -> DataFrame:
+    return roster_by_destination(community_service_roster_query(spark, path, as_of))
+
+
 def doctor_visit_counts_query(spark: SparkSession, path: str,
                               as_of: _dt.date = PROCESS_DATE) -> DataFrame:
     t = tables(spark, path)
