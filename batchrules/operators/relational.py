@@ -191,6 +191,23 @@ def collect_ordered(df: DataFrame, keys: Keys, order: Sequence[str], c: str,
     return out
 
 
+def shared_values(df: DataFrame, value: str, row_id: str, count_name: str,
+                  ids_name: str) -> DataFrame:
+    """Values held by two or more distinct ``row_id``s, with those ids ascending.
+
+    Values are first counted with a combinable aggregate; only the rows of
+    shared values, normally a small share, are then gathered into lists.
+    """
+    pairs = df.select(value, row_id).distinct()
+    shared = pairs.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return (
+        pairs.join(shared.select(value), on=value, how="left_semi")
+        .groupBy(value)
+        .agg(F.count(F.lit(1)).alias(count_name),
+             F.array_sort(F.collect_list(row_id)).alias(ids_name))
+    )
+
+
 # --- windows -----------------------------------------------------------------------------
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchrules.functions.columns import in_year, month_start
-from batchrules.operators.relational import latest_per_key, rank_top
+from batchrules.operators.relational import latest_per_key, rank_top, shared_values
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.bank.loyalty import TOTAL_TYPE, distinct_credits
 from batchrules.sources.tables import tables
@@ -119,11 +119,9 @@ def write_credit_quarantine(credito_cliente: DataFrame, cliente: DataFrame,
 
 def customer_run_duplicates(cliente: DataFrame) -> DataFrame:
     """National ids registered to more than one customer number."""
-    return cliente.groupBy("numrun").agg(
-        F.count_distinct("nro_cliente").alias("clientes"),
-        F.array_sort(F.collect_set("nro_cliente")).alias("nros_cliente"),
-    ).where(F.col("clientes") > 1).select(
-        F.col("numrun").cast("long"), F.col("clientes").cast("long"), "nros_cliente")
+    shared = shared_values(cliente, "numrun", "nro_cliente", "clientes", "nros_cliente")
+    return shared.select(F.col("numrun").cast("long"), F.col("clientes").cast("long"),
+                         "nros_cliente")
 
 
 def outstanding_balance_per_customer(cliente: DataFrame, credito_cliente: DataFrame,

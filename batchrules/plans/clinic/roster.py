@@ -23,6 +23,7 @@ from batchrules.operators.relational import (
     count_matches_by,
     filter_below_peak,
     peak_group_count,
+    shared_values,
 )
 from batchrules.plans import PROCESS_DATE
 from batchrules.sources.checks import constraint_violations
@@ -132,10 +133,7 @@ def doctor_workload_by_unit(medico: DataFrame, unidad: DataFrame, atencion: Data
 
 def duplicate_institutional_emails(roster: DataFrame) -> DataFrame:
     """Roster emails shared by several doctors, with their ids ascending."""
-    return roster.groupBy("correo_institucional").agg(
-        F.count(F.lit(1)).alias("filas"),
-        F.array_sort(F.collect_list("id_med_scomun")).alias("ids"),
-    ).where(F.col("filas") > 1)
+    return shared_values(roster, "correo_institucional", "id_med_scomun", "filas", "ids")
 
 
 def roster_by_destination(roster: DataFrame) -> DataFrame:

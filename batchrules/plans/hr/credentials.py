@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from batchrules.functions.rules import full_name, initial_password, username
 from batchrules.operators.audit import audit_report
+from batchrules.operators.relational import shared_values
 from batchrules.plans import PROCESS_DATE
 from batchrules.session import new_work_path
 from batchrules.sources.schemas import OUTPUT_SCHEMAS
@@ -92,10 +93,7 @@ def duplicate_usernames(empleado: DataFrame, estado_civil: DataFrame, as_of: _dt
                         ) -> DataFrame:
     """Generated usernames held by several employees, with their ids ascending."""
     creds = employee_credentials(empleado, estado_civil, as_of)
-    return creds.groupBy("nombre_usuario").agg(
-        F.count(F.lit(1)).alias("empleados"),
-        F.array_sort(F.collect_list("id_emp")).alias("ids"),
-    ).where(F.col("empleados") > 1)
+    return shared_values(creds, "nombre_usuario", "id_emp", "empleados", "ids")
 
 
 # --- queries over a folder of tables ----------------------------------------------
