@@ -24,6 +24,7 @@ per-owner credit counts are aggregated before they are joined.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,7 +38,7 @@ from batchrules.plans.bank.loyalty import distinct_credits
 from batchrules.plans.bank.portfolio import distinct_installments
 from batchrules.session import new_work_path
 from batchrules.sources.schemas import OUTPUT_SCHEMAS
-from batchrules.sources.sinks import conform, update_matching
+from batchrules.sources.sinks import conform, full_refresh, update_matching
 from batchrules.sources.tables import scan_table
 
 INSTALMENT_COLUMNS = OUTPUT_SCHEMAS["cuota_credito_cliente"].fieldNames()
@@ -153,14 +154,15 @@ def defer_installments(cuotas: DataFrame, credito_cliente: DataFrame, cliente: D
 
 
 def write_deferral(result: DeferralResult, target: str) -> None:
-    """Write the new instalment table, then its summary and rejects, under ``target``.
+    """Publish the new instalment table, then its summary and rejects, under ``target``.
 
-    Settlements and new instalments are in the same files of one write job,
-    so they become visible together when the job commits.
+    Settlements and new instalments are in the same files of one version of
+    ``cuota_credito_cliente``, so they become current together; the input
+    table is never touched.
     """
-    result.instalments.write.mode("overwrite").parquet(f"{target}/cuota_credito_cliente")
-    result.summary.write.mode("overwrite").parquet(f"{target}/resumen")
-    result.rejects.write.mode("overwrite").parquet(f"{target}/rechazos")
+    full_refresh(result.instalments, f"{target}/cuota_credito_cliente")
+    full_refresh(result.summary, f"{target}/resumen")
+    full_refresh(result.rejects, f"{target}/rechazos")
 
 
 def sequential_deferrals(spark: SparkSession, cuotas: DataFrame, credito_cliente: DataFrame,
@@ -168,18 +170,19 @@ def sequential_deferrals(spark: SparkSession, cuotas: DataFrame, credito_cliente
                          work_dir: str | None = None) -> DataFrame:
     """Apply rounds of requests in order, each reading the table the previous one wrote.
 
-    Each round's table is written under ``work_dir`` (a fresh folder in the
+    Each round's table is written to a new folder under ``work_dir`` (the
     shared checkpoint folder by default) and read back, which cuts the plan's
     lineage: round ``k`` depends on a stored table, not on ``k`` stacked plans,
     and a lost executor only repeats the current round.  Returns the table
     after the last round.
     """
-    base = work_dir or new_work_path(spark, "sequential_deferrals")
+    base = f"{work_dir}/{uuid.uuid4().hex}" if work_dir else new_work_path(
+        spark, "sequential_deferrals")
     schema = OUTPUT_SCHEMAS["cuota_credito_cliente"]
     current = distinct_installments(cuotas)
     for k, requests in enumerate(rounds, start=1):
         result = defer_installments(current, credito_cliente, cliente, requests, as_of)
         path = f"{base}/round={k}"
-        result.instalments.write.mode("overwrite").parquet(path)
+        result.instalments.write.mode("errorifexists").parquet(path)
         current = scan_table(spark, path, schema)
     return current

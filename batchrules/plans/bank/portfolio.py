@@ -18,6 +18,7 @@ from batchrules.functions.columns import in_year, month_start
 from batchrules.operators.relational import latest_per_key, rank_top, shared_values
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.bank.loyalty import TOTAL_TYPE, distinct_credits
+from batchrules.sources.sinks import full_refresh
 from batchrules.sources.tables import tables
 
 # Relative standard error asked of the distinct-borrower estimate (the allowed
@@ -111,10 +112,9 @@ def orphan_credits(credito_cliente: DataFrame, cliente: DataFrame) -> DataFrame:
 def write_credit_quarantine(credito_cliente: DataFrame, cliente: DataFrame,
                             quarantine_target: str, clean_target: str) -> None:
     """Write orphan credits apart from the credits whose owner exists."""
-    orphan_credits(credito_cliente, cliente).write.mode("overwrite").parquet(quarantine_target)
-    distinct_credits(credito_cliente).join(
-        cliente.select("nro_cliente"), on="nro_cliente", how="left_semi"
-    ).write.mode("overwrite").parquet(clean_target)
+    full_refresh(orphan_credits(credito_cliente, cliente), quarantine_target)
+    full_refresh(distinct_credits(credito_cliente).join(
+        cliente.select("nro_cliente"), on="nro_cliente", how="left_semi"), clean_target)
 
 
 def customer_run_duplicates(cliente: DataFrame) -> DataFrame:

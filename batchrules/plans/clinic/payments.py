@@ -17,6 +17,7 @@ from batchrules.functions.columns import days_between_double, micros_between
 from batchrules.functions.decisions import apply_decision_table
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.clinic.fines import distinct_payments, distinct_visits
+from batchrules.sources.sinks import full_refresh
 from batchrules.sources.tables import tables
 
 # Rank error allowed for the quantile estimates (1% of the group size), and
@@ -100,10 +101,9 @@ def orphan_payments(pago_atencion: DataFrame, atencion: DataFrame) -> DataFrame:
 def write_payment_quarantine(pago_atencion: DataFrame, atencion: DataFrame,
                              quarantine_target: str, clean_target: str) -> None:
     """Write orphan payments apart from the payments whose visit exists."""
-    orphan_payments(pago_atencion, atencion).write.mode("overwrite").parquet(quarantine_target)
-    distinct_payments(pago_atencion).join(
-        atencion.select("ate_id"), on="ate_id", how="left_semi"
-    ).write.mode("overwrite").parquet(clean_target)
+    full_refresh(orphan_payments(pago_atencion, atencion), quarantine_target)
+    full_refresh(distinct_payments(pago_atencion).join(
+        atencion.select("ate_id"), on="ate_id", how="left_semi"), clean_target)
 
 
 def approx_days_late_quantiles(atencion: DataFrame, pago_atencion: DataFrame,

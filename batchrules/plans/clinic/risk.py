@@ -91,12 +91,13 @@ def fit_risk_model(features: DataFrame, model_path: str | None = None) -> Pipeli
 
     The stored copy carries no training summary, so scoring tasks never
     serialize the session the model was fitted in.  ``model_path`` defaults to
-    a fresh folder under the shared checkpoint folder.
+    a fresh folder under the shared checkpoint folder; an existing path is
+    refused, never replaced.
     """
     train = features.where("_closed").withColumn("tarde", F.col("tarde").cast("double"))
     fitted = risk_pipeline().fit(train)
     path = model_path or new_work_path(features.sparkSession, "late_payment_risk_model")
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     return PipelineModel.load(path)
 
 

@@ -28,7 +28,7 @@ from batchrules.operators.relational import (
 from batchrules.plans import PROCESS_DATE
 from batchrules.sources.checks import constraint_violations
 from batchrules.sources.schemas import OUTPUT_SCHEMAS, ROSTER_CONSTRAINTS
-from batchrules.sources.sinks import LoadReport, publish_checked, recreate_table
+from batchrules.sources.sinks import LoadReport, current_path, publish_checked, recreate_table
 from batchrules.sources.tables import tables
 
 
@@ -113,7 +113,7 @@ def publish_roster(spark: SparkSession, roster: DataFrame, target: str,
 
     report = publish_checked(spark, roster, target, schema, check)
     if report.published and table_name:
-        recreate_table(spark, table_name, schema, target)
+        recreate_table(spark, table_name, schema, current_path(spark, target))
     return report
 
 

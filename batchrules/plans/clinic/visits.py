@@ -17,6 +17,7 @@ from batchrules.functions.columns import month_start, whole_years
 from batchrules.functions.decisions import Band, classify_bands
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.clinic.fines import distinct_visits
+from batchrules.sources.sinks import full_refresh
 from batchrules.sources.tables import tables
 
 # Relative standard error asked of the HyperLogLog estimates (the allowed
@@ -30,8 +31,8 @@ def dedupe_visits(atencion: DataFrame) -> DataFrame:
 
 
 def write_clean_visits(atencion: DataFrame, target: str) -> None:
-    """Write the deduplicated visits to their own location."""
-    dedupe_visits(atencion).write.mode("overwrite").parquet(target)
+    """Publish the deduplicated visits as a new version of the table at ``target``."""
+    full_refresh(dedupe_visits(atencion), target)
 
 
 def monthly_visit_counts_by_unit(atencion: DataFrame, medico: DataFrame) -> DataFrame:
@@ -138,9 +139,9 @@ def write_visit_quarantine(atencion: DataFrame, paciente: DataFrame, medico: Dat
                            clean_target: str) -> None:
     """Write unresolved visits apart from the clean ones."""
     bad = visit_reference_quarantine(atencion, paciente, medico, especialidad)
-    bad.write.mode("overwrite").parquet(quarantine_target)
+    full_refresh(bad, quarantine_target)
     clean = distinct_visits(atencion).join(bad.select("ate_id"), on="ate_id", how="left_anti")
-    clean.write.mode("overwrite").parquet(clean_target)
+    full_refresh(clean, clean_target)
 
 
 # --- queries over a folder of tables ----------------------------------------------

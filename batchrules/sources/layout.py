@@ -36,7 +36,8 @@ def write_bucketed_layout(spark: SparkSession, source: TableSet, database: str,
     Fact tables are deduplicated on their key and bucketed by ``BUCKET_KEYS``
     into ``buckets`` buckets; choose ``buckets`` so one bucket of the largest
     table is a few hundred megabytes.  ``path`` places the database's files
-    (a shared folder on a cluster).
+    (a shared folder on a cluster).  Existing tables are refused, never
+    replaced: write each layout into a new database.
     """
     location = f" LOCATION '{path}'" if path else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
@@ -45,7 +46,7 @@ def write_bucketed_layout(spark: SparkSession, source: TableSet, database: str,
         writer_df = df
         if name in BUCKET_KEYS:
             writer_df = df.dropDuplicates(list(INPUT_KEYS[name]))
-        writer = writer_df.write.mode("overwrite").format("parquet")
+        writer = writer_df.write.mode("errorifexists").format("parquet")
         if name in BUCKET_KEYS:
             key = BUCKET_KEYS[name]
             writer = writer.bucketBy(buckets, key).sortBy(key)

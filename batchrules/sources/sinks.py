@@ -1,20 +1,26 @@
-"""Writing results: appends, checked full refreshes and staged publishing.
-
-Parquet folders have no transactions, so a refresh that must keep the old table
-when a check fails is done in three steps: the new rows are written to a
-staging folder next to the target while Spark observes their count, the checks
-run on those observed figures, and only then is the target overwritten from
-the staged copy.  A failed check leaves the target untouched; a run stopped
-during the final overwrite is repaired by running the job again, which
-rebuilds the same rows from the unchanged inputs.
+"""Writing results: appends, versioned full refreshes and checked publishing.
+
+Parquet folders have no transactions, and the library never deletes a path it
+was handed.  A refreshed table is therefore a folder of versions: each load
+writes a new ``v=<version>`` folder (failing if it exists), and becomes the
+table's content only when its version is appended to the table's
+``_versions`` manifest.  Readers take the latest published version, so they
+see either the old rows or the new ones, never a half-written load.
+
+A checked load writes its version while Spark observes its counts, runs the
+checks on those figures and publishes only if they pass; a refused or stopped
+load leaves the previous version current.  Running the job again builds the
+same rows from the unchanged inputs as a new version.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,13 +57,41 @@ def append_rows(df: DataFrame, target: str, schema: StructType) -> None:
     conform(df, schema).write.mode("append").parquet(target)
 
 
-def full_refresh(df: DataFrame, target: str) -> None:
-    """Replace a table's rows unconditionally (not atomic: prefer a checked load)."""
-    df.write.mode("overwrite").parquet(target)
+VERSIONS = "_versions"
+
+
+def _new_version(target: str) -> tuple[str, str]:
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return version, f"{target.rstrip('/')}/v={version}"
+
+
+def _publish_version(spark: SparkSession, target: str, version: str) -> None:
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
+        f"{target.rstrip('/')}/{VERSIONS}")
+
+
+def current_path(spark: SparkSession, target: str) -> str | None:
+    """Folder of the published version of a refreshed table; ``None`` if none."""
+    try:
+        versions = spark.read.parquet(f"{target.rstrip('/')}/{VERSIONS}")
+    except AnalysisException:
+        return None
+    latest = versions.agg(F.max("version")).first()[0]
+    return None if latest is None else f"{target.rstrip('/')}/v={latest}"
+
+
+def full_refresh(df: DataFrame, target: str) -> str:
+    """Replace a table's rows with ``df`` as a new published version; returns its folder."""
+    version, path = _new_version(target)
+    df.write.mode("errorifexists").parquet(path)
+    _publish_version(df.sparkSession, target, version)
+    return path
 
 
 def read_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    return scan_table(spark, target, schema)
+    """A table's rows: the published version of a refreshed table, else the folder."""
+    path = current_path(spark, target) or target
+    return scan_table(spark, path, schema)
 
 
 def update_matching(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,38 +121,38 @@ def empty_like(df: DataFrame) -> DataFrame:
 
 
 def recreate_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    """Drop a catalog table if it exists and register it again, typed, at ``path``."""
+    """Drop a catalog table if it exists and register it again, typed, over ``path``.
+
+    The table is external: dropping it removes the catalog entry, never files.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
-def _stage(df: DataFrame, target: str, metrics: dict[str, Column]) -> tuple[str, dict]:
-    staging = f"{target.rstrip('/')}._staging/{uuid.uuid4().hex}"
-    obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
-    observed.write.mode("overwrite").parquet(staging)
-    return staging, dict(obs.get)
-
-
 def publish_checked(spark: SparkSession, df: DataFrame, target: str, schema: StructType,
                     check: Callable[[dict[str, int], DataFrame], str | None],
                     metrics: dict[str, Column] | None = None) -> LoadReport:
-    """Stage ``df``, run ``check`` on the observed counts, then replace ``target``.
+    """Write ``df`` as a new version of ``target``, check it, and publish it if it passes.
 
-    ``check`` gets the observed metrics (``rows`` is always present) and the
-    staged rows, and returns ``None`` to publish or the reason to refuse.
+    ``check`` gets the metrics observed while writing (``rows`` is always
+    present) and the written rows, and returns ``None`` to publish or the
+    reason to refuse.  A refused version stays unpublished and the previous
+    one remains current.
     """
     m = {"rows": F.count(F.lit(1))}
     if metrics:
         m.update(metrics)
-    staging, counts = _stage(conform(df, schema), target, m)
-    counts = {k: int(v) if v is not None else 0 for k, v in counts.items()}
-    staged = scan_table(spark, staging, schema)
-    reason = check(counts, staged)
+    version, path = _new_version(target)
+    obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
+    conform(df, schema).observe(obs, *[c.alias(k) for k, c in m.items()]) \
+        .write.mode("errorifexists").parquet(path)
+    counts = {k: int(v) if v is not None else 0 for k, v in obs.get.items()}
+    written = scan_table(spark, path, schema)
+    reason = check(counts, written)
     if reason is not None:
         return LoadReport(target, False, counts, reason)
-    staged.write.mode("overwrite").parquet(target)
-    counts["stored"] = scan_table(spark, target, schema).count()
+    _publish_version(spark, target, version)
+    counts["stored"] = read_table(spark, target, schema).count()
     if counts["stored"] != counts["rows"]:
         return LoadReport(target, False, counts, "stored count differs from produced count")
     return LoadReport(target, True, counts, None)

@@ -14,6 +14,7 @@ in the checkpoint, not in executor memory.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,10 @@ def doctor_visit_count_updates(visits: DataFrame, as_of: _dt.date) -> DataFrame:
 
 def _write_count_updates(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One folder per micro-batch, replaced whole if the batch is replayed.
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        # A replayed micro-batch writes a second attempt with the same counts.
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(
+            f"{output}/batch_id={batch_id}/attempt={attempt}")
     return write
 
 
@@ -79,9 +82,10 @@ def start_doctor_visit_counts(spark: SparkSession, source: str, output: str, che
                               max_files_per_trigger: int | None = None):
     """Keep per-doctor counts at ``output``, updated with each micro-batch.
 
-    Every micro-batch writes the doctors whose count changed; readers take the
-    latest batch per doctor (:func:`current_doctor_visit_counts`).  A replayed
-    batch overwrites its own folder, so restarts never double count.
+    Every micro-batch writes the doctors whose count changed, as running
+    totals; readers take the latest batch per doctor
+    (:func:`current_doctor_visit_counts`).  A batch replayed after a restart
+    writes the same totals again, so nothing is counted twice.
     """
     updates = doctor_visit_count_updates(
         read_stream(spark, source, "atencion", max_files_per_trigger), as_of)

@@ -195,11 +195,15 @@ def test_full_refresh_and_recreate(spark, scratch_dir):
     target = f"{scratch_dir}/roster"
     rows = one(spark, schema.simpleString().replace("struct<", "").rstrip(">").replace(":", " "),
                (1, "U", " 00.000.001-1", "A B", "x@y", 1, "SAPU"))
-    sinks.full_refresh(rows, target)
-    sinks.full_refresh(rows, target)
-    sinks.recreate_table(spark, "medico_servicio_comunidad_test", schema, target)
-    assert spark.table("medico_servicio_comunidad_test").count() == 1
+    first = sinks.full_refresh(rows, target)
+    second = sinks.full_refresh(rows.unionByName(rows), target)
+    assert sinks.current_path(spark, target) == second != first
+    assert sinks.read_table(spark, target, schema).count() == 2
+    sinks.recreate_table(spark, "medico_servicio_comunidad_test", schema, second)
+    assert spark.table("medico_servicio_comunidad_test").count() == 2
     spark.sql("DROP TABLE IF EXISTS medico_servicio_comunidad_test")
+    # dropping the external table left the published rows in place
+    assert sinks.read_table(spark, target, schema).count() == 2
 
 
 @pytest.mark.parametrize("age,factor", [(64, "1.00"), (65, "0.98"), (70, "0.98"), (71, "0.95"),
