@@ -39,6 +39,25 @@ def apply_scale_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def size_shuffle_partitions(spark: SparkSession, largest_shuffle_bytes: int,
+                            target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Set the shuffle partition count so the largest shuffle splits into
+    partitions of about ``target_bytes``; adaptive execution then merges the
+    partitions of smaller shuffles.  Returns the count that was set.
+
+    At 100 TB of visits, for example, a full shuffle of the visit table needs
+    about 800,000 partitions of 128 MB to stay within executor memory
+    without spilling.
+    """
+    n = max(1, -(-largest_shuffle_bytes // target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
+    return n
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

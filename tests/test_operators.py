@@ -228,3 +228,15 @@ def test_small_helpers(spark):
     assert tuple(r) == ("7", "-", "2025-03-09", 2025, 3, dt.date(2025, 3, 1), "ñu")
     stamped = C.with_process_date(df, dt.date(2026, 1, 20)).first()["fecha_proceso"]
     assert stamped == dt.date(2026, 1, 20)
+
+
+def test_shuffle_partitions_sized_from_bytes(spark):
+    from batchrules.session import size_shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffle_partitions(spark, 10 * 1024**4) == 81920
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "81920"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
