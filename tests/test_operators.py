@@ -46,6 +46,10 @@ def test_number_masks(spark):
     last = [r[0] for r in one(spark, "n bigint", (849999,), (5,)).select(
         C.last_digits_padded("n")).collect()]
     assert last == ["999", "005"]
+    wide = one(spark, "n bigint, dv string", (123456789, "1"), (1234567890123, "2"))
+    assert [tuple(r) for r in wide.select(C.format_run_zeroed("n", "dv"),
+                                          C.format_run_spaced("n", "dv")).collect()] == [
+        (None, " 123.456.789-1"), (None, None)]
 
 
 def _calendar_step(d: dt.date, i: int) -> dt.date:
