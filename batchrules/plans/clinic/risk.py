@@ -9,8 +9,8 @@ Features are built with DataFrame aggregates and joins: specialty and the
 doctor's unit (one-hot), patient age, whether the due instant carries a time
 of day, the visit-to-due gap, and the patient's own payment history (bills and
 late share, leaving the row's own label out for training rows).  The model is
-Spark ML's logistic regression, fitted with distributed gradient aggregation;
-no rows are collected.
+Spark ML's logistic regression, fitted with distributed gradient aggregation
+over a checkpointed feature table; no rows are collected.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def bill_features(atencion: DataFrame, pago_atencion: DataFrame, paciente: DataF
     return feats
 
 
-def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def risk_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in CATEGORICAL_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
@@ -109,8 +109,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def late_payment_risk(atencion: DataFrame, pago_atencion: DataFrame, paciente: DataFrame,
                       medico: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Open bills with their probability of being paid late."""
-    feats = bill_features(atencion, pago_atencion, paciente, medico, as_of)
+    """Open bills with their probability of being paid late.
+
+    The feature table is checkpointed once: model fitting passes over it
+    several times, and scoring reads it again, without re-running its joins.
+    """
+    feats = bill_features(atencion, pago_atencion, paciente, medico, as_of).checkpoint(eager=True)
     model = fit_risk_model(feats)
     return score(model, feats.where("_open")).select(
         F.col("ate_id").cast("long"), F.col("pac_run").cast("long"),

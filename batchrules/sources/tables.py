@@ -70,7 +70,7 @@ class TableSet:
         df = self[name]
         if name not in CODE_TABLES:
             return df
-        key = (self.spark.sparkContext.applicationId, table_path(self.base, name))
+        key = (self.spark.conf.get("spark.app.id", ""), table_path(self.base, name))
         if key not in _CHECKED_CATALOGUES:
             rows = df.limit(CODE_TABLE_MAX_ROWS + 1).count()
             _CHECKED_CATALOGUES[key] = rows <= CODE_TABLE_MAX_ROWS
