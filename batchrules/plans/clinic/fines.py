@@ -47,6 +47,39 @@ def distinct_payments(pago_atencion: DataFrame) -> DataFrame:
     return pago_atencion.dropDuplicates(["ate_id"])
 
 
+def visit_details(paciente: DataFrame, atencion: DataFrame, especialidad: DataFrame
+                  ) -> DataFrame:
+    """Each distinct visit with its patient and specialty name, keyed by ``ate_id``."""
+    visits = distinct_visits(atencion).select("ate_id", "pac_run", "esp_id")
+    return (
+        visits.join(paciente, on="pac_run", how="inner")
+        .join(especialidad.select("esp_id", F.col("nombre").alias("especialidad_atencion")),
+              on="esp_id", how="inner")
+    )
+
+
+def with_fine_columns(joined: DataFrame, run_date: Column) -> DataFrame:
+    """Age, factor, rate, days late and amount of payments joined to their visits."""
+    micros = micros_between("fecha_venc_pago", "fecha_pago")
+    return (
+        joined.withColumn("_micros", micros)
+        .withColumn("edad", whole_years("fecha_nacimiento", run_date))
+        .withColumn("factor", senior_factor("edad"))
+        .withColumn("tarifa", daily_fine_rate("esp_id"))
+        .withColumn("dias_morosidad", days_late_rounded("_micros"))
+        .withColumn("monto_multa", fine_amount_from_micros("tarifa", "_micros", "factor"))
+        .withColumn("pac_nombre", full_name("pnombre", "snombre", "apaterno", "amaterno"))
+    )
+
+
+def late_payments(pago_atencion: DataFrame, year: int | None) -> DataFrame:
+    """Distinct payments made after their due instant, in ``year`` if given."""
+    late = pago_atencion.where(F.col("fecha_pago") > F.col("fecha_venc_pago"))
+    if year is not None:
+        late = late.where(in_year("fecha_pago", year))
+    return distinct_payments(late)
+
+
 def fine_rows(paciente: DataFrame, atencion: DataFrame, pago_atencion: DataFrame,
               especialidad: DataFrame, as_of: _dt.date | None = None,
               year: int | None = None) -> DataFrame:
@@ -54,14 +87,12 @@ def fine_rows(paciente: DataFrame, atencion: DataFrame, pago_atencion: DataFrame
 
     With ``as_of`` the fine year is the year before it.  With neither argument
     every payment year is fined, each as if the job ran on 20 January of the
-    following year (``as_of`` becomes a column).
+    following year (``as_of`` becomes a column).  Late payments meet their
+    visits first, so patients are joined only for fined visits.
     """
-    late = pago_atencion.where(F.col("fecha_pago") > F.col("fecha_venc_pago"))
-    if as_of is not None:
-        year = as_of.year - 1 if year is None else year
-    if year is not None:
-        late = late.where(in_year("fecha_pago", year))
-    payments = distinct_payments(late)
+    if as_of is not None and year is None:
+        year = as_of.year - 1
+    payments = late_payments(pago_atencion, year)
     visits = distinct_visits(atencion).select("ate_id", "pac_run", "esp_id")
     run_date: Column
     if as_of is not None:
@@ -74,16 +105,7 @@ def fine_rows(paciente: DataFrame, atencion: DataFrame, pago_atencion: DataFrame
         .join(especialidad.select("esp_id", F.col("nombre").alias("especialidad_atencion")),
               on="esp_id", how="inner")
     )
-    micros = micros_between("fecha_venc_pago", "fecha_pago")
-    return (
-        joined.withColumn("_micros", micros)
-        .withColumn("edad", whole_years("fecha_nacimiento", run_date))
-        .withColumn("factor", senior_factor("edad"))
-        .withColumn("tarifa", daily_fine_rate("esp_id"))
-        .withColumn("dias_morosidad", days_late_rounded("_micros"))
-        .withColumn("monto_multa", fine_amount_from_micros("tarifa", "_micros", "factor"))
-        .withColumn("pac_nombre", full_name("pnombre", "snombre", "apaterno", "amaterno"))
-    )
+    return with_fine_columns(joined, run_date)
 
 
 FINE_COLUMNS = (

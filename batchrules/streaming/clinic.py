@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchrules.functions.columns import in_year
-from batchrules.plans.clinic.fines import fine_output, fine_rows
+from batchrules.plans.clinic.fines import (
+    fine_output,
+    late_payments,
+    visit_details,
+    with_fine_columns,
+)
 from batchrules.sources.schemas import INPUT_SCHEMAS
 from batchrules.sources.tables import scan_table
 
@@ -104,15 +109,15 @@ def current_doctor_visit_counts(spark: SparkSession, output: str) -> DataFrame:
 # --- late-payment fines as payments arrive ------------------------------------------------
 
 
-def fine_stream(payments: DataFrame, paciente: DataFrame, atencion: DataFrame,
-                especialidad: DataFrame, as_of: _dt.date) -> DataFrame:
+def fine_stream(payments: DataFrame, visits: DataFrame, as_of: _dt.date) -> DataFrame:
     """Fines of arriving payments, computed with the batch rule.
 
-    Payments are deduplicated on the visit id in the stream's state and then
-    joined to the static visit, patient and specialty tables, so each fined
-    visit is emitted once with the same values as the batch job.
+    Payments are deduplicated on the visit id in the stream's state, then
+    joined to ``visits`` (:func:`~batchrules.plans.clinic.fines.visit_details`),
+    so each fined visit is emitted once with the same values as the batch job.
     """
-    return fine_output(fine_rows(paciente, atencion, payments, especialidad, as_of))
+    joined = late_payments(payments, as_of.year - 1).join(visits, on="ate_id", how="inner")
+    return fine_output(with_fine_columns(joined, F.lit(as_of).cast("date")))
 
 
 def start_late_payment_fines(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -120,9 +125,15 @@ def start_late_payment_fines(spark: SparkSession, source: str, output: str, chec
                              especialidad: DataFrame, as_of: _dt.date,
                              available_now: bool = True,
                              max_files_per_trigger: int | None = None):
-    """Append each new fine once to the Parquet table at ``output``."""
+    """Append each new fine once to the Parquet table at ``output``.
+
+    The static side (visits with patient and specialty) is built once and
+    checkpointed, so micro-batches join their new payments to stored rows
+    instead of re-reading and deduplicating the visit table each time.
+    """
+    visits = visit_details(paciente, atencion, especialidad).checkpoint(eager=True)
     payments = read_stream(spark, source, "pago_atencion", max_files_per_trigger)
-    fines = fine_stream(payments, paciente, atencion, especialidad, as_of)
+    fines = fine_stream(payments, visits, as_of)
     writer = fines.writeStream.format("parquet").outputMode("append")
     return _run(writer, checkpoint, available_now).start(output)
 
