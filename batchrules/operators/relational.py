@@ -100,6 +100,42 @@ def join_chain(df: DataFrame, *steps: tuple[DataFrame, Keys] | tuple[DataFrame,
     return out
 
 
+def hot_keys(df: DataFrame, c: str, hot_fraction: float = 0.01, max_hot: int = 1000) -> list:
+    """Keys holding at least ``hot_fraction`` of the rows, heaviest first.
+
+    Found with a combinable count (one partial row per key and partition is
+    shuffled); at most ``max_hot`` keys reach the driver, so the list has a
+    proven bound.
+    """
+    counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1)))
+    heavy = (counts.where(F.col("_n") >= total.scalar() * F.lit(hot_fraction))
+             .orderBy(F.col("_n").desc()).limit(max_hot))
+    return [r[0] for r in heavy.select(c).collect()]
+
+
+def skew_split_join(big: DataFrame, small: DataFrame, on: str, hot: Sequence,
+                    how: str = "inner") -> DataFrame:
+    """Join a large table to a table with unique keys, splitting off hot keys.
+
+    Rows of the ``hot`` keys (see :func:`hot_keys`) join a broadcast of just
+    the matching rows of ``small``, so they spread over all tasks instead of
+    landing in the one task of their key; the other rows take a regular
+    shuffled join.  Equals ``big.join(small, on, how)`` for ``inner`` and
+    ``left`` joins when ``small`` has one row per key.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_split_join supports inner and left joins")
+    if not hot:
+        return big.join(small, on=on, how=how)
+    is_hot = F.col(on).isin(list(hot))
+    big_hot = big.where(is_hot)
+    big_rest = big.where(F.col(on).isNull() | ~is_hot)
+    small_hot = F.broadcast(small.where(is_hot))
+    return big_hot.join(small_hot, on=on, how=how).unionByName(
+        big_rest.join(small, on=on, how=how))
+
+
 def left_join_filtered(left: DataFrame, right: DataFrame, on: Keys,
                        cond: Column | None = None) -> DataFrame:
     """Left join that applies ``cond`` to the right side before matching.

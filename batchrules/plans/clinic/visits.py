@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from batchrules.functions.columns import month_start, whole_years
 from batchrules.functions.decisions import Band, classify_bands
+from batchrules.operators.relational import hot_keys, skew_split_join
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.clinic.fines import distinct_visits
 from batchrules.sources.sinks import full_refresh
@@ -40,7 +41,11 @@ def monthly_visit_counts_by_unit(atencion: DataFrame, medico: DataFrame) -> Data
     visits = distinct_visits(atencion).select("ate_id", "pac_run", "med_run",
                                               month_start("fecha_atencion").alias("mes"))
     units = medico.select("med_run", "uni_id")
-    return visits.join(units, on="med_run", how="left").groupBy("uni_id", "mes").agg(
+    # one doctor can hold a large share of the visits: split such keys off,
+    # found with a cheap count over the raw visit rows
+    hot = hot_keys(atencion, "med_run")
+    joined = skew_split_join(visits, units, "med_run", hot, how="left")
+    return joined.groupBy("uni_id", "mes").agg(
         F.count(F.lit(1)).alias("visitas"),
         F.count_distinct("pac_run").alias("pacientes"),
     ).select(F.col("uni_id").cast("int"), "mes", "visitas", "pacientes")

@@ -244,3 +244,18 @@ def test_shuffle_partitions_sized_from_bytes(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_skew_split_join_equals_plain_join(spark, how):
+    # one key holds a third of the rows; some keys are NULL or have no match
+    big_rows = [(7 if i % 3 == 0 else (None if i % 17 == 0 else i % 50), i) for i in range(900)]
+    big = one(spark, "k int, v int", *big_rows)
+    small = one(spark, "k int, name string", *[(k, f"n{k}") for k in range(0, 40)])
+    hot = O.hot_keys(big, "k", hot_fraction=0.1)
+    assert hot == [7]
+    got = sorted(map(tuple, O.skew_split_join(big, small, "k", hot, how)
+                     .select("k", "v", "name").collect()), key=repr)
+    want = sorted(map(tuple, big.join(small, "k", how).select("k", "v", "name").collect()),
+                  key=repr)
+    assert got == want
