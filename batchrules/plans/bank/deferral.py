@@ -73,8 +73,11 @@ def defer_installments(cuotas: DataFrame, credito_cliente: DataFrame, cliente: D
     """Apply a table of deferral requests ``(nro_solic_credito, n)`` in one run."""
     req = _requests(requests)
     unique = distinct_installments(cuotas)
-    requested = unique.join(req.select("nro_solic_credito"), on="nro_solic_credito",
-                            how="left_semi")
+    # Restrict to requested credits before deduplicating: a small request table
+    # is broadcast, and a large one partitions the instalments by credit, which
+    # the deduplication and the latest-row aggregate then reuse.
+    requested = distinct_installments(
+        cuotas.join(req.select("nro_solic_credito"), on="nro_solic_credito", how="left_semi"))
     last = latest_per_key(requested, "nro_solic_credito", "nro_cuota").select(
         "nro_solic_credito",
         F.col("nro_cuota").alias("_last_no"),
