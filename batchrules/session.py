@@ -28,15 +28,23 @@ SCALE_CONF = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Spark removes the checkpoint files it wrote once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Entries that only take effect when the session starts (pass them to the
+# session builder or spark-submit).
+STARTUP_ONLY = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "spark.cleaner.referenceTracking.cleanCheckpoints",
+)
+
 
 def apply_scale_conf(spark: SparkSession) -> None:
     """Set the runtime-changeable entries of ``SCALE_CONF`` on a session."""
     for k, v in SCALE_CONF.items():
-        if k.startswith("spark.sql.streaming.stateStore.providerClass"):
-            continue
-        spark.conf.set(k, v)
+        if k not in STARTUP_ONLY:
+            spark.conf.set(k, v)
 
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
