@@ -34,6 +34,7 @@ def _parse(argv: list[str]) -> argparse.Namespace:
 
 
 def run(spark, args: argparse.Namespace) -> dict:
+    """Run the job named in ``args`` on ``spark`` and return its report."""
     from batchrules.plans.bank import deferral, loyalty
     from batchrules.plans.clinic import fines, roster
     from batchrules.plans.hr import credentials
@@ -77,6 +78,7 @@ def run(spark, args: argparse.Namespace) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point: parse the arguments, run the job, print the report."""
     args = _parse(sys.argv[1:] if argv is None else argv)
     from pyspark.sql import SparkSession
 

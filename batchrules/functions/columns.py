@@ -71,6 +71,7 @@ def slice_text(c: ColumnOrName, pos: int, n: int | None = None) -> Column:
 
 
 def lower_text(c: ColumnOrName) -> Column:
+    """Lower case, accented letters included."""
     return F.lower(col(c))
 
 
@@ -219,6 +220,7 @@ def days_between_double(end: ColumnOrName, start: ColumnOrName) -> Column:
 
 
 def date_text(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
+    """A date or timestamp as text in the given pattern."""
     return F.date_format(col(c), fmt)
 
 

@@ -80,6 +80,7 @@ DEFERRAL_FACTOR_TYPE = "decimal(5,3)"
 
 
 def deferral_factor(code: ColumnOrName, n: ColumnOrName) -> Column:
+    """Interest factor of a deferral by credit code and instalment count; NULL when unmapped."""
     c, k = col(code), col(n)
     return apply_decision_table(
         [
@@ -99,6 +100,7 @@ ACTION_SETTLE_AND_EXTEND = "settle_and_extend"
 
 
 def deferral_action(c: ColumnOrName) -> Column:
+    """What a deferral does for a customer with ``c`` prior-year credits."""
     k = col(c)
     return (
         F.when(k <= 0, F.lit(ACTION_NONE))
@@ -203,6 +205,7 @@ AGE_BAND_LABELS = (
 
 
 def senior_factor(age: ColumnOrName) -> Column:
+    """Age discount factor of a fine; NULL above 120 or for an unknown age."""
     bands = [Band(b.low, b.high, F.lit(b.value).cast(FACTOR_TYPE), b.low_strict, b.high_strict)
              for b in SENIOR_FACTOR_BANDS]
     return classify_bands(age, bands).cast(FACTOR_TYPE)
@@ -226,6 +229,7 @@ DAILY_FINE_RATES = {
 
 
 def daily_fine_rate(esp_id: ColumnOrName) -> Column:
+    """Daily fine of a specialty; NULL for specialties without a rate."""
     return map_codes(esp_id, DAILY_FINE_RATES).cast("int")
 
 
@@ -255,6 +259,7 @@ def days_late_rounded(micros_late: ColumnOrName) -> Column:
 
 def fine_amount(rate: ColumnOrName, due: ColumnOrName, paid: ColumnOrName,
                 factor: ColumnOrName) -> Column:
+    """Fine for a payment made at ``paid`` against its ``due`` instant."""
     return fine_amount_from_micros(rate, micros_between(due, paid), factor)
 
 
@@ -276,6 +281,7 @@ EMAIL_DOMAIN = "@medicocktk.cl"
 
 
 def service_destination(uni_id: ColumnOrName, visits: ColumnOrName) -> Column:
+    """Community-service destination of a doctor's unit, by visit count for mixed units."""
     u, v = col(uni_id), col(visits)
     fixed = [(u.isin(codes), F.lit(dest)) for dest, codes in DESTINATION_BY_UNIT.items()]
     mixed = F.when(v <= MIXED_UNIT_SAPU_MAX_VISITS, F.lit(SAPU)).otherwise(F.lit(HOSPITALS))

@@ -183,6 +183,7 @@ def count_rows(df: DataFrame, c: str | None = None, name: str = "n") -> DataFram
 
 
 def count_distinct_by(df: DataFrame, keys: Keys, c: str, name: str) -> DataFrame:
+    """Exact distinct count of ``c`` per group."""
     return df.groupBy(*_keys(keys)).agg(F.count_distinct(F.col(c)).cast("long").alias(name))
 
 

@@ -32,6 +32,7 @@ def distinct_installments(cuotas: DataFrame) -> DataFrame:
 
 
 def customer_credit_totals_by_year(credito_cliente: DataFrame) -> DataFrame:
+    """Credits, summed amount and missing amounts per borrower and request year."""
     credits = distinct_credits(credito_cliente)
     return credits.groupBy(
         F.col("nro_cliente"), F.year("fecha_solic_cred").cast("int").alias("anio")
@@ -174,6 +175,7 @@ def last_installment_per_credit(cuotas: DataFrame) -> DataFrame:
 
 def prior_year_credit_counts(cliente: DataFrame, credito_cliente: DataFrame,
                              as_of: _dt.date) -> DataFrame:
+    """Distinct prior-year credits of every customer, 0 for customers without any."""
     counts = distinct_credits(
         credito_cliente.where(in_year("fecha_solic_cred", as_of.year - 1))
     ).groupBy("nro_cliente").agg(F.count(F.lit(1)).alias("creditos"))
@@ -196,6 +198,7 @@ def overdue_installments(cuotas: DataFrame, credito_cliente: DataFrame, as_of: _
 
 
 def installment_collection_by_month(cuotas: DataFrame) -> DataFrame:
+    """Instalments due per month: value, paid, collected and paid late."""
     paid = F.col("fecha_pago_cuota").isNotNull()
     return distinct_installments(cuotas).groupBy(
         month_start("fecha_venc_cuota").alias("mes")

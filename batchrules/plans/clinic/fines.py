@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchrules.functions.columns import in_year, micros_between, month_start, whole_years
-from batchrules.functions.decisions import Band, classify_bands
+from batchrules.functions.decisions import classify_bands
 from batchrules.functions.rules import (
+    AGE_BAND_LABELS,
     daily_fine_rate,
     days_late_rounded,
     fine_amount_from_micros,
@@ -44,6 +45,7 @@ def distinct_visits(atencion: DataFrame) -> DataFrame:
 
 
 def distinct_payments(pago_atencion: DataFrame) -> DataFrame:
+    """Payments with repeated loads removed (copies share the visit id)."""
     return pago_atencion.dropDuplicates(["ate_id"])
 
 
@@ -165,6 +167,7 @@ def patient_fine_lists(paciente, atencion, pago_atencion, especialidad, as_of):
 
 
 def patient_fine_totals(paciente, atencion, pago_atencion, especialidad, as_of):
+    """Per fined patient: fines, missing amounts, total and worst lateness."""
     rows = fine_rows(paciente, atencion, pago_atencion, especialidad, as_of)
     return rows.groupBy("pac_run").agg(
         F.count(F.lit(1)).alias("multas"),
@@ -187,6 +190,7 @@ def top_fined_patients(paciente, atencion, pago_atencion, especialidad, as_of, k
 
 
 def fines_by_specialty_month(paciente, atencion, pago_atencion, especialidad, as_of):
+    """Fines and their total per specialty and payment month."""
     rows = fine_rows(paciente, atencion, pago_atencion, especialidad, as_of)
     return rows.groupBy("esp_id", month_start("fecha_pago").alias("mes")).agg(
         F.first("especialidad_atencion").alias("especialidad"),
@@ -195,21 +199,11 @@ def fines_by_specialty_month(paciente, atencion, pago_atencion, especialidad, as
     ).select(F.col("esp_id").cast("int"), "mes", "especialidad", "multas", "monto_total")
 
 
-# Age bands of the discount; ages above 120 or unknown fall in 'otra'.
-FINE_AGE_BANDS = (
-    Band(None, 65, "<65", high_strict=True),
-    Band(65, 70, "65-70"),
-    Band(71, 75, "71-75"),
-    Band(76, 80, "76-80"),
-    Band(81, 85, "81-85"),
-    Band(86, 120, "86-120"),
-)
-
-
 def fines_by_age_band(paciente, atencion, pago_atencion, especialidad, as_of):
     """Fines per age band, with the total the fines would have had undiscounted."""
     rows = fine_rows(paciente, atencion, pago_atencion, especialidad, as_of)
-    banded = rows.withColumn("banda", classify_bands("edad", FINE_AGE_BANDS, default="otra"))
+    # ages above 120 or unknown fall in 'otra'
+    banded = rows.withColumn("banda", classify_bands("edad", AGE_BAND_LABELS, default="otra"))
     undiscounted = F.when(F.col("monto_multa").isNotNull(),
                           undiscounted_fine_from_micros("tarifa", "_micros"))
     return banded.groupBy("banda").agg(

@@ -34,6 +34,7 @@ def bills(atencion: DataFrame, pago_atencion: DataFrame) -> DataFrame:
 
 def late_payment_rate_by_specialty(atencion: DataFrame, pago_atencion: DataFrame
                                    ) -> DataFrame:
+    """Late, on-time and unpaid bills per specialty and due year, with the late share."""
     b = bills(atencion, pago_atencion)
     late = F.col("fecha_pago") > F.col("fecha_venc_pago")
     on_time = F.col("fecha_pago") <= F.col("fecha_venc_pago")
@@ -122,6 +123,7 @@ def approx_days_late_quantiles(atencion: DataFrame, pago_atencion: DataFrame,
 
 
 def patient_payment_behaviour(atencion: DataFrame, pago_atencion: DataFrame) -> DataFrame:
+    """Per patient: bills, late and unpaid ones, and mean and worst days late."""
     b = bills(atencion, pago_atencion)
     late = F.col("fecha_pago") > F.col("fecha_venc_pago")
     d = F.when(late, days_between_double("fecha_pago", "fecha_venc_pago"))

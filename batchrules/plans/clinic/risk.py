@@ -73,6 +73,7 @@ def bill_features(atencion: DataFrame, pago_atencion: DataFrame, paciente: DataF
 
 
 def risk_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
+    """Category indexing and encoding, feature assembly and a logistic regression."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in CATEGORICAL_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],

@@ -39,6 +39,7 @@ def doctor_totals(medico: DataFrame, atencion: DataFrame, year: int) -> DataFram
 
 
 def doctor_visit_counts(medico: DataFrame, atencion: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Every doctor with its unit and distinct prior-year visits (0 if none)."""
     return doctor_totals(medico, atencion, as_of.year - 1).select(
         F.col("med_run").cast("long"), F.col("uni_id").cast("int"),
         F.col("total_aten_medicas").cast("long"))
@@ -119,6 +120,7 @@ def publish_roster(spark: SparkSession, roster: DataFrame, target: str,
 
 def doctor_workload_by_unit(medico: DataFrame, unidad: DataFrame, atencion: DataFrame,
                             as_of: _dt.date) -> DataFrame:
+    """Doctors, visits, busiest doctor and idle doctors per unit of the doctor table."""
     totals = doctor_totals(medico, atencion, as_of.year - 1)
     per_unit = totals.groupBy("uni_id").agg(
         F.count(F.lit(1)).alias("medicos"),

@@ -52,6 +52,7 @@ def monthly_visit_counts_by_unit(atencion: DataFrame, medico: DataFrame) -> Data
 
 
 def distinct_patients_per_doctor(atencion: DataFrame) -> DataFrame:
+    """Exact distinct visits and patients of every doctor in the visit history."""
     visits = distinct_visits(atencion)
     return visits.groupBy("med_run").agg(
         F.count(F.lit(1)).alias("visitas"),
@@ -112,6 +113,7 @@ PATIENT_AGE_BANDS = (
 
 
 def patient_age_bands(paciente: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Patients per senior-discount age band at ``as_of``."""
     age = whole_years("fecha_nacimiento", as_of)
     banda = F.when(F.col("fecha_nacimiento").isNull(), F.lit("sin_dato")).otherwise(
         classify_bands(age, PATIENT_AGE_BANDS))

@@ -36,6 +36,7 @@ def employee_tenure_bands(empleado: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def salary_by_marital_status(empleado: DataFrame, estado_civil: DataFrame) -> DataFrame:
+    """Salary count, total, extremes and mean per marital status."""
     per_status = empleado.groupBy("id_estado_civil").agg(
         F.count(F.lit(1)).alias("empleados"),
         F.sum("sueldo_base").cast("long").alias("sueldo_total"),

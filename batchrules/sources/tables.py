@@ -21,6 +21,7 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` in folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -78,4 +79,5 @@ class TableSet:
 
 
 def tables(spark: SparkSession, base: str) -> TableSet:
+    """The tables of folder ``base``, read on first use."""
     return TableSet(spark, base)

@@ -139,6 +139,7 @@ def start_late_payment_fines(spark: SparkSession, source: str, output: str, chec
 
 
 def read_output(spark: SparkSession, output: str, table: str | None = None) -> DataFrame:
+    """The rows a stream wrote to ``output`` (typed when ``table`` is given)."""
     if table is None:
         return spark.read.parquet(output)
     return scan_table(spark, output, INPUT_SCHEMAS[table])
