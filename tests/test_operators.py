@@ -259,3 +259,33 @@ def test_skew_split_join_equals_plain_join(spark, how):
     want = sorted(map(tuple, big.join(small, "k", how).select("k", "v", "name").collect()),
                   key=repr)
     assert got == want
+
+
+def test_fine_arithmetic_matches_decimal_model(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal as D
+
+    rng = random.Random(11)
+    rates = [1100, 1200, 1300, 1700, 1900, 2000, 2300]
+    factors = ["1.00", "0.98", "0.95", "0.92", "0.90", "0.80"]
+    day = 86_400_000_000
+    rows = []
+    for _ in range(400):
+        micros = rng.choice([rng.randrange(1, 10 * 365 * day), rng.randrange(1, day),
+                             rng.randrange(1, 7) * day // 2])
+        rows.append((rng.choice(rates), micros, rng.choice(factors)))
+    # just below half a cent, and exactly half a cent (2000 * 216000 us = 0.005)
+    rows.append((1300, 33_230_769, "1.00"))
+    rows.append((2000, 216_000, "1.00"))
+    df = one(spark, "r int, us long, f string", *rows).select(
+        "r", "us", "f",
+        R.fine_amount_from_micros("r", "us", F.col("f").cast("decimal(3,2)")).alias("fine"),
+        R.days_late_rounded("us").alias("dias"),
+        R.undiscounted_fine_from_micros("r", "us").alias("raw"))
+    for r in df.collect():
+        days = D(r["us"]) / D(day)
+        exact = D(r["r"]) * D(r["us"]) * D(r["f"]) / D(day)
+        assert r["fine"] == exact.quantize(D("0.01"), ROUND_HALF_UP), r
+        assert r["dias"] == days.quantize(D("0.00001"), ROUND_HALF_UP), r
+        raw = (D(r["r"]) * D(r["us"]) / D(day)).quantize(D("0.01"), ROUND_HALF_UP)
+        assert r["raw"] == raw, r
