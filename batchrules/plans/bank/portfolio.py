@@ -22,8 +22,8 @@ from batchrules.sources.sinks import full_refresh
 from batchrules.sources.tables import tables
 
 # Relative standard error asked of the distinct-borrower estimate (the allowed
-# error is 5%).
-DISTINCT_ESTIMATE_RSD = 0.02
+# error is 5% with 95% of months within 10%; 3% meets that with margin).
+DISTINCT_ESTIMATE_RSD = 0.03
 
 
 def distinct_installments(cuotas: DataFrame) -> DataFrame:

@@ -21,9 +21,11 @@ from batchrules.plans.clinic.fines import distinct_visits
 from batchrules.sources.sinks import full_refresh
 from batchrules.sources.tables import tables
 
-# Relative standard error asked of the HyperLogLog estimates (the allowed
-# error is 5%; 2% keeps nearly every group within 10% of the exact count).
-DISTINCT_ESTIMATE_RSD = 0.02
+# Relative standard error asked of the HyperLogLog estimates.  The allowed
+# error is 5% with 95% of groups within 10%; 3% meets that with margin and
+# keeps each group's sketch near 1.6 KB (2% would double it), which matters
+# with hundreds of millions of groups.
+DISTINCT_ESTIMATE_RSD = 0.03
 
 
 def dedupe_visits(atencion: DataFrame) -> DataFrame:
