@@ -64,7 +64,9 @@ def community_service_roster(medico: DataFrame, unidad: DataFrame, atencion: Dat
     The peak is taken over every doctor, whatever the unit, so a doctor whose
     unit is unknown can set it without being listed; a peak of 0 lists nobody.
     """
-    totals = doctor_totals(medico, atencion, as_of.year - 1)
+    # One row per doctor, stored once: the peak and the roster both read it,
+    # so the year's visits are aggregated a single time.
+    totals = doctor_totals(medico, atencion, as_of.year - 1).checkpoint(eager=True)
     peak = peak_group_count(totals, "total_aten_medicas")
     listed = filter_below_peak(
         totals.join(unidad.select("uni_id", F.col("nombre").alias("unidad")), on="uni_id",
@@ -162,9 +164,11 @@ def roster_peak_by_year(medico: DataFrame, unidad: DataFrame, atencion: DataFram
     visits = atencion.select("med_run", "ate_id",
                              F.year("fecha_atencion").cast("int").alias("anio"))
     years = visits.select("anio").distinct()
+    # One row per doctor and year, stored once and read by both aggregates below.
     counts = (visits.groupBy("med_run", "anio")
               .agg(F.count_distinct("ate_id").alias("total"))
-              .join(doctors, on="med_run", how="inner"))
+              .join(doctors, on="med_run", how="inner")
+              .checkpoint(eager=True))
     peaks = counts.groupBy("anio").agg(F.max("total").alias("_peak"))
     per_year = counts.join(peaks, on="anio", how="inner").groupBy("anio").agg(
         F.first("_peak").alias("_peak"),
