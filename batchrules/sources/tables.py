@@ -20,9 +20,9 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def table_path(base: str, name: str) -> str:
-    """Path of table ``name`` in folder ``base``."""
-    return f"{base.rstrip('/')}/{name}.parquet"
+def table_path(base: str, name: str, suffix: str = ".parquet") -> str:
+    """Path of table ``name`` in folder ``base`` (``<base>/<name><suffix>``)."""
+    return f"{base.rstrip('/')}/{name}{suffix}"
 
 
 def table_glob(base: str, name: str) -> str:
@@ -46,15 +46,16 @@ class TableSet:
     table scanned twice in one plan and reuse the exchange built over it.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, suffix: str = ".parquet"):
         self.spark = spark
         self.base = base
+        self.suffix = suffix
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = scan_table(self.spark, table_path(self.base, name),
-                                            INPUT_SCHEMAS[name])
+            self._frames[name] = scan_table(
+                self.spark, table_path(self.base, name, self.suffix), INPUT_SCHEMAS[name])
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -71,13 +72,18 @@ class TableSet:
         df = self[name]
         if name not in CODE_TABLES:
             return df
-        key = (self.spark.conf.get("spark.app.id", ""), table_path(self.base, name))
+        key = (self.spark.conf.get("spark.app.id", ""),
+               table_path(self.base, name, self.suffix))
         if key not in _CHECKED_CATALOGUES:
             rows = df.limit(CODE_TABLE_MAX_ROWS + 1).count()
             _CHECKED_CATALOGUES[key] = rows <= CODE_TABLE_MAX_ROWS
         return F.broadcast(df) if _CHECKED_CATALOGUES[key] else df
 
 
-def tables(spark: SparkSession, base: str) -> TableSet:
-    """The tables of folder ``base``, read on first use."""
-    return TableSet(spark, base)
+def tables(spark: SparkSession, base: str, suffix: str = ".parquet") -> TableSet:
+    """The tables of folder ``base``, read on first use.
+
+    Table ``name`` is ``<base>/<name><suffix>``: a Parquet file or a folder of
+    Parquet files; pass ``suffix=""`` for folders named after the table.
+    """
+    return TableSet(spark, base, suffix)

@@ -43,3 +43,12 @@ def test_bucketed_copy_joins_without_shuffle(spark, odd, scratch_dir):
     got_b = rows_of(payments.patient_payment_behaviour(cat.atencion, cat.pago_atencion))
     assert got_b == want_b
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_tables_in_plain_folders(spark, odd, scratch_dir):
+    # a copy of two tables laid out as folders without a suffix
+    for name in ("medico", "unidad"):
+        tables(spark, odd)[name].write.parquet(f"{scratch_dir}/{name}")
+    plain = tables(spark, scratch_dir, suffix="")
+    assert plain.medico.count() == tables(spark, odd).medico.count()
+    assert plain.code_table("unidad").count() == 11
