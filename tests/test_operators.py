@@ -289,3 +289,42 @@ def test_fine_arithmetic_matches_decimal_model(spark):
         assert r["dias"] == days.quantize(D("0.00001"), ROUND_HALF_UP), r
         raw = (D(r["r"]) * D(r["us"]) / D(day)).quantize(D("0.01"), ROUND_HALF_UP)
         assert r["raw"] == raw, r
+
+
+def test_surname_letters_and_email_match_python_model(spark):
+    import random
+
+    rng = random.Random(5)
+    alphabet = "abcdeñáéíóúüzKÑÁ "
+    rows = []
+    for i in range(300):
+        n = rng.randrange(1, 9)
+        surname = "".join(rng.choice(alphabet) for _ in range(n)).lstrip() or "x"
+        rows.append((i, rng.choice([10, 20, 30, 40, 50, 60, 70]), surname,
+                     rng.choice(["Urgencia", "Oncología", "U"]), rng.randrange(1, 99_999_999)))
+
+    def at(s: str, pos: int) -> str:
+        # the character at a 1-based position (negative from the end), '' if absent
+        if pos > 0:
+            return s[pos - 1] if len(s) >= pos else ""
+        return s[pos] if len(s) >= -pos else ""
+
+    def letters(status: int, surname: str) -> str:
+        s = surname.lower()
+        if status in (10, 60):
+            return at(s, 1) + at(s, 2)
+        if status in (20, 30):
+            return at(s, 1) + at(s, -1)
+        if status == 40:
+            return at(s, -3) + at(s, -2)
+        if status == 50:
+            return at(s, -1)
+        return ""
+
+    df = one(spark, "i int, st int, s string, u string, run long", *rows).select(
+        "i", R.surname_letters("st", "s").alias("l"),
+        R.institutional_email("u", "s", "run").alias("e"))
+    got = {r["i"]: (r["l"], r["e"]) for r in df.collect()}
+    for i, st, s, u, run in rows:
+        email = u[:2] + at(s, -3) + at(s, -2) + str(run)[-3:] + R.EMAIL_DOMAIN
+        assert got[i] == (letters(st, s), email), (st, s, u, run)
