@@ -328,3 +328,51 @@ def test_surname_letters_and_email_match_python_model(spark):
     for i, st, s, u, run in rows:
         email = u[:2] + at(s, -3) + at(s, -2) + str(run)[-3:] + R.EMAIL_DOMAIN
         assert got[i] == (letters(st, s), email), (st, s, u, run)
+
+
+def test_credentials_match_python_model(spark):
+    import random
+
+    rng = random.Random(9)
+    as_of = dt.date(2026, 1, 20)
+    statuses = {10: "Casado", 20: "Divorciado", 30: "Soltero", 40: "Viudo", 50: "Separado",
+                60: "Unión civil", 70: "Otro"}
+    names = ["Jo", "Ana", "Camila", "Ñandú", "Éric", "Li"]
+    surnames = ["Li", "Soto", "Núñez", "Vega ", "O", "Echeverría"]
+    # invented employees: RUNs, names, salaries and the derived passwords are made up for the test
+    rows = []
+    for i in range(200):
+        born = dt.date(1950, 1, 1) + dt.timedelta(days=rng.randrange(0, 20000))
+        hired = None if i % 9 == 0 else dt.date(1990, 1, 1) + dt.timedelta(
+            days=rng.randrange(0, 13000))
+        rows.append((100 + 10 * i, rng.randrange(1_000_000, 99_999_999), rng.choice("0123456789K"),
+                     rng.choice(names), rng.choice(surnames), born, hired,
+                     rng.randrange(350_000, 9_000_000), rng.choice(list(statuses))))
+
+    def years(start: dt.date) -> int:
+        return as_of.year - start.year - ((as_of.month, as_of.day) < (start.month, start.day))
+
+    def at(s: str, pos: int) -> str:
+        return (s[pos - 1] if len(s) >= pos else "") if pos > 0 else (
+            s[pos] if len(s) >= -pos else "")
+
+    def model(emp, run, dv, first, surname, born, hired, salary, status):
+        s = surname.lower()
+        letters = {10: at(s, 1) + at(s, 2), 60: at(s, 1) + at(s, 2), 20: at(s, 1) + at(s, -1),
+                   30: at(s, 1) + at(s, -1), 40: at(s, -3) + at(s, -2), 50: at(s, -1)}
+        tenure = "" if hired is None else str(years(hired)) + ("X" if years(hired) < 10 else "")
+        user = (statuses[status][0].lower() + first[:3] + str(len(first)) + "*"
+                + str(salary % 10) + dv + tenure)
+        password = (str(run)[2] + str(born.year + 2) + f"{(salary - 1) % 1000:03d}"
+                    + letters.get(status, "") + str(emp) + str(as_of.month) + str(as_of.year))
+        return user, password
+
+    df = one(spark, "e long, run long, dv string, f string, s string, b date, h date, "
+                    "sal long, st int, stname string",
+             *[r + (statuses[r[-1]],) for r in rows])
+    out = df.select(
+        "e", R.username("stname", "f", "sal", "dv", "h", as_of).alias("u"),
+        R.initial_password("run", "b", "sal", "st", "s", "e", as_of).alias("p"))
+    got = {r["e"]: (r["u"], r["p"]) for r in out.collect()}
+    for r in rows:
+        assert got[r[0]] == model(*r), r
