@@ -187,6 +187,7 @@ def test_update_matching_and_empty_like(spark):
 
 
 def test_audit_report_lines(spark):
+    # a made-up row; "pw" stands for a secret that must stay out of the report
     df = one(spark, "id long, name string, secret string", (7, "Ana", "pw"))
     lines = audit_report(df, "id", {"NAME": "name", "ID": F.col("id")}).collect()
     assert sorted((r["etiqueta"], r["valor"]) for r in lines) == [("ID", "7"), ("NAME", "Ana")]
