@@ -102,10 +102,10 @@ def publish_roster(spark: SparkSession, roster: DataFrame, target: str,
     """
     schema = OUTPUT_SCHEMAS["medico_servicio_comunidad"]
 
-    def check(counts: dict[str, int], staged: DataFrame) -> str | None:
+    def check(counts: dict[str, int], written: DataFrame) -> str | None:
         if counts["rows"] == 0:
             return "no rows to publish"
-        breaches = roster_constraint_violations(staged)
+        breaches = roster_constraint_violations(written)
         if not check_widths:
             breaches = breaches.where(
                 F.col("regla").startswith("not_null") | (F.col("regla") == "duplicate_key"))

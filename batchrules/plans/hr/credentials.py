@@ -2,9 +2,10 @@
 
 Plan: the marital-status catalogue is broadcast after a size check and every
 credential is one projection over the employee scan, so the job has no
-shuffle at all.  The load into ``usuario_clave`` is staged and published only
-when the employee count, the produced count and the stored count agree; the
-employee count is observed on the scan that feeds the job, not re-read.
+shuffle at all.  The load into ``usuario_clave`` is written as a new version
+and published only when the employee count, the produced count and the stored
+count agree; the employee count is observed on the scan that feeds the job,
+not re-read.
 
 The initial password is derived from personal data.  It is a first password
 to be changed at first login, not a secret: it is never printed, logged or
