@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,8 +100,11 @@ def start_doctor_visit_counts(spark: SparkSession, source: str, output: str, che
 
 
 def current_doctor_visit_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The counts table as of the last completed micro-batch."""
-    log = spark.read.parquet(output)
+    """The counts table as of the last completed micro-batch (empty before any)."""
+    try:
+        log = spark.read.parquet(output)
+    except AnalysisException:
+        return spark.createDataFrame([], "med_run bigint, total_aten_medicas bigint")
     return log.groupBy("med_run").agg(
         F.max_by("total_aten_medicas", "batch_id").cast("long").alias("total_aten_medicas")
     ).select(F.col("med_run").cast("long"), "total_aten_medicas")

@@ -73,3 +73,8 @@ def test_fines_stream_equals_batch(spark, odd, scratch_dir):
     assert sorted(map(tuple, got), key=lambda r: r[3]) == sorted(map(tuple, want),
                                                                key=lambda r: r[3])
     assert len({r["ate_id"] for r in got}) == len(got)
+
+
+def test_counts_before_any_batch_are_empty(spark, scratch_dir):
+    got = streaming.current_doctor_visit_counts(spark, f"{scratch_dir}/nothing_yet")
+    assert got.count() == 0 and got.columns == ["med_run", "total_aten_medicas"]
