@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchrules.plans import PROCESS_DATE
 from batchrules.session import new_work_path
+from batchrules.sources.schemas import OUTPUT_SCHEMAS
 from batchrules.sources.tables import table_glob, tables
 from batchrules.streaming import clinic as streaming
 
@@ -43,8 +44,8 @@ def late_payment_fines_stream_query(spark: SparkSession, path: str,
         spark, table_glob(path, "pago_atencion"), f"{work}/out", f"{work}/checkpoint",
         t.paciente, t.atencion, t.code_table("especialidad"), as_of)
     q.awaitTermination()
-    out = streaming.read_output(spark, f"{work}/out")
-    return out.select(
-        F.col("pac_run").cast("long"), "pac_dv_run", "pac_nombre", F.col("ate_id").cast("long"),
-        "fecha_venc_pago", "fecha_pago", "dias_morosidad", "especialidad_atencion",
-        "monto_multa")
+    # the pago_moroso columns without the position, read with their declared
+    # types so a stream that produced no fines still gives a typed empty table
+    schema = StructType([f for f in OUTPUT_SCHEMAS["pago_moroso"].fields
+                         if f.name != "posicion"])
+    return spark.read.schema(schema).parquet(f"{work}/out")
