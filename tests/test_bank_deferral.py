@@ -120,3 +120,19 @@ def test_sequential_rounds_equal_chained_runs(spark, golden, scratch_dir):
     assert sorted(seq.collect()) == sorted(twice.collect())
     numbers = {r["nro_cuota"] for r in seq.where("nro_solic_credito = 1").collect()}
     assert numbers == {11, 12, 13, 14, 15, 16}
+
+
+def test_write_deferral_publishes_all_three_and_keeps_input(spark, golden, scratch_dir):
+    from batchrules.sources.schemas import OUTPUT_SCHEMAS
+    from batchrules.sources.sinks import current_path, read_table
+
+    cuotas, creditos, clientes, reqs = golden
+    before = sorted(cuotas.collect())
+    result = deferral.defer_installments(cuotas, creditos, clientes, reqs, AS_OF)
+    deferral.write_deferral(result, scratch_dir)
+    stored = read_table(spark, f"{scratch_dir}/cuota_credito_cliente",
+                        OUTPUT_SCHEMAS["cuota_credito_cliente"])
+    assert sorted(stored.collect()) == sorted(result.instalments.collect())
+    for name in ("resumen", "rechazos"):
+        assert current_path(spark, f"{scratch_dir}/{name}") is not None
+    assert sorted(cuotas.collect()) == before
