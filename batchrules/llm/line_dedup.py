@@ -108,7 +108,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     index = LineRuns(docs.sparkSession)
     for batch in range(batches):
         index.add(occurrences.where(F.col("batch") == batch))
-    shared = index.shared(min_documents).select("h1", "h2", "last_doc")
+    # Stored, so that a line that is everywhere can be joined in several tasks.
+    shared = stored(index.shared(min_documents).select("h1", "h2", "last_doc"), "shared-lines")
 
     dropped = occurrences.join(shared, ["h1", "h2"]) \
         .where(~F.col("doc_id").eqNullSafe(F.col("last_doc"))) \
