@@ -105,7 +105,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         .join(blocks, "block") \
         .where(F.col("bits").bitwiseAND(_mask(F.col("listed"))) == _mask(F.col("listed")))
     # The longest rule wins; of two equally long ones, that of the more specific host.
-    best = possible.join(listed.hint("shuffle_hash"), "listed") \
+    best = possible.join(listed, "listed") \
         .groupBy("url").agg(F.max(F.struct(
             F.length("listed").alias("length"), F.length("suffix").alias("host_length"),
             F.col("listed").alias("rule"), F.col("listed_verdict").alias("verdict"))).alias("best"))
