@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchrules.llm.common import read_table, stored
-from batchrules.llm.names import WordNames, mix
+from batchrules.llm.names import WordNames, from_planes, mix, to_planes
 
 ORDER = 2
 # Share of a history's own counts in a probability; the rest comes from the
@@ -45,7 +45,10 @@ def _portions(batches):
         nonlocal number
         sizes = np.array(sizes, np.int32)
         names = np.insert(name(words), np.cumsum(sizes), END)
-        vocabulary, tokens = np.unique(names, return_inverse=True)
+        vocabulary, tokens, uses = np.unique(names, return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which take less room.
+        often = np.argsort(-uses, kind="stable")
+        vocabulary, tokens = vocabulary[often], np.argsort(often)[tokens]
         table = pa.concat_tables(docs)
         learned = (sizes + 1)[~table.column("held_out").to_numpy()]
         number += 1
@@ -54,7 +57,8 @@ def _portions(batches):
              pa.array([len(learned)], pa.int64()), pa.array([learned.sum()], pa.int64()),
              *[pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), table.column(c).combine_chunks())
                for c in ("doc_id", "held_out")],
-             *[pa.array([a.tobytes()], pa.binary()) for a in (sizes + 1, vocabulary, tokens.astype(np.int32))]],
+             *[pa.array([a.tobytes()], pa.binary()) for a in (sizes + 1, vocabulary)],
+             pa.array([to_planes(tokens.astype(np.int32))], pa.binary())],
             ["portion", "train_texts", "train_tokens", "doc_ids", "held_out", "sizes", "vocabulary", "tokens"])
 
     docs, words, sizes = [], [], []
@@ -79,7 +83,7 @@ class _Portion:
     def __init__(self, row: dict):
         self.sizes = np.frombuffer(row["sizes"], np.int32).astype(np.int64)
         vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.names = vocabulary[np.frombuffer(row["tokens"], np.int32)]
+        self.names = vocabulary[from_planes(row["tokens"], np.int32)]
         self.begins = np.cumsum(self.sizes) - self.sizes
         held_out = np.array([bool(h) for h in row["held_out"]])
         self.train = ~np.repeat(held_out, self.sizes)
@@ -103,12 +107,12 @@ def _bounds(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, byte by byte, which compress well."""
-    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Sorted keys as differences, which are small."""
+    return to_planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.add.accumulate(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel())
+    return np.add.accumulate(from_planes(data, np.uint64))
 
 
 def _ask(order: int, shards: int):
@@ -125,7 +129,7 @@ def _ask(order: int, shards: int):
                         [pa.array(np.full(len(full), row["portion"])), pa.array(np.full(len(full), n, np.int32)),
                          pa.array(full.astype(np.int32)),
                          pa.array([_pack(keys[edge[s]:edge[s + 1]]) for s in full], pa.binary()),
-                         pa.array([counts[edge[s]:edge[s + 1]].tobytes() for s in full], pa.binary())],
+                         pa.array([to_planes(counts[edge[s]:edge[s + 1]]) for s in full], pa.binary())],
                         ["portion", "n", "shard", "keys", "counts"])
     return run
 
@@ -133,17 +137,16 @@ def _ask(order: int, shards: int):
 def _add_up(table: pa.Table) -> pa.Table:
     """Total counts of one shard's n-grams, returned to every portion that asked."""
     keys = [_unpack(k) for k in table.column("keys").to_pylist()]
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
+    counts = np.concatenate([from_planes(c, np.uint32) for c in table.column("counts").to_pylist()])
     distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(number, weights=counts, minlength=len(distinct)).astype(np.int64)
     edge = np.cumsum([0, *map(len, keys)])
-    answers = total[number].astype(np.uint32 if total.max() < 1 << 32 else np.uint64)
+    answers = total[number]
     types = np.zeros(len(keys), np.int64)
     types[0] = np.count_nonzero(total)
     return pa.table({
         "portion": table.column("portion"), "n": table.column("n"), "shard": table.column("shard"),
-        "width": pa.array(np.full(len(keys), answers.itemsize, np.int32)),
-        "totals": pa.array([answers[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()),
+        "totals": pa.array([to_planes(answers[a:b]) for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()),
         "types": pa.array(types)})
 
 
@@ -154,7 +157,7 @@ def _score(order: int, tokens: int, types: int, texts: int):
         answers: dict[int, list] = {}
         for answer in sorted(right.to_pylist(), key=lambda a: (a["n"], a["shard"])):
             answers.setdefault(answer["n"], []).append(
-                np.frombuffer(answer["totals"], np.uint32 if answer["width"] == 4 else np.uint64).astype(np.float64))
+                from_planes(answer["totals"], np.int64).astype(np.float64))
         count = np.concatenate(answers[1])[portion.ngrams(1)[1]]
         base = np.log10((count + 1) / (tokens + types + 1))
         # Without any training text every word is unknown, and certain to be.
@@ -207,7 +210,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     answers = stored(
         portions.mapInArrow(_ask(order, shards), "portion long, n int, shard int, keys binary, counts binary")
         .groupBy("n", "shard").applyInArrow(
-            _add_up, "portion long, n int, shard int, width int, totals binary, types long"), "lm-counts")
+            _add_up, "portion long, n int, shard int, totals binary, types long"), "lm-counts")
     types = answers.where("n = 1").agg(F.sum("types")).first()[0] or 0
     return portions.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(
         _score(order, tokens or 0, types, texts or 0),

@@ -20,6 +20,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Numbers as all first bytes, then all second bytes and so on.
+
+    Small numbers leave whole stretches of zeros, which any codec removes.
+    """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of ``to_planes``."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class WordNames:
     """Names of words: hashes, remembered for a bounded number of words."""
 

@@ -33,7 +33,9 @@ from batchrules.llm.names import WordNames, mix, words_of
 WINDOW_WORDS = 35
 ROUNDS = 3
 # Documents are compared within a task in portions of about this many words.
-PORTION_WORDS = 2_000_000
+PORTION_WORDS = 700_000
+# Bytes sent of each window's hash; the anchor tells apart the rest.
+HASH_BYTES = 6
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -177,7 +179,8 @@ def _anchors(window: int):
         place = start + distance[first]
         head = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (place[1:] != place[:-1])
                                     | (start[1:] != start[:-1] + 1)]) if len(start) else np.zeros(0, np.int64)
-        offsets = pa.array((8 * np.r_[head, len(start)]).astype(np.int32))
+        offsets = pa.array((HASH_BYTES * np.r_[head, len(start)]).astype(np.int32))
+        hashes = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
         data = pa.Array.from_buffers(pa.binary(), len(head), [None, offsets.buffers()[1], pa.py_buffer(hashes.tobytes())])
         yield pa.RecordBatch.from_arrays(
             [pa.array(anchor[head].view(np.int64)), pa.array(keys[doc[head]]),
@@ -208,8 +211,10 @@ def _compare(window: int):
         hashes = table.column("hashes").combine_chunks()
         key = table.column("row_key").to_numpy()
         start = table.column("start").to_numpy().astype(np.int64)
-        sizes = pc.binary_length(hashes).to_numpy(zero_copy_only=False) // 8
-        values = np.frombuffer(b"".join(hashes.to_pylist()), np.uint64)
+        sizes = pc.binary_length(hashes).to_numpy(zero_copy_only=False) // HASH_BYTES
+        values = np.zeros((sizes.sum(), 8), np.uint8)
+        values[:, :HASH_BYTES] = np.frombuffer(b"".join(hashes.to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+        values = mix(values.view(np.uint64).ravel() + mix(np.repeat(table.column("anchor").to_numpy().view(np.uint64), sizes)))
         row = np.repeat(np.arange(len(key)), sizes)
         within = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         many, _ = _repeated(values)
