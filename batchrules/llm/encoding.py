@@ -1,16 +1,12 @@
 """Fast, exact tokenization of whole texts with a public tokenizer's file.
 
-Neither tokenizer's rules look across the border of two pieces, so each
-distinct piece is encoded once per worker and then looked up:
+Tokenizers do not look across the border of two words, so each distinct piece
+of text is encoded once and then looked up.
 
-* ``cut="white"``: pieces are words between white space, for tokenizers that
-  discard white space;
-* ``cut="blank"``: pieces start at a blank that stands alone between two other
-  characters, for tokenizers that attach one blank to the following word.
-  Texts with white space before a blank are encoded whole.
-
-The memory holds ``MAX_PIECES`` pieces and is emptied when full, which changes
-speed but no result.
+* ``WordEncoder`` is for tokenizers that discard white space: pieces are words.
+* ``PieceEncoder`` is for tokenizers that attach one blank to the following
+  word: pieces start at a blank that stands alone between two other
+  characters.  Texts with white space before a blank are encoded whole.
 """
 
 from __future__ import annotations
@@ -19,32 +15,73 @@ import re
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+# Pieces remembered; the memory is emptied when full, which changes no result.
 MAX_PIECES = 400_000
 # Longer pieces (encoded data, text without blanks) are rarely met again.
 MAX_PIECE_CHARS = 100
 
 _RUN_BEFORE_BLANK = re.compile(r"\s ")
-# White space to Python only: these texts are encoded whole.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+# Words encoded as one text.
+JOINED_WORDS = 500
+
+
+class WordEncoder:
+    """Token ids of many texts at once, for tokenizers that mark the ends of words."""
+
+    def __init__(self, path: str, end_mark: str = "</w>"):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(end_mark)]] = True
+
+    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for words of letters only, which end where a token ends a word."""
+        texts = [" ".join(words[i:i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                        for i in e.ids], np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        # A few letters turn into a letter and a mark, which end a word each.
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._each(words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has; none for NULL."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        letters = np.array([w.isalpha() for w in distinct], bool)
+        order = np.r_[np.flatnonzero(letters), np.flatnonzero(~letters)]
+        ids, sizes = (np.concatenate(x) for x in zip(
+            self._joined([w for w in distinct if w.isalpha()]),
+            self._each([w for w in distinct if not w.isalpha()]), strict=True))
+        size, start = np.zeros((2, len(distinct)), np.int64)
+        size[order], start[order] = sizes, np.cumsum(sizes) - sizes
+
+        word = words.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(size[word])]
+        place = np.arange(ends[-1]) + np.repeat(start[word] - ends[:-1], size[word])
+        return ids[place], np.diff(ends[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
 
 class PieceEncoder:
     """Token ids of texts, remembered by piece."""
 
-    def __init__(self, path: str, cut: str):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        if cut not in ("white", "blank"):
-            raise ValueError("cut must be 'white' or 'blank'")
         self.tokenizer = Tokenizer.from_file(path)
-        self.cut = cut
         self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """The text's pieces; their token ids in a row are the text's."""
-        if self.cut == "white":
-            return [text] if _SEPARATORS.search(text) else text.split()
         if _RUN_BEFORE_BLANK.search(text):
             return [text]
         first, *rest = text.split(" ")
@@ -71,9 +108,15 @@ class PieceEncoder:
 
 
 @cache
-def piece_encoder(path: str, cut: str) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file, loaded once."""
-    return PieceEncoder(path, cut)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The worker's piece encoder for a tokenizer file, loaded once."""
+    return PieceEncoder(path)
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's word encoder for a tokenizer file, loaded once."""
+    return WordEncoder(path)
 
 
 def slices(texts: list, max_chars: int = 4_000_000):

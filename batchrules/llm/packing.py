@@ -20,15 +20,18 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from batchrules.llm.common import read_table, stored
-from batchrules.llm.encoding import piece_encoder, slices
+from batchrules.llm.encoding import word_encoder
 
 MAX_LENGTH = 4096
 END_ID = 1
+# Texts of about this many bytes are encoded together, to share their words.
+PORTION_BYTES = 32_000_000
 
 
 class _Lengths:
@@ -196,23 +199,24 @@ def _place(slots: pd.DataFrame, columns: list[str]):
 
 def _encode(tokenizer_path: str, max_length: int, columns: list[str]):
     def run(batches):
-        encoder = piece_encoder(tokenizer_path, "white")
-        end = np.array([END_ID], dtype="<u4").tobytes()
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for a, b in slices(texts):
-                rows, numbers, starts, ids = [], [], [], []
-                for i, encoded in enumerate(encoder.encode(texts[a:b]), a):
-                    encoded += end
-                    for start in range(0, len(encoded), 4 * max_length):
-                        rows.append(i)
-                        numbers.append(start // (4 * max_length))
-                        starts.append(start // 4)
-                        ids.append(encoded[start:start + 4 * max_length])
-                taken = pa.array(rows, pa.int64())
+        encoder = word_encoder(tokenizer_path)
+        for whole in batches:
+            size = np.cumsum(pc.fill_null(pc.binary_length(whole.column("text")), 0).to_numpy())
+            edges = np.unique(np.r_[0, np.searchsorted(size, np.arange(PORTION_BYTES, size[-1:].sum(), PORTION_BYTES)), len(size)])
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                batch = whole.slice(a, b - a)
+                ids, tokens = encoder.encode(batch.column("text"))
+                ids = np.insert(ids, np.cumsum(tokens), END_ID).astype("<u4")
+                tokens += 1
+                pieces = -(-tokens // max_length)
+                row = np.repeat(np.arange(len(tokens)), pieces)
+                number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                begin = (np.cumsum(tokens) - tokens)[row] + number * max_length
+                offsets = pa.array((4 * np.r_[begin, len(ids)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(c).take(taken) for c in columns], pa.array(numbers, pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array(ids, pa.binary())],
+                    [*[batch.column(c).take(pa.array(row)) for c in columns], pa.array(number.astype(np.int32)),
+                     pa.array(number * max_length),
+                     pa.Array.from_buffers(pa.binary(), len(row), [None, offsets.buffers()[1], pa.py_buffer(ids)])],
                     [*columns, "piece", "start", "token_ids"])
     return run
 

@@ -32,7 +32,7 @@ def tokenizer_version(path: str) -> str:
 
 def _count(tokenizer_path: str):
     def run(batches):
-        encoder = piece_encoder(tokenizer_path, "blank")
+        encoder = piece_encoder(tokenizer_path)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             counts = [len(ids) // 4 for a, b in slices(texts) for ids in encoder.encode(texts[a:b])]
