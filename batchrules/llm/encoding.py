@@ -43,25 +43,31 @@ class WordEncoder:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
 
-    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and their number for words of letters only, which end where a token ends a word."""
+    def _joined(self, words: list[str], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for words of so many parts, each of which ends with an end mark."""
         texts = [" ".join(words[i:i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
         ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
                         for i in e.ids], np.uint32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        # A few letters turn into a letter and a mark, which end a word each.
-        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._each(words)
+        # A few letters turn into a letter and a mark, which makes more parts.
+        if len(ends) != parts.sum():
+            return self._each(words)
+        return ids, np.diff(ends[np.cumsum(parts) - 1], prepend=0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has; none for NULL."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        letters = np.array([w.isalpha() for w in distinct], bool)
-        order = np.r_[np.flatnonzero(letters), np.flatnonzero(~letters)]
+        # Letters are one part, letters and a stop or comma two.
+        parts = np.array([1 if w.isalpha() else 2 * (w[-1:] in (".", ",") and w[:-1].isalpha()) for w in distinct],
+                         np.int64)
+        simple = np.flatnonzero(parts)
+        others = np.flatnonzero(parts == 0)
+        order = np.r_[simple, others]
         ids, sizes = (np.concatenate(x) for x in zip(
-            self._joined([w for w in distinct if w.isalpha()]),
-            self._each([w for w in distinct if not w.isalpha()]), strict=True))
+            self._joined([distinct[i] for i in simple], parts[simple]),
+            self._each([distinct[i] for i in others]), strict=True))
         size, start = np.zeros((2, len(distinct)), np.int64)
         size[order], start[order] = sizes, np.cumsum(sizes) - sizes
 
