@@ -30,7 +30,7 @@ ORDER = 2
 OWN_SHARE = 0.1
 # Taken off each word's count and given to all unknown words together.
 DISCOUNT = 0.75
-PORTION_TOKENS = 1_500_000
+PORTION_TOKENS = 700_000
 SHARD_NGRAMS = 3_000_000
 
 END, START = np.uint64(1), np.uint64(2)
