@@ -31,7 +31,7 @@ OWN_SHARE = 0.1
 # Taken off each word's count and given to all unknown words together.
 DISCOUNT = 0.75
 PORTION_TOKENS = 700_000
-SHARD_NGRAMS = 3_000_000
+SHARD_NGRAMS = 1_000_000
 
 END, START = np.uint64(1), np.uint64(2)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 200_000
 
 
 def words_of(text: str | None) -> list[bytes]:
