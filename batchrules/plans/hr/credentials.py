@@ -4,8 +4,7 @@ Plan: the marital-status catalogue is broadcast after a size check and every
 credential is one projection over the employee scan, so the job has no
 shuffle at all.  The load into ``usuario_clave`` is written as a new version
 and published only when the employee count, the produced count and the stored
-count agree; the employee count is observed on the scan that feeds the job,
-not re-read.
+count agree; Parquet answers the employee count from its footers.
 
 The initial password is derived from personal data.  It is a first password
 to be changed at first login, not a secret: it is never printed, logged or
@@ -16,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchrules.functions.rules import full_name, initial_password, username
@@ -25,7 +24,7 @@ from batchrules.operators.relational import shared_values
 from batchrules.plans import PROCESS_DATE
 from batchrules.session import new_work_path
 from batchrules.sources.schemas import OUTPUT_SCHEMAS
-from batchrules.sources.sinks import LoadReport, publish_checked
+from batchrules.sources.sinks import LoadReport, publish_if_reconciled
 from batchrules.sources.tables import tables
 
 
@@ -49,31 +48,19 @@ def publish_employee_credentials(spark: SparkSession, empleado: DataFrame,
                                  ) -> LoadReport:
     """Reload ``usuario_clave`` at ``target`` only if every employee got credentials.
 
-    The report's counts are ``empleados`` (rows read), ``rows`` (credentials
-    produced) and ``stored`` (rows in the published table).  When they do not
-    agree the previous table stays as it was.
+    The report's counts are ``source`` (employees), ``rows`` (credentials
+    produced) and ``stored`` (rows written).  When they do not agree the
+    previous table stays as it was.
     """
-    seen = Observation("empleados")
-    observed = empleado.observe(seen, F.count(F.lit(1)).alias("empleados"))
-    creds = employee_credentials(observed, estado_civil, as_of)
+    return publish_if_reconciled(spark, employee_credentials(empleado, estado_civil, as_of),
+                                 target, OUTPUT_SCHEMAS["usuario_clave"], empleado.count())
 
-    def check(counts: dict[str, int], _: DataFrame) -> str | None:
-        counts["empleados"] = int(seen.get["empleados"])
-        if counts["rows"] != counts["empleados"]:
-            return (f"{counts['rows']} credentials for {counts['empleados']} employees; "
-                    "previous table kept")
-        return None
 
-    return publish_checked(spark, creds, target, OUTPUT_SCHEMAS["usuario_clave"], check)
-
-
-def reconciliation_row(spark: SparkSession, report: LoadReport, stored_before: int = 0
-                       ) -> DataFrame:
+def reconciliation_row(spark: SparkSession, report: LoadReport) -> DataFrame:
     """The three counts of a credentials load and whether it was published."""
     c = report.counts
-    stored = c.get("stored", stored_before) if report.published else stored_before
     return spark.createDataFrame(
-        [(c.get("empleados", 0), c.get("rows", 0), stored, report.published)],
+        [(c["source"], c["rows"], c["stored"], report.published)],
         "empleados bigint, generadas bigint, almacenadas bigint, publicado boolean",
     )
 

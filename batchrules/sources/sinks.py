@@ -4,8 +4,9 @@ Parquet folders have no transactions, and the library never deletes a path it
 was handed.  A refreshed table is therefore a folder of versions: each load
 writes a new ``v=<version>`` folder (failing if it exists), and becomes the
 table's content only when its version is appended to the table's
-``_versions`` manifest.  Readers take the latest published version, so they
-see either the old rows or the new ones, never a half-written load.
+``_versions`` manifest.  Readers take the version published last, so they see
+either the old rows or the new ones, never a half-written or refused load; a
+table without a published version is empty.
 
 A checked load writes its version while Spark observes its counts, runs the
 checks on those figures and publishes only if they pass; a refused or stopped
@@ -66,8 +67,9 @@ def _new_version(target: str) -> tuple[str, str]:
 
 
 def _publish_version(spark: SparkSession, target: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
-        f"{target.rstrip('/')}/{VERSIONS}")
+    # Ordered by publication: a load that began earlier may be published later.
+    spark.createDataFrame([(version, time.time_ns())], "version string, published long") \
+        .write.mode("append").parquet(f"{target.rstrip('/')}/{VERSIONS}")
 
 
 def current_path(spark: SparkSession, target: str) -> str | None:
@@ -76,8 +78,8 @@ def current_path(spark: SparkSession, target: str) -> str | None:
         versions = spark.read.parquet(f"{target.rstrip('/')}/{VERSIONS}")
     except AnalysisException:
         return None
-    latest = versions.agg(F.max("version")).first()[0]
-    return None if latest is None else f"{target.rstrip('/')}/v={latest}"
+    latest = versions.agg(F.max(F.struct("published", "version")).alias("last")).first()["last"]
+    return None if latest is None else f"{target.rstrip('/')}/v={latest['version']}"
 
 
 def full_refresh(df: DataFrame, target: str) -> str:
@@ -89,9 +91,13 @@ def full_refresh(df: DataFrame, target: str) -> str:
 
 
 def read_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """A table's rows: the published version of a refreshed table, else the folder."""
-    path = current_path(spark, target) or target
-    return scan_table(spark, path, schema)
+    """Rows of a refreshed table's current version; none if nothing was published.
+
+    Tables written by ``append_rows`` have no versions: read them with
+    ``scan_table``.
+    """
+    path = current_path(spark, target)
+    return spark.createDataFrame([], schema) if path is None else scan_table(spark, path, schema)
 
 
 def update_matching(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -135,9 +141,10 @@ def publish_checked(spark: SparkSession, df: DataFrame, target: str, schema: Str
     """Write ``df`` as a new version of ``target``, check it, and publish it if it passes.
 
     ``check`` gets the metrics observed while writing (``rows`` is always
-    present) and the written rows, and returns ``None`` to publish or the
-    reason to refuse.  A refused version stays unpublished and the previous
-    one remains current.
+    present), the written version's row count (``stored``) and its rows, and
+    returns ``None`` to publish or the reason to refuse.  A version whose
+    stored count differs from the produced one is refused, too.  A refused
+    version stays unpublished and the previous one remains current.
     """
     m = {"rows": F.count(F.lit(1))}
     if metrics:
@@ -148,14 +155,13 @@ def publish_checked(spark: SparkSession, df: DataFrame, target: str, schema: Str
         .write.mode("errorifexists").parquet(path)
     counts = {k: int(v) if v is not None else 0 for k, v in obs.get.items()}
     written = scan_table(spark, path, schema)
+    counts["stored"] = written.count()
     reason = check(counts, written)
-    if reason is not None:
-        return LoadReport(target, False, counts, reason)
-    _publish_version(spark, target, version)
-    counts["stored"] = read_table(spark, target, schema).count()
-    if counts["stored"] != counts["rows"]:
-        return LoadReport(target, False, counts, "stored count differs from produced count")
-    return LoadReport(target, True, counts, None)
+    if reason is None and counts["stored"] != counts["rows"]:
+        reason = f"stored {counts['stored']} of {counts['rows']} rows"
+    if reason is None:
+        _publish_version(spark, target, version)
+    return LoadReport(target, reason is None, counts, reason)
 
 
 def publish_if_nonempty(spark: SparkSession, df: DataFrame, target: str,

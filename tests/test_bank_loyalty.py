@@ -101,12 +101,12 @@ def test_odd_rows_match_sql(spark, odd):
 
 def test_publish_appends(spark, small, scratch_dir):
     from batchrules.sources.schemas import OUTPUT_SCHEMAS
-    from batchrules.sources.sinks import read_table
+    from batchrules.sources.tables import scan_table
 
     clientes, tipos, creditos = small
     points = loyalty.loyalty_points(clientes, tipos, creditos, AS_OF)
     target = f"{scratch_dir}/cliente_todosuma"
     loyalty.publish_loyalty_points(points, target)
     loyalty.publish_loyalty_points(points, target)
-    stored = read_table(spark, target, OUTPUT_SCHEMAS["cliente_todosuma"])
+    stored = scan_table(spark, target, OUTPUT_SCHEMAS["cliente_todosuma"])
     assert stored.count() == 2 * points.count()

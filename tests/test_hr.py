@@ -66,7 +66,7 @@ def test_reconciled_load(spark, golden, scratch_dir):
     empleado, estado = golden
     target = f"{scratch_dir}/usuario_clave"
     ok = credentials.publish_employee_credentials(spark, empleado, estado, AS_OF, target)
-    assert ok.published and ok.counts["empleados"] == ok.counts["rows"] == 5
+    assert ok.published and ok.counts["source"] == ok.counts["rows"] == 5
     assert ok.counts["stored"] == 5
     stray = spark.createDataFrame(
         [(150, 11111111, "1", "Eva", None, "Díaz", "Mora", dt.date(1990, 1, 1), None, 400000, 90)],
@@ -74,13 +74,20 @@ def test_reconciled_load(spark, golden, scratch_dir):
     refused = credentials.publish_employee_credentials(
         spark, empleado.unionByName(stray), estado, AS_OF, target)
     assert not refused.published
-    assert refused.counts["empleados"] == 6 and refused.counts["rows"] == 5
+    assert refused.counts["source"] == 6 and refused.counts["rows"] == 5
     assert read_table(spark, target, OUTPUT_SCHEMAS["usuario_clave"]).count() == 5
-    row = credentials.reconciliation_row(spark, refused, stored_before=5).first()
+    row = credentials.reconciliation_row(spark, refused).first()
     assert (row["empleados"], row["generadas"], row["almacenadas"], row["publicado"]) == \
         (6, 5, 5, False)
 
 
+def test_load_without_marital_statuses_is_refused_with_a_report(spark, golden, scratch_dir):
+    empleado, estado = golden
+    report = credentials.publish_employee_credentials(
+        spark, empleado, estado.limit(0), AS_OF, f"{scratch_dir}/usuario_clave")
+    assert tuple(credentials.reconciliation_row(spark, report).first()) == (5, 0, 0, False)
+
+
 def test_id_gaps(spark):
     ids = spark.createDataFrame([(i,) for i in (100, 110, 130, 135, 140)], "id_emp bigint")
     got = {(r["id_emp"], r["motivo"]) for r in staff.employee_id_gaps(spark, ids).collect()}
