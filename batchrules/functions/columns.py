@@ -103,11 +103,11 @@ def format_run_spaced(num: ColumnOrName, dv: ColumnOrName, sep: str = ".") -> Co
 
     The number is grouped by thousands, left-padded with blanks to 12
     characters, then followed by ``-`` and the check character as stored.
-    A number too wide for the 12 characters gives NULL rather than a cut id.
+    A wider number keeps all its digits.
     """
     grouped = _grouped_digits(col(num), sep)
-    return F.when(F.length(grouped) <= 12,
-                  F.concat(F.lpad(grouped, 12, " "), F.lit("-"), col(dv)))
+    padded = F.when(F.length(grouped) < 12, F.lpad(grouped, 12, " ")).otherwise(grouped)
+    return F.concat(padded, F.lit("-"), col(dv))
 
 
 def format_run_zeroed(num: ColumnOrName, dv: ColumnOrName, sep: str = ".") -> Column:
@@ -115,17 +115,14 @@ def format_run_zeroed(num: ColumnOrName, dv: ColumnOrName, sep: str = ".") -> Co
 
     One leading blank, the number zero-padded to 8 digits and grouped as
     ``99.999.999``, then ``-`` and the check character.  A number of more
-    than 8 digits gives NULL rather than a cut id.
+    than 8 digits keeps them all.
     """
     digits = col(num).cast("string")
     d = F.lpad(digits, 8, "0")
-    return F.when(F.length(digits) <= 8, F.concat(
-        F.lit(" "),
-        F.substring(d, 1, 2), F.lit(sep),
-        F.substring(d, 3, 3), F.lit(sep),
-        F.substring(d, 6, 3),
-        F.lit("-"), col(dv),
-    ))
+    padded = F.concat(F.substring(d, 1, 2), F.lit(sep), F.substring(d, 3, 3), F.lit(sep),
+                      F.substring(d, 6, 3))
+    number = F.when(F.length(digits) <= 8, padded).otherwise(_grouped_digits(col(num), sep))
+    return F.concat(F.lit(" "), number, F.lit("-"), col(dv))
 
 
 def last_digits_padded(c: ColumnOrName, n: int = 3) -> Column:

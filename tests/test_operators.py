@@ -49,7 +49,8 @@ def test_number_masks(spark):
     wide = one(spark, "n bigint, dv string", (123456789, "1"), (1234567890123, "2"))
     assert [tuple(r) for r in wide.select(C.format_run_zeroed("n", "dv"),
                                           C.format_run_spaced("n", "dv")).collect()] == [
-        (None, " 123.456.789-1"), (None, None)]
+        (" 123.456.789-1", " 123.456.789-1"),
+        (" 1.234.567.890.123-2", "1.234.567.890.123-2")]
 
 
 def _calendar_step(d: dt.date, i: int) -> dt.date:
@@ -211,6 +212,31 @@ def test_full_refresh_and_recreate(spark, scratch_dir):
     assert sinks.read_table(spark, target, schema).count() == 2
 
 
+def test_refused_stopped_and_late_loads(spark, scratch_dir, monkeypatch):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    schema = StructType([StructField("k", LongType())])
+    target = f"{scratch_dir}/table"
+    rows = one(spark, "k long", (1,), (2,))
+    refused = sinks.publish_if_reconciled(spark, rows, target, schema, 3)
+    assert not refused.published and refused.counts["stored"] == 2
+    # A load stopped before its publication leaves a version folder behind.
+    rows.write.parquet(f"{target}/v=00000000000000000000-stopped")
+    assert sinks.read_table(spark, target, schema).count() == 0
+
+    early, early_path = sinks._new_version(target)
+    sinks.full_refresh(rows, target)
+    rows.limit(1).write.parquet(early_path)
+    sinks._publish_version(spark, target, early)
+    assert sinks.read_table(spark, target, schema).count() == 1
+
+    # Rows lost between the job and its folder keep the old version.
+    scan = sinks.scan_table
+    monkeypatch.setattr(sinks, "scan_table", lambda *a: scan(*a).limit(1))
+    assert not sinks.publish_if_nonempty(spark, rows, target, schema).published
+    assert sinks.current_path(spark, target) == early_path
+
+
 @pytest.mark.parametrize("age,factor", [(64, "1.00"), (65, "0.98"), (70, "0.98"), (71, "0.95"),
                                         (80, "0.92"), (85, "0.90"), (86, "0.80"), (120, "0.80"),
                                         (121, None), (-1, "1.00")])
