@@ -3,12 +3,14 @@
 Training rows are bills due and paid before the processing date, labelled
 late when paid after the due instant; bills due later are left out of
 training because only their early payments could have been observed yet.
-Open bills (no payment by the end of the processing date) are scored.
+Open bills (no payment by the end of the processing date) are scored: one past
+its due instant can only be paid late and has probability 1, the others get
+the model's.
 
 Features are built with DataFrame aggregates and joins: specialty and the
 doctor's unit (one-hot), patient age, whether the due instant carries a time
-of day, the visit-to-due gap, and the patient's own payment history (bills and
-late share, leaving the row's own label out for training rows).  The model is
+of day, the visit-to-due gap, and the patient's payment history (closed bills
+and late share among the bills due earlier, all that is known of a new bill).  The model is
 Spark ML's logistic regression, fitted with distributed gradient aggregation
 over a checkpointed feature table; no rows are collected.
 """
@@ -23,6 +25,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from batchrules.functions.columns import micros_between, whole_years
 from batchrules.plans import PROCESS_DATE
@@ -38,26 +41,22 @@ def bill_features(atencion: DataFrame, pago_atencion: DataFrame, paciente: DataF
                   medico: DataFrame, as_of: _dt.date) -> DataFrame:
     """Every bill with its features, a ``closed``/``open`` flag and, if closed, its label."""
     cutoff = F.lit((as_of + _dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
-    b = bills(atencion, pago_atencion).join(
-        atencion.dropDuplicates(["ate_id"]).select("ate_id", "med_run", "fecha_atencion"),
-        on="ate_id", how="inner")
+    b = bills(atencion, pago_atencion)
     paid_by_cutoff = F.col("fecha_pago").isNotNull() & (F.col("fecha_pago") < cutoff)
     b = b.withColumn("_closed", paid_by_cutoff & (F.col("fecha_venc_pago") < cutoff)) \
          .withColumn("_open", ~paid_by_cutoff) \
          .withColumn("tarde", F.when(paid_by_cutoff,
                                      (F.col("fecha_pago") > F.col("fecha_venc_pago")).cast("int")))
-    history = b.where("_closed").groupBy("pac_run").agg(
-        F.count(F.lit(1)).alias("_h_n"), F.sum("tarde").alias("_h_late"))
-    own_n = F.when(F.col("_closed"), F.lit(1)).otherwise(F.lit(0))
-    own_late = F.when(F.col("_closed"), F.col("tarde")).otherwise(F.lit(0))
+    earlier = Window.partitionBy("pac_run").orderBy("fecha_venc_pago", "ate_id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
     feats = (
-        b.join(history, on="pac_run", how="left")
+        b.withColumn("historial_n", F.count_if("_closed").over(earlier).cast("double"))
+        .withColumn("_h_late", F.sum(F.when(F.col("_closed"), F.col("tarde"))).over(earlier))
         .join(paciente.select("pac_run", "fecha_nacimiento"), on="pac_run", how="left")
         .join(medico.select("med_run", "uni_id"), on="med_run", how="left")
-        .withColumn("historial_n", (F.coalesce(F.col("_h_n"), F.lit(0)) - own_n).cast("double"))
         .withColumn("historial_tarde", F.when(
             F.col("historial_n") > 0,
-            (F.coalesce(F.col("_h_late"), F.lit(0)) - own_late) / F.col("historial_n"))
+            F.col("_h_late") / F.col("historial_n"))
             .otherwise(F.lit(0.0)))
         .withColumn("edad", F.coalesce(whole_years("fecha_nacimiento", as_of), F.lit(-1))
                     .cast("double"))
@@ -66,6 +65,7 @@ def bill_features(atencion: DataFrame, pago_atencion: DataFrame, paciente: DataF
         .withColumn("dias_visita_venc",
                     (micros_between(F.col("fecha_atencion").cast("timestamp_ntz"),
                                     "fecha_venc_pago") / F.lit(86_400_000_000.0)))
+        .withColumn("_overdue", F.col("_open") & (F.col("fecha_venc_pago") < cutoff))
         .withColumn("esp_id", F.coalesce(F.col("esp_id").cast("string"), F.lit("none")))
         .withColumn("uni_id", F.coalesce(F.col("uni_id").cast("string"), F.lit("none")))
     )
@@ -119,7 +119,8 @@ def late_payment_risk(atencion: DataFrame, pago_atencion: DataFrame, paciente: D
     model = fit_risk_model(feats)
     return score(model, feats.where("_open")).select(
         F.col("ate_id").cast("long"), F.col("pac_run").cast("long"),
-        F.col("fecha_venc_pago"), F.col("prob_tarde").cast("double"))
+        F.col("fecha_venc_pago"),
+        F.when(F.col("_overdue"), 1.0).otherwise(F.col("prob_tarde")).alias("prob_tarde"))
 
 
 def late_payment_risk_query(spark: SparkSession, path: str,

@@ -33,6 +33,29 @@ def test_held_out_no_worse_than_base_rate(spark, sf001):
     assert accuracy >= max(base, 1 - base) - 0.02
 
 
+def test_learns_a_planted_cause_and_past_due_bills_are_certain(spark):
+    """Made-up clinic: bills of specialty 100 are paid late, those of 200 on time."""
+    day = dt.datetime(2025, 1, 1)
+    visits, payments = [], []
+    for i in range(400):
+        due = day + dt.timedelta(days=i % 300)
+        late = i % 2 == 0
+        visits.append((i, i % 40, 1, 100 if late else 200, (due - dt.timedelta(days=30)).date()))
+        payments.append((i, due, due + dt.timedelta(days=5 if late else -5)))
+    for i, (due, esp) in enumerate([(dt.datetime(2026, 2, 9), 100), (dt.datetime(2026, 2, 9), 200),
+                                    (dt.datetime(2025, 12, 1), 200)], 1000):
+        visits.append((i, 100 + i, 1, esp, (due - dt.timedelta(days=30)).date()))
+        payments.append((i, due, None))
+    out = risk.late_payment_risk(
+        spark.createDataFrame(visits, "ate_id long, pac_run long, med_run long, esp_id int, fecha_atencion date"),
+        spark.createDataFrame(payments, "ate_id long, fecha_venc_pago timestamp_ntz, fecha_pago timestamp_ntz"),
+        spark.createDataFrame([(1, day.date())], "pac_run long, fecha_nacimiento date"),
+        spark.createDataFrame([(1, 100)], "med_run long, uni_id int"), AS_OF)
+    got = {r["ate_id"]: r["prob_tarde"] for r in out.collect()}
+    assert set(got) == {1000, 1001, 1002} and got[1002] == 1.0
+    assert got[1000] > 0.8 and got[1001] < 0.2
+
+
 def test_scores_open_bills_only(spark, sf0001):
     t = tables(spark, sf0001)
     out = risk.late_payment_risk(t.atencion, t.pago_atencion, t.paciente, t.medico, AS_OF)
