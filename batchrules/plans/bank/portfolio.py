@@ -130,7 +130,7 @@ def outstanding_balance_per_customer(cliente: DataFrame, credito_cliente: DataFr
     """Unpaid instalment value per customer, overdue and not yet due at ``as_of``."""
     due_before = F.col("fecha_venc_cuota") < F.lit(as_of)
     per_credit = (
-        distinct_installments(cuotas).where(F.col("fecha_pago_cuota").isNull())
+        distinct_installments(cuotas.where(F.col("fecha_pago_cuota").isNull()))
         .groupBy("nro_solic_credito").agg(
             F.sum(F.when(due_before, F.col("valor_cuota"))).alias("_vencido"),
             F.sum(F.when(~due_before, F.col("valor_cuota"))).alias("_por_vencer"),
@@ -187,8 +187,8 @@ def prior_year_credit_counts(cliente: DataFrame, credito_cliente: DataFrame,
 def overdue_installments(cuotas: DataFrame, credito_cliente: DataFrame, as_of: _dt.date
                          ) -> DataFrame:
     """Unpaid instalments past due at ``as_of``, with days overdue and owner."""
-    overdue = distinct_installments(cuotas).where(
-        (F.col("fecha_venc_cuota") < F.lit(as_of)) & F.col("fecha_pago_cuota").isNull())
+    overdue = distinct_installments(cuotas.where(
+        (F.col("fecha_venc_cuota") < F.lit(as_of)) & F.col("fecha_pago_cuota").isNull()))
     owners = distinct_credits(credito_cliente).select("nro_solic_credito", "nro_cliente")
     return overdue.join(owners, on="nro_solic_credito", how="left").select(
         F.col("nro_solic_credito").cast("long"), F.col("nro_cuota").cast("int"),

@@ -28,8 +28,8 @@ QUANTILE_ACCURACY = 10_000
 def bills(atencion: DataFrame, pago_atencion: DataFrame) -> DataFrame:
     """Distinct visits that have a payment row, with the visit's columns."""
     return distinct_payments(pago_atencion).join(
-        distinct_visits(atencion).select("ate_id", "pac_run", "esp_id"), on="ate_id",
-        how="inner")
+        distinct_visits(atencion).select("ate_id", "pac_run", "esp_id", "med_run",
+                                         "fecha_atencion"), on="ate_id", how="inner")
 
 
 def late_payment_rate_by_specialty(atencion: DataFrame, pago_atencion: DataFrame
@@ -78,7 +78,7 @@ def unpaid_visits(atencion: DataFrame, pago_atencion: DataFrame, as_of: _dt.date
     payment is missing or made after ``as_of``.
     """
     cutoff = _dt.datetime.combine(as_of + _dt.timedelta(days=1), _dt.time())
-    visits = distinct_visits(atencion).where(F.col("fecha_atencion") <= F.lit(as_of))
+    visits = distinct_visits(atencion.where(F.col("fecha_atencion") <= F.lit(as_of)))
     pays = distinct_payments(pago_atencion).select(
         "ate_id", "fecha_venc_pago", "fecha_pago", F.lit(True).alias("_has_row"))
     joined = visits.join(pays, on="ate_id", how="left")
@@ -114,7 +114,8 @@ def approx_days_late_quantiles(atencion: DataFrame, pago_atencion: DataFrame,
     Spark's sketch returns values that occur in the data, within a rank error
     of ``1 / accuracy`` of the group size, and merges map-side.
     """
-    b = bills(atencion, pago_atencion).where(F.col("fecha_pago") > F.col("fecha_venc_pago"))
+    late = pago_atencion.where(F.col("fecha_pago") > F.col("fecha_venc_pago"))
+    b = bills(atencion, late)
     d = days_between_double("fecha_pago", "fecha_venc_pago")
     q = F.percentile_approx(d, [0.5, 0.9], accuracy)
     return b.groupBy("esp_id").agg(F.count(F.lit(1)).alias("tarde"), q.alias("_q")).select(

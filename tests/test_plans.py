@@ -53,3 +53,14 @@ def test_fine_columns_are_pruned(spark, sf0001):
     visit_scan = [s for s in schemas if "ate_id" in s and "med_run" not in s and "esp_id" in s]
     assert visit_scan, schemas
     assert not any("fecha_atencion" in s for s in schemas)
+
+
+@pytest.mark.parametrize("query,filters", [
+    (payments.unpaid_visits_query, ["LessThanOrEqual(fecha_atencion,2026-01-20)"]),
+    (portfolio.overdue_installments_query, ["LessThan(fecha_venc_cuota,2026-01-20)", "IsNull(fecha_pago_cuota)"]),
+    (portfolio.outstanding_balance_per_customer_query, ["IsNull(fecha_pago_cuota)"]),
+    (payments.approx_days_late_quantiles_query, ["IsNotNull(fecha_pago)"]),
+], ids=lambda x: getattr(x, "__name__", None))
+def test_rows_are_filtered_before_they_are_deduplicated(spark, sf0001, query, filters):
+    pushed = [line for line in _plan(query(spark, sf0001)).splitlines() if line.startswith("PushedFilters")]
+    assert any(all(f in line for f in filters) for line in pushed), pushed
