@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and write its result.
 
-    python -m batchrules late_payment_fines --tables /data/clinic --target /warehouse/pago_moroso
+    python -m batchrules late_payment_fines --tables /data/clinic --target /warehouse/pago_moroso \\
+        --as-of 2026-01-20
     python -m batchrules defer_installments --tables /data/bank --requests /in/requests.parquet \\
         --target /warehouse/deferral --as-of 2026-01-20
 
@@ -16,10 +17,9 @@ import datetime as dt
 import json
 import sys
 
-from batchrules.plans import PROCESS_DATE
-
 JOBS = ("loyalty_points", "defer_installments", "employee_credentials", "late_payment_fines",
-        "community_service_roster", "input_key_violations")
+        "community_service_roster", "input_key_violations", "clean_visits",
+        "visit_quarantine")
 
 
 def _parse(argv: list[str]) -> argparse.Namespace:
@@ -27,8 +27,11 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("job", choices=JOBS)
     p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     p.add_argument("--target", required=True, help="table or folder the job writes")
-    p.add_argument("--as-of", type=dt.date.fromisoformat, default=PROCESS_DATE,
-                   help="processing date (default: %(default)s)")
+    p.add_argument("--as-of", type=dt.date.fromisoformat, required=True, help="processing date")
+    p.add_argument("--runs", type=lambda s: [int(n) for n in s.split(",")],
+                   help="RUNs (12345678,7654321) that loyalty_points is limited to")
+    p.add_argument("--table-name", default="medico_servicio_comunidad",
+                   help="catalog table that community_service_roster recreates (default: %(default)s)")
     p.add_argument("--requests", help="deferral requests (nro_solic_credito, n) as Parquet")
     return p.parse_args(argv)
 
@@ -36,7 +39,7 @@ def _parse(argv: list[str]) -> argparse.Namespace:
 def run(spark, args: argparse.Namespace) -> dict:
     """Run the job named in ``args`` on ``spark`` and return its report."""
     from batchrules.plans.bank import deferral, loyalty
-    from batchrules.plans.clinic import fines, roster
+    from batchrules.plans.clinic import fines, roster, visits
     from batchrules.plans.hr import credentials
     from batchrules.sources.checks import input_key_violations
     from batchrules.sources.schemas import INPUT_KEYS
@@ -46,7 +49,7 @@ def run(spark, args: argparse.Namespace) -> dict:
     t = tables(spark, args.tables)
     if args.job == "loyalty_points":
         points = loyalty.loyalty_points(t.cliente, t.code_table("tipo_cliente"),
-                                        t.credito_cliente, args.as_of)
+                                        t.credito_cliente, args.as_of, args.runs)
         loyalty.publish_loyalty_points(points, args.target)
         return {"job": args.job, "appended_to": args.target}
     if args.job == "defer_installments":
@@ -68,7 +71,14 @@ def run(spark, args: argparse.Namespace) -> dict:
     elif args.job == "community_service_roster":
         rows = roster.community_service_roster(t.medico, t.code_table("unidad"), t.atencion,
                                                args.as_of)
-        report = roster.publish_roster(spark, rows, args.target)
+        report = roster.publish_roster(spark, rows, args.target, args.table_name)
+    elif args.job == "clean_visits":
+        visits.write_clean_visits(t.atencion, args.target)
+        return {"job": args.job, "written_to": args.target}
+    elif args.job == "visit_quarantine":
+        visits.write_visit_quarantine(t.atencion, t.paciente, t.medico, t.code_table("especialidad"),
+                                      f"{args.target}/quarantine", f"{args.target}/clean")
+        return {"job": args.job, "written_to": args.target}
     else:
         found = input_key_violations({name: t[name] for name in INPUT_KEYS})
         path = full_refresh(found, args.target)

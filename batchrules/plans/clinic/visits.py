@@ -127,28 +127,31 @@ def visit_reference_quarantine(atencion: DataFrame, paciente: DataFrame, medico:
                                especialidad: DataFrame) -> DataFrame:
     """Visits whose patient, doctor or specialty cannot be resolved, one row per problem.
 
-    Each reference is checked with an anti join, so the lookup tables are
-    never multiplied against the visits.
+    The unknown keys are found among the distinct keys of the visits, so a
+    doctor with a tenth of all visits is one row there, and only visits with an
+    unknown key are deduplicated.
     """
-    visits = distinct_visits(atencion).select("ate_id", "pac_run", "med_run", "esp_id")
-    no_patient = visits.join(paciente.select("pac_run"), on="pac_run", how="left_anti") \
-        .withColumn("motivo", F.lit("paciente"))
-    no_doctor = visits.join(medico.select("med_run"), on="med_run", how="left_anti") \
-        .withColumn("motivo", F.lit("medico"))
-    no_specialty = visits.join(especialidad.select("esp_id"), on="esp_id", how="left_anti") \
-        .withColumn("motivo", F.lit("especialidad"))
-    cols = [F.col("ate_id").cast("long"), "motivo", F.col("pac_run").cast("long"),
-            F.col("med_run").cast("long"), F.col("esp_id").cast("int")]
-    return no_patient.select(*cols).unionByName(no_doctor.select(*cols)).unionByName(
-        no_specialty.select(*cols))
+    visits = atencion.select("ate_id", "pac_run", "med_run", "esp_id")
+
+    def unresolved(key: str, known: DataFrame, motivo: str) -> DataFrame:
+        unknown = visits.select(key).distinct().join(known.select(key), on=key, how="left_anti")
+        rows = visits.join(unknown.withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")),
+                           "left_semi")
+        return distinct_visits(rows).select(
+            F.col("ate_id").cast("long"), F.lit(motivo).alias("motivo"), F.col("pac_run").cast("long"),
+            F.col("med_run").cast("long"), F.col("esp_id").cast("int"))
+
+    return unresolved("pac_run", paciente, "paciente").unionByName(
+        unresolved("med_run", medico, "medico")).unionByName(
+        unresolved("esp_id", especialidad, "especialidad"))
 
 
 def write_visit_quarantine(atencion: DataFrame, paciente: DataFrame, medico: DataFrame,
                            especialidad: DataFrame, quarantine_target: str,
                            clean_target: str) -> None:
     """Write unresolved visits apart from the clean ones."""
-    bad = visit_reference_quarantine(atencion, paciente, medico, especialidad)
-    full_refresh(bad, quarantine_target)
+    bad = atencion.sparkSession.read.parquet(full_refresh(
+        visit_reference_quarantine(atencion, paciente, medico, especialidad), quarantine_target))
     clean = distinct_visits(atencion).join(bad.select("ate_id"), on="ate_id", how="left_anti")
     full_refresh(clean, clean_target)
 

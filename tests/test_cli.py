@@ -2,30 +2,56 @@
 
 from __future__ import annotations
 
-import argparse
-import datetime as dt
+import pytest
 
 from batchrules.__main__ import _parse, run
+from batchrules.plans.bank import loyalty
 
 
-def test_parse_defaults():
-    args = _parse(["late_payment_fines", "--tables", "/t", "--target", "/o"])
-    assert args.as_of == dt.date(2026, 1, 20) and args.requests is None
+def arguments(job, tables, target, *more):
+    return _parse([job, "--tables", tables, "--target", target, "--as-of", "2026-01-20", *more])
+
+
+def test_the_processing_date_is_required():
+    with pytest.raises(SystemExit):
+        _parse(["late_payment_fines", "--tables", "/t", "--target", "/o"])
+
+
+def test_points_for_chosen_runs(spark, odd, scratch_dir):
+    everyone = loyalty.loyalty_points_query(spark, odd).first()
+    run_number = int("".join(c for c in everyone["run_cliente"].split("-")[0] if c.isdigit()))
+    run(spark, arguments("loyalty_points", odd, f"{scratch_dir}/points", "--runs", f"{run_number},1"))
+    stored = spark.read.parquet(f"{scratch_dir}/points").collect()
+    assert stored and {r["run_cliente"] for r in stored} == {everyone["run_cliente"]}
+
+
+def test_roster_recreates_its_catalog_table(spark, odd, scratch_dir):
+    name = "medico_servicio_comunidad_cli"
+    report = run(spark, arguments("community_service_roster", odd, f"{scratch_dir}/roster", "--table-name", name))
+    if report["published"]:
+        assert spark.table(name).count() == report["counts"]["rows"]
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        assert report["reason"]
+
+
+def test_visit_writes(spark, odd, scratch_dir):
+    for job in ("clean_visits", "visit_quarantine"):
+        assert run(spark, arguments(job, odd, f"{scratch_dir}/{job}"))["written_to"]
+    from batchrules.sources.sinks import current_path
+
+    parts = [spark.read.parquet(current_path(spark, f"{scratch_dir}/{p}")).select("ate_id").distinct().count()
+             for p in ("clean_visits", "visit_quarantine/clean", "visit_quarantine/quarantine")]
+    assert parts[0] == parts[1] + parts[2]
 
 
 def test_fines_job_publishes(spark, odd, scratch_dir):
-    args = argparse.Namespace(job="late_payment_fines", tables=odd,
-                              target=f"{scratch_dir}/pago_moroso",
-                              as_of=dt.date(2026, 1, 20), requests=None)
-    report = run(spark, args)
+    report = run(spark, arguments("late_payment_fines", odd, f"{scratch_dir}/pago_moroso"))
     assert report["published"] and report["counts"]["rows"] > 0
 
 
 def test_credentials_report_has_no_passwords(spark, odd, scratch_dir):
-    args = argparse.Namespace(job="employee_credentials", tables=odd,
-                              target=f"{scratch_dir}/usuario_clave",
-                              as_of=dt.date(2026, 1, 20), requests=None)
-    report = run(spark, args)
+    report = run(spark, arguments("employee_credentials", odd, f"{scratch_dir}/usuario_clave"))
     assert report["published"]
     from batchrules.plans.hr.credentials import employee_credentials_query
     passwords = {r[0] for r in employee_credentials_query(spark, odd)
