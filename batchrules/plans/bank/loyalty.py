@@ -18,9 +18,10 @@ from batchrules.functions.columns import format_run_spaced, in_year
 from batchrules.functions.rules import full_name, points_award
 from batchrules.operators.relational import filter_keys, lookup_failures
 from batchrules.plans import PROCESS_DATE
+from batchrules.session import new_work_path
 from batchrules.sources.schemas import OUTPUT_SCHEMAS
 from batchrules.sources.sinks import append_rows
-from batchrules.sources.tables import tables
+from batchrules.sources.tables import scan_table, tables
 
 TOTAL_TYPE = "decimal(20,0)"
 
@@ -154,6 +155,14 @@ def loyalty_points_query(spark: SparkSession, path: str, as_of: _dt.date = PROCE
     return loyalty_points(t.cliente, t.code_table("tipo_cliente"), t.credito_cliente, as_of)
 
 
+def loyalty_points_published_query(spark: SparkSession, path: str,
+                                   as_of: _dt.date = PROCESS_DATE) -> DataFrame:
+    """The table of awarded points after one run was appended to a new, empty one."""
+    target = new_work_path(spark, "cliente_todosuma")
+    publish_loyalty_points(loyalty_points_query(spark, path, as_of), target)
+    return scan_table(spark, target, OUTPUT_SCHEMAS["cliente_todosuma"])
+
+
 def loyalty_points_by_type_query(spark: SparkSession, path: str,
                                  as_of: _dt.date = PROCESS_DATE) -> DataFrame:
     t = tables(spark, path)

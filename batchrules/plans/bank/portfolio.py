@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from batchrules.functions.columns import in_year, month_start
 from batchrules.operators.relational import latest_per_key, rank_top, shared_values
@@ -212,9 +213,41 @@ def installment_collection_by_month(cuotas: DataFrame) -> DataFrame:
     )
 
 
+def customer_account_statement(cuotas: DataFrame, credito_cliente: DataFrame, as_of: _dt.date
+                               ) -> DataFrame:
+    """Every borrower's charges and payments up to ``as_of``, with the running balance.
+
+    An instalment is charged (``'cargo'``) on its due date and paid
+    (``'abono'``) on its payment date; a NULL amount counts as 0 in ``saldo``.
+    """
+    owners = distinct_credits(credito_cliente).select("nro_solic_credito", "nro_cliente")
+
+    def movement(kind: str, order: int, day: str, amount: str) -> Column:
+        return F.struct(F.col(day).alias("fecha"), F.lit(order).alias("_order"),
+                        F.lit(kind).alias("movimiento"), F.col(amount).alias("monto"))
+
+    moves = distinct_installments(cuotas).join(owners, on="nro_solic_credito") \
+        .select("nro_cliente", "nro_solic_credito", "nro_cuota", F.inline(F.array(
+            movement("cargo", 0, "fecha_venc_cuota", "valor_cuota"),
+            movement("abono", 1, "fecha_pago_cuota", "monto_pagado")))) \
+        .where(F.col("fecha") <= F.lit(as_of))
+    in_order = Window.partitionBy("nro_cliente").orderBy("fecha", "_order", "nro_solic_credito", "nro_cuota")
+    signed = F.coalesce(F.when(F.col("_order") == 0, F.col("monto")).otherwise(-F.col("monto")), F.lit(0))
+    return moves.select(
+        F.col("nro_cliente").cast("long"), F.row_number().over(in_order).cast("long").alias("posicion"),
+        "fecha", "movimiento", F.col("nro_solic_credito").cast("long"), F.col("nro_cuota").cast("int"), "monto",
+        F.sum(signed).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(20,0)").alias("saldo"))
+
+
 # --- queries over a folder of tables ----------------------------------------------
 
 
+def customer_account_statement_query(spark: SparkSession, path: str,
+                                     as_of: _dt.date = PROCESS_DATE) -> DataFrame:
+    t = tables(spark, path)
+    return customer_account_statement(t.cuota_credito_cliente, t.credito_cliente, as_of)
+
+
 def customer_credit_totals_by_year_query(spark: SparkSession, path: str) -> DataFrame:
     return customer_credit_totals_by_year(tables(spark, path).credito_cliente)
 

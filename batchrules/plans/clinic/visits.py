@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from batchrules.functions.columns import month_start, whole_years
 from batchrules.functions.decisions import Band, classify_bands
@@ -156,9 +157,34 @@ def write_visit_quarantine(atencion: DataFrame, paciente: DataFrame, medico: Dat
     full_refresh(clean, clean_target)
 
 
+EPISODE_GAP_DAYS = 30
+
+
+def patient_care_episodes(atencion: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:
+    """Each patient's visits grouped into episodes of care.
+
+    A visit at most ``gap_days`` after the one before belongs to the same
+    episode.  One row per patient and episode with its first and last day,
+    visits, doctors and known specialties.
+    """
+    in_order = Window.partitionBy("pac_run").orderBy("fecha_atencion", "ate_id")
+    starts = F.coalesce(
+        F.datediff("fecha_atencion", F.lag("fecha_atencion").over(in_order)) > gap_days, F.lit(True))
+    return distinct_visits(atencion).withColumn("_starts", starts.cast("int")) \
+        .withColumn("_episode", F.sum("_starts").over(in_order)) \
+        .groupBy("pac_run", "_episode").agg(
+            F.min("fecha_atencion").alias("inicio"), F.max("fecha_atencion").alias("fin"),
+            F.count(F.lit(1)).alias("visitas"), F.size(F.collect_set("med_run")).cast("long").alias("medicos"),
+            F.size(F.collect_set("esp_id")).cast("long").alias("especialidades")).drop("_episode")
+
+
 # --- queries over a folder of tables ----------------------------------------------
 
 
+def patient_care_episodes_query(spark: SparkSession, path: str) -> DataFrame:
+    return patient_care_episodes(tables(spark, path).atencion)
+
+
 def dedupe_visits_query(spark: SparkSession, path: str) -> DataFrame:
     return dedupe_visits(tables(spark, path).atencion)
 
