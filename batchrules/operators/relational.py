@@ -100,17 +100,17 @@ def join_chain(df: DataFrame, *steps: tuple[DataFrame, Keys] | tuple[DataFrame,
     return out
 
 
-def hot_keys(df: DataFrame, c: str, hot_fraction: float = 0.01, max_hot: int = 1000) -> list:
+def hot_keys(df: DataFrame, c: str, hot_fraction: float = 0.01) -> list:
     """Keys holding at least ``hot_fraction`` of the rows, heaviest first.
 
     Found with a combinable count (one partial row per key and partition is
-    shuffled); at most ``max_hot`` keys reach the driver, so the list has a
-    proven bound.
+    shuffled); no more than ``1 / hot_fraction`` keys can be that heavy, which
+    bounds the list.
     """
     counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
     total = df.agg(F.count(F.lit(1)))
     heavy = (counts.where(F.col("_n") >= total.scalar() * F.lit(hot_fraction))
-             .orderBy(F.col("_n").desc()).limit(max_hot))
+             .orderBy(F.col("_n").desc()))
     return [r[0] for r in heavy.select(c).collect()]
 
 

@@ -35,10 +35,6 @@ def table_glob(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parque[t]"
 
 
-# Outcome of the size check of each catalogue file, per session and path.
-_CHECKED_CATALOGUES: dict[tuple[str, str], bool] = {}
-
-
 class TableSet:
     """The input tables of one folder, read once per name.
 
@@ -51,6 +47,7 @@ class TableSet:
         self.base = base
         self.suffix = suffix
         self._frames: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -66,18 +63,16 @@ class TableSet:
     def code_table(self, name: str) -> DataFrame:
         """A catalogue table, marked for broadcast once its size is checked.
 
-        The row count is verified once per table; a catalogue larger than the
-        bound is joined normally and Spark chooses the strategy.
+        The row count is verified once per table set, so a catalogue that has
+        grown is noticed by the next run; one larger than the bound is joined
+        normally and Spark chooses the strategy.
         """
         df = self[name]
         if name not in CODE_TABLES:
             return df
-        key = (self.spark.conf.get("spark.app.id", ""),
-               table_path(self.base, name, self.suffix))
-        if key not in _CHECKED_CATALOGUES:
-            rows = df.limit(CODE_TABLE_MAX_ROWS + 1).count()
-            _CHECKED_CATALOGUES[key] = rows <= CODE_TABLE_MAX_ROWS
-        return F.broadcast(df) if _CHECKED_CATALOGUES[key] else df
+        if name not in self._small:
+            self._small[name] = df.limit(CODE_TABLE_MAX_ROWS + 1).count() <= CODE_TABLE_MAX_ROWS
+        return F.broadcast(df) if self._small[name] else df
 
 
 def tables(spark: SparkSession, base: str, suffix: str = ".parquet") -> TableSet:
