@@ -27,6 +27,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,13 @@ from pyspark.sql import functions as F
 from batchrules.functions.columns import in_year, step_months
 from batchrules.functions.rules import deferral_action, deferral_factor, full_name
 from batchrules.operators.relational import extend_schedule, latest_per_key
+from batchrules.plans import PROCESS_DATE
 from batchrules.plans.bank.loyalty import distinct_credits
 from batchrules.plans.bank.portfolio import distinct_installments
 from batchrules.session import new_work_path
 from batchrules.sources.schemas import OUTPUT_SCHEMAS
 from batchrules.sources.sinks import conform, full_refresh, update_matching
-from batchrules.sources.tables import scan_table
+from batchrules.sources.tables import scan_table, tables
 
 INSTALMENT_COLUMNS = OUTPUT_SCHEMAS["cuota_credito_cliente"].fieldNames()
 
@@ -171,21 +173,45 @@ def write_deferral(result: DeferralResult, target: str) -> None:
 def sequential_deferrals(spark: SparkSession, cuotas: DataFrame, credito_cliente: DataFrame,
                          cliente: DataFrame, rounds: Sequence[DataFrame], as_of: _dt.date,
                          work_dir: str | None = None) -> DataFrame:
-    """Apply rounds of requests in order, each reading the table the previous one wrote.
-
-    Each round's table is written to a new folder under ``work_dir`` (the
-    shared checkpoint folder by default) and read back, which cuts the plan's
-    lineage: round ``k`` depends on a stored table, not on ``k`` stacked plans,
-    and a lost executor only repeats the current round.  Returns the table
-    after the last round.
+    """Apply rounds of requests in order, each reading the instalments the previous one wrote.
+
+    Only the instalments of credits that some round names go through the
+    rounds; all others are added to the result as they are.  Each round is
+    written to a new folder under ``work_dir`` (the shared checkpoint folder by
+    default) and read back, which cuts the plan's lineage: round ``k`` depends
+    on a stored table, not on ``k`` stacked plans, and a lost executor only
+    repeats the current round.  Returns the table after the last round.
     """
+    schema = OUTPUT_SCHEMAS["cuota_credito_cliente"]
+    if not rounds:
+        return conform(distinct_installments(cuotas), schema)
     base = f"{work_dir}/{uuid.uuid4().hex}" if work_dir else new_work_path(
         spark, "sequential_deferrals")
-    schema = OUTPUT_SCHEMAS["cuota_credito_cliente"]
-    current = distinct_installments(cuotas)
+    requested = reduce(DataFrame.unionByName, [r.select("nro_solic_credito") for r in rounds]) \
+        .distinct().checkpoint(eager=True)
+    current = cuotas.join(requested, on="nro_solic_credito", how="left_semi")
     for k, requests in enumerate(rounds, start=1):
         result = defer_installments(current, credito_cliente, cliente, requests, as_of)
         path = f"{base}/round={k}"
         result.instalments.write.mode("errorifexists").parquet(path)
         current = scan_table(spark, path, schema)
-    return current
+    untouched = cuotas.join(requested, on="nro_solic_credito", how="left_anti")
+    return conform(distinct_installments(untouched), schema).unionByName(current)
+
+
+def request_rounds(solicitud_postergacion: DataFrame) -> list[DataFrame]:
+    """The deferral requests of each round, in order of the rounds' numbers."""
+    numbers = solicitud_postergacion.select("ronda").where("ronda is not null").distinct().collect()
+    return [
+        solicitud_postergacion.where(F.col("ronda") == number).select(
+            "nro_solic_credito", F.col("cantidad_cuotas").alias("n"))
+        for (number,) in sorted(numbers)
+    ]
+
+
+def sequential_deferrals_query(spark: SparkSession, path: str, as_of: _dt.date = PROCESS_DATE
+                               ) -> DataFrame:
+    """The instalment table after all rounds of ``solicitud_postergacion``."""
+    t = tables(spark, path)
+    return sequential_deferrals(spark, t.cuota_credito_cliente, t.credito_cliente, t.cliente,
+                                request_rounds(t.solicitud_postergacion), as_of)

@@ -64,10 +64,17 @@ def loyalty_points(cliente: DataFrame, tipo_cliente: DataFrame, credito_cliente:
     and amount band, NULL when the total is NULL.
     """
     customers = cliente if runs is None else filter_keys(cliente, runs, "numrun")
+    return _awards(customers, tipo_cliente, credito_cliente, as_of).drop("numrun")
+
+
+def _awards(customers: DataFrame, tipo_cliente: DataFrame, credito_cliente: DataFrame,
+            as_of: _dt.date) -> DataFrame:
+    """The rows of ``cliente_todosuma`` that ``customers`` earn, led by their RUN."""
     totals = credit_totals(credito_cliente, as_of.year - 1)
     joined = _customers_with_type(customers, tipo_cliente).join(
         totals, on="nro_cliente", how="inner")
     return joined.select(
+        F.col("numrun").cast("long"),
         F.col("nro_cliente").cast("long"),
         format_run_spaced("numrun", "dvrun").alias("run_cliente"),
         full_name("pnombre", "snombre", "appaterno", "apmaterno").alias("nombre_cliente"),
@@ -78,6 +85,28 @@ def loyalty_points(cliente: DataFrame, tipo_cliente: DataFrame, credito_cliente:
     )
 
 
+def loyalty_points_for_runs(cliente: DataFrame, tipo_cliente: DataFrame,
+                            credito_cliente: DataFrame, runs: DataFrame, as_of: _dt.date
+                            ) -> DataFrame:
+    """One row per RUN listed in ``runs`` (column ``numrun``): served, or why not.
+
+    ``estado`` is ``'otorgado'`` if exactly one customer with that RUN, a known
+    type and a prior-year credit exists; the other columns are then that
+    customer's row of ``cliente_todosuma``.  It is ``'sin_datos'`` for none and
+    ``'varios'`` for several, and the other columns are NULL.
+    """
+    listed = runs.select(F.col("numrun").cast("long")).distinct()
+    awards = _awards(filter_keys(cliente, listed, "numrun"), tipo_cliente, credito_cliente, as_of)
+    row = F.struct(*[c for c in awards.columns if c != "numrun"])
+    per_run = awards.groupBy("numrun").agg(F.count(F.lit(1)).alias("_n"), F.first(row).alias("_row"))
+    only = F.when(F.col("_n") == 1, F.col("_row"))
+    return listed.join(per_run, on="numrun", how="left").withColumn("_row", only).select(
+        "numrun",
+        F.when(F.col("_n").isNull(), "sin_datos").when(F.col("_n") == 1, "otorgado")
+        .otherwise("varios").alias("estado"),
+        "_row.*")
+
+
 def loyalty_points_history(cliente: DataFrame, tipo_cliente: DataFrame,
                            credito_cliente: DataFrame) -> DataFrame:
     """The points rule applied to every calendar year of each customer's credits."""
@@ -146,6 +175,21 @@ def publish_loyalty_points(points: DataFrame, target: str) -> None:
     append_rows(points, target, OUTPUT_SCHEMAS["cliente_todosuma"])
 
 
+def award_points_for_runs(cliente: DataFrame, tipo_cliente: DataFrame, credito_cliente: DataFrame,
+                          runs: DataFrame, as_of: _dt.date, target: str) -> DataFrame:
+    """Append the points of every RUN that can be served to ``target``; report on all.
+
+    Returns one row per listed RUN with its ``estado``, customer and amounts.
+    A RUN that cannot be served appends nothing and stops no other.
+    """
+    # Stored once, so that the rows appended and those reported are the same.
+    outcome = loyalty_points_for_runs(cliente, tipo_cliente, credito_cliente, runs, as_of) \
+        .checkpoint(eager=True)
+    publish_loyalty_points(outcome.where(F.col("estado") == "otorgado"), target)
+    return outcome.select("numrun", "estado", "nro_cliente", "monto_solic_creditos",
+                          "monto_pesos_todosuma")
+
+
 # --- queries over a folder of tables ----------------------------------------------
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from batchrules.functions.columns import in_year, month_start
-from batchrules.operators.relational import latest_per_key, rank_top, shared_values
+from batchrules.operators.relational import rank_top, shared_values
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.bank.loyalty import TOTAL_TYPE, distinct_credits
 from batchrules.sources.sinks import full_refresh
@@ -169,9 +169,16 @@ def approx_distinct_borrowers_by_month(credito_cliente: DataFrame,
 
 
 def last_installment_per_credit(cuotas: DataFrame) -> DataFrame:
-    """Each credit's highest-numbered instalment and its number of instalments."""
-    return latest_per_key(distinct_installments(cuotas), "nro_solic_credito", "nro_cuota",
-                          cuotas=F.count(F.lit(1)))
+    """Each credit's highest-numbered instalment and its number of instalments.
+
+    Partitioned by credit first, which both aggregates then reuse.
+    """
+    rest = [c for c in cuotas.columns if c not in ("nro_solic_credito", "nro_cuota")]
+    return distinct_installments(cuotas.repartition("nro_solic_credito")) \
+        .groupBy("nro_solic_credito").agg(
+            F.max("nro_cuota").alias("nro_cuota"),
+            *[F.max_by(c, "nro_cuota").alias(c) for c in rest],
+            F.count(F.lit(1)).alias("cuotas"))
 
 
 def prior_year_credit_counts(cliente: DataFrame, credito_cliente: DataFrame,
@@ -239,6 +246,62 @@ def customer_account_statement(cuotas: DataFrame, credito_cliente: DataFrame, as
         F.sum(signed).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(20,0)").alias("saldo"))
 
 
+def portfolio_at_risk_by_month_end(cuotas: DataFrame, credito_cliente: DataFrame,
+                                   as_of: _dt.date) -> DataFrame:
+    """Open credits, their balance and the balance in arrears at every past month-end.
+
+    Between two payments a credit's open instalments stay the same, so each
+    credit is a few periods of constant balance.  A period adds its balance at
+    the first month-end it covers and takes it off at the first one after it;
+    running totals over these changes give every month-end, without pairing
+    credits with months.
+    """
+    credits = distinct_credits(credito_cliente).select("nro_solic_credito", "fecha_solic_cred")
+    by_payment = distinct_installments(cuotas.repartition("nro_solic_credito")) \
+        .groupBy("nro_solic_credito", F.col("fecha_pago_cuota").alias("_until")).agg(
+            F.coalesce(F.sum("valor_cuota"), F.lit(0)).alias("_valor"),
+            F.min("fecha_venc_cuota").alias("_venc"))
+    # Instalments paid later (or never) come first: they are open until "_until".
+    later = Window.partitionBy("nro_solic_credito").orderBy(F.desc_nulls_first("_until"))
+    periods = by_payment.select(
+        "nro_solic_credito", "_until", F.lead("_until").over(later).alias("_since"),
+        F.sum("_valor").over(later).alias("_saldo"), F.min("_venc").over(later).alias("_venc"),
+    ).join(credits, on="nro_solic_credito").withColumn(
+        "_since", F.greatest("_since", "fecha_solic_cred"))
+
+    def changes(overdue_days: int | None) -> list[Column]:
+        """When a period enters and leaves the balance overdue by more than so many days."""
+        since = F.col("_since") if overdue_days is None else F.greatest(
+            "_since", F.date_add("_venc", overdue_days + 1))
+        some = F.col("_until").isNull() | (since < F.col("_until"))
+        measure = F.lit(overdue_days or 0).alias("_measure")
+        return [F.when(some & day.isNotNull(), F.struct(
+            F.last_day(day).alias("corte"), measure, F.lit(sign).alias("_creditos"),
+            (F.col("_saldo") * sign).cast("decimal(30,0)").alias("_saldo")))
+            for day, sign in ((since, 1), (F.col("_until"), -1))]
+
+    moves = periods.select(F.inline(F.array_compact(F.array(
+        *changes(None), *changes(30), *changes(90)))))
+
+    def total(value: str, measure: int) -> Column:
+        return F.sum(F.when(F.col("_measure") == measure, F.col(value)))
+
+    by_month = moves.groupBy("corte").agg(
+        total("_creditos", 0).alias("creditos"), total("_saldo", 0).alias("saldo"),
+        total("_saldo", 30).alias("saldo_mora_30"), total("_saldo", 90).alias("saldo_mora_90"))
+    first = F.trunc(F.min("fecha_solic_cred"), "month")
+    last = F.lit(as_of.replace(day=1) - _dt.timedelta(days=1))
+    months = credits.agg(F.when(first <= last, F.sequence(
+        first, last, F.expr("interval 1 month"))).alias("_months")) \
+        .select(F.explode("_months").alias("_month")).select(F.last_day("_month").alias("corte"))
+    # One row per month from here on.
+    so_far = Window.orderBy("corte").rowsBetween(Window.unboundedPreceding, 0)
+    return months.join(by_month, on="corte", how="left").select("corte", *[
+        F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(t).alias(c)
+        for c, t in (("creditos", "long"), ("saldo", TOTAL_TYPE), ("saldo_mora_30", TOTAL_TYPE),
+                     ("saldo_mora_90", TOTAL_TYPE))])
+
+
 # --- queries over a folder of tables ----------------------------------------------
 
 
@@ -305,3 +368,9 @@ def overdue_installments_query(spark: SparkSession, path: str,
 
 def installment_collection_by_month_query(spark: SparkSession, path: str) -> DataFrame:
     return installment_collection_by_month(tables(spark, path).cuota_credito_cliente)
+
+
+def portfolio_at_risk_by_month_end_query(spark: SparkSession, path: str,
+                                         as_of: _dt.date = PROCESS_DATE) -> DataFrame:
+    t = tables(spark, path)
+    return portfolio_at_risk_by_month_end(t.cuota_credito_cliente, t.credito_cliente, as_of)

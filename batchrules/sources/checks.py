@@ -8,8 +8,9 @@ aggregate over the whole table; nothing is collected.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchrules.sources.schemas import INPUT_KEYS
@@ -57,33 +58,18 @@ def key_violations(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     ``filas`` the rows holding it and ``distintas`` the distinct whole rows
     among them (1 means the repeats are exact copies).
 
-    Rows are counted per key with a combinable count first; only the rows of
-    offending keys, normally a tiny share, are then compared whole.
+    Equal rows are counted first, then the kinds of rows of each key.  Both
+    aggregates use one partitioning, by key, so a table is read and moved once.
     """
-    key = list(key)
-    any_null = None
-    for k in key:
-        any_null = F.col(k).isNull() if any_null is None else (any_null | F.col(k).isNull())
-    bad = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("filas"))
-           .where(any_null | (F.col("filas") > 1)))
-    bad_keys = bad.select(*[F.col(k).alias(f"_k_{k}") for k in key])
-    match = None
-    for k in key:
-        cond = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        match = cond if match is None else (match & cond)
-    rows = df.join(bad_keys, on=match, how="left_semi").distinct()
-    distinct_rows = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("distintas"))
-    renamed = distinct_rows.select(
-        *[F.col(k).alias(f"_d_{k}") for k in key], F.col("distintas"))
-    back = None
-    for k in key:
-        cond = F.col(k).eqNullSafe(F.col(f"_d_{k}"))
-        back = cond if back is None else (back & cond)
-    clave = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
-    return bad.join(renamed, on=back, how="left").select(
-        F.lit(table).alias("tabla"), clave.alias("clave"),
-        F.col("filas").cast("long"), F.col("distintas").cast("long"),
-    )
+    keys = [F.col(k) for k in key]
+    any_null = reduce(Column.__or__, [k.isNull() for k in keys])
+    kinds = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return kinds.groupBy(*keys).agg(
+        F.sum("_n").cast("long").alias("filas"), F.count(F.lit(1)).cast("long").alias("distintas")
+    ).where(any_null | (F.col("filas") > 1)).select(
+        F.lit(table).alias("tabla"),
+        F.concat_ws("|", *[F.coalesce(k.cast("string"), F.lit("")) for k in keys]).alias("clave"),
+        "filas", "distintas")
 
 
 def input_key_violations(tables: Mapping[str, DataFrame],

@@ -65,6 +65,9 @@ INPUT_SCHEMAS: dict[str, StructType] = {
         "nro_solic_credito bigint, nro_cuota int, fecha_venc_cuota date, "
         "valor_cuota decimal(10,0), fecha_pago_cuota date, monto_pagado decimal(10,0)"
     ),
+    "solicitud_postergacion": _schema(
+        "nro_solic_credito bigint, ronda int, cantidad_cuotas int"
+    ),
     # HR
     "empleado": _schema(
         "id_emp bigint, numrun_emp bigint, dvrun_emp string, pnombre_emp string, "
@@ -131,6 +134,7 @@ OUTPUT_SCHEMAS: dict[str, StructType] = {
         "id_med_scomun bigint, unidad string, run_medico string, nombre_medico string, "
         "correo_institucional string, total_aten_medicas bigint, destinacion string"
     ),
+    "atenciones_medico": _schema("med_run bigint, total_aten_medicas bigint"),
 }
 
 OUTPUT_SCHEMAS["cuota_credito_cliente"] = INPUT_SCHEMAS["cuota_credito_cliente"]

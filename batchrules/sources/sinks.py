@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -90,6 +90,18 @@ def full_refresh(df: DataFrame, target: str) -> str:
     return path
 
 
+def refresh_together(parts: Mapping[str, DataFrame], target: str) -> str:
+    """Write several tables as folders of one version, which readers get all at once.
+
+    Returns the version's folder, which :func:`current_path` gives from then on.
+    """
+    version, path = _new_version(target)
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    _publish_version(df.sparkSession, target, version)
+    return path
+
+
 def read_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """Rows of a refreshed table's current version; none if nothing was published.
 
