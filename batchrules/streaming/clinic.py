@@ -14,9 +14,7 @@ in the checkpoint, not in executor memory.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,8 @@ from batchrules.plans.clinic.fines import (
     visit_details,
     with_fine_columns,
 )
-from batchrules.sources.schemas import INPUT_SCHEMAS
+from batchrules.sources.schemas import INPUT_SCHEMAS, OUTPUT_SCHEMAS
+from batchrules.sources.sinks import full_refresh, read_table
 from batchrules.sources.tables import scan_table
 
 
@@ -66,48 +65,33 @@ def start_visit_dedup(spark: SparkSession, source: str, output: str, checkpoint:
 # --- running doctor visit counts -----------------------------------------------------------
 
 
-def doctor_visit_count_updates(visits: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Running distinct prior-year visits per doctor, emitted as they change."""
+def running_doctor_visit_counts(visits: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Distinct prior-year visits per doctor so far."""
     year_visits = visits.where(in_year("fecha_atencion", as_of.year - 1)).select(
         "ate_id", "med_run")
     return dedupe_visit_stream(year_visits).groupBy("med_run").agg(
         F.count(F.lit(1)).alias("total_aten_medicas"))
 
 
-def _write_count_updates(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed micro-batch writes a second attempt with the same counts.
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(
-            f"{output}/batch_id={batch_id}/attempt={attempt}")
-    return write
-
-
 def start_doctor_visit_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                               as_of: _dt.date, available_now: bool = True,
                               max_files_per_trigger: int | None = None):
-    """Keep per-doctor counts at ``output``, updated with each micro-batch.
+    """Keep the table of per-doctor counts at ``output`` up to date.
 
-    Every micro-batch writes the doctors whose count changed, as running
-    totals; readers take the latest batch per doctor
-    (:func:`current_doctor_visit_counts`).  A batch replayed after a restart
-    writes the same totals again, so nothing is counted twice.
+    Every micro-batch publishes the whole table, one row per doctor, as its new
+    current version (:func:`current_doctor_visit_counts`).  A batch replayed
+    after a restart publishes the same totals again, so nothing is counted twice.
     """
-    updates = doctor_visit_count_updates(
+    counts = running_doctor_visit_counts(
         read_stream(spark, source, "atencion", max_files_per_trigger), as_of)
-    writer = updates.writeStream.outputMode("update").foreachBatch(_write_count_updates(output))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(
+        lambda batch, _: full_refresh(batch, output) and None)
     return _run(writer, checkpoint, available_now).start()
 
 
 def current_doctor_visit_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts table as of the last completed micro-batch (empty before any)."""
-    try:
-        log = spark.read.parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], "med_run bigint, total_aten_medicas bigint")
-    return log.groupBy("med_run").agg(
-        F.max_by("total_aten_medicas", "batch_id").cast("long").alias("total_aten_medicas")
-    ).select(F.col("med_run").cast("long"), "total_aten_medicas")
+    return read_table(spark, output, OUTPUT_SCHEMAS["atenciones_medico"])
 
 
 # --- late-payment fines as payments arrive ------------------------------------------------
@@ -124,6 +108,20 @@ def fine_stream(payments: DataFrame, visits: DataFrame, as_of: _dt.date) -> Data
     return fine_output(with_fine_columns(joined, F.lit(as_of).cast("date")))
 
 
+def stored_visits(visits: DataFrame) -> DataFrame:
+    """``visits`` checkpointed in the partitions in which a join on ``ate_id`` needs them."""
+    spark = visits.sparkSession
+    found = visits.checkpoint(eager=True)
+    # Only a plan that cannot change while it runs promises its partitions to later joins.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return found.repartition(partitions, "ate_id").checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def start_late_payment_fines(spark: SparkSession, source: str, output: str, checkpoint: str,
                              paciente: DataFrame, atencion: DataFrame,
                              especialidad: DataFrame, as_of: _dt.date,
@@ -131,11 +129,10 @@ def start_late_payment_fines(spark: SparkSession, source: str, output: str, chec
                              max_files_per_trigger: int | None = None):
     """Append each new fine once to the Parquet table at ``output``.
 
-    The static side (visits with patient and specialty) is built once and
-    checkpointed, so micro-batches join their new payments to stored rows
-    instead of re-reading and deduplicating the visit table each time.
+    The static side (visits with patient and specialty) is built once, dealt by
+    visit and checkpointed, so each micro-batch moves only its new payments.
     """
-    visits = visit_details(paciente, atencion, especialidad).checkpoint(eager=True)
+    visits = stored_visits(visit_details(paciente, atencion, especialidad))
     payments = read_stream(spark, source, "pago_atencion", max_files_per_trigger)
     fines = fine_stream(payments, visits, as_of)
     writer = fines.writeStream.format("parquet").outputMode("append")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from batchrules.plans.bank import loyalty, portfolio
 from batchrules.plans.clinic import fines, payments, roster, visits
 from batchrules.plans.hr import credentials
+from batchrules.sources.tables import tables
+from batchrules.streaming import clinic
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -64,3 +68,23 @@ def test_fine_columns_are_pruned(spark, sf0001):
 def test_rows_are_filtered_before_they_are_deduplicated(spark, sf0001, query, filters):
     pushed = [line for line in _plan(query(spark, sf0001)).splitlines() if line.startswith("PushedFilters")]
     assert any(all(f in line for f in filters) for line in pushed), pushed
+
+
+def test_arriving_payments_do_not_move_the_stored_visits(spark, odd):
+    t = tables(spark, odd)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        visits = clinic.stored_visits(fines.visit_details(t.paciente, t.atencion, t.especialidad))
+        plan = _plan(clinic.fine_stream(t.pago_atencion, visits, dt.date(2026, 1, 20)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    moved = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert len(moved) == 1, plan
+
+
+@pytest.mark.parametrize("query", [portfolio.last_installment_per_credit_query], ids=lambda q: q.__name__)
+def test_one_shuffle_is_enough(spark, sf0001, query):
+    plan = _plan(query(spark, sf0001))
+    assert len([line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]) == 1, plan
+    assert "SortAggregate" not in plan
