@@ -26,9 +26,17 @@ from batchrules.operators.relational import (
     shared_values,
 )
 from batchrules.plans import PROCESS_DATE
+from batchrules.session import new_work_path
 from batchrules.sources.checks import constraint_violations
 from batchrules.sources.schemas import OUTPUT_SCHEMAS, ROSTER_CONSTRAINTS
-from batchrules.sources.sinks import LoadReport, current_path, publish_checked, recreate_table
+from batchrules.sources.sinks import (
+    LoadReport,
+    current_path,
+    full_refresh,
+    publish_checked,
+    publish_if_nonempty,
+    recreate_table,
+)
 from batchrules.sources.tables import tables
 
 
@@ -120,6 +128,29 @@ def publish_roster(spark: SparkSession, roster: DataFrame, target: str,
     return report
 
 
+def publish_valid_rows(spark: SparkSession, roster: DataFrame, target: str, held_back: str,
+                       table_name: str) -> LoadReport:
+    """Recreate the roster table with every row that meets its NULL and width rules.
+
+    The published rows are numbered anew, in roster order.  The others are
+    written to ``held_back`` with the broken rules in ``motivo``.  If no row
+    is left, the previous table stays.
+    """
+    rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in ROSTER_CONSTRAINTS["not_null"]]
+    rules += [F.when(F.length(c) > width, F.lit(f"width:{c}"))
+              for c, width in ROSTER_CONSTRAINTS["width"].items()]
+    checked = roster.withColumn("motivo", F.concat_ws(", ", *rules)).checkpoint(eager=True)
+    full_refresh(checked.where(F.col("motivo") != ""), held_back)
+    valid = assign_ordered_ids(
+        checked.where(F.col("motivo") == "").withColumnRenamed("id_med_scomun", "_place"),
+        ["_place"], "id_med_scomun")
+    schema = OUTPUT_SCHEMAS["medico_servicio_comunidad"]
+    report = publish_if_nonempty(spark, valid, target, schema)
+    if report.published:
+        recreate_table(spark, table_name, schema, current_path(spark, target))
+    return report
+
+
 def doctor_workload_by_unit(medico: DataFrame, unidad: DataFrame, atencion: DataFrame,
                             as_of: _dt.date) -> DataFrame:
     """Doctors, visits, busiest doctor and idle doctors per unit of the doctor table."""
@@ -164,18 +195,18 @@ def roster_peak_by_year(medico: DataFrame, unidad: DataFrame, atencion: DataFram
     visits = atencion.select("med_run", "ate_id",
                              F.year("fecha_atencion").cast("int").alias("anio"))
     years = visits.select("anio").distinct()
-    # One row per doctor and year, stored once and read by both aggregates below.
-    counts = (visits.groupBy("med_run", "anio")
-              .agg(F.count_distinct("ate_id").alias("total"))
-              .join(doctors, on="med_run", how="inner")
-              .checkpoint(eager=True))
-    peaks = counts.groupBy("anio").agg(F.max("total").alias("_peak"))
-    per_year = counts.join(peaks, on="anio", how="inner").groupBy("anio").agg(
-        F.first("_peak").alias("_peak"),
-        F.count(F.lit(1)).alias("_visiting"),
-        F.count_if(F.col("total") == F.col("_peak")).alias("_at_peak"),
-        F.count_if((F.col("total") == F.col("_peak")) & F.col("_listed").isNotNull())
-        .alias("_listed_at_peak"),
+    # Doctors are first counted per year and total, so what the peak is looked
+    # up in has one row per distinct total, not one per doctor.
+    per_total = (visits.groupBy("med_run", "anio")
+                 .agg(F.count_distinct("ate_id").alias("total"))
+                 .join(doctors, on="med_run", how="inner")
+                 .groupBy("anio", "total").agg(
+                     F.count(F.lit(1)).alias("_n"), F.count("_listed").alias("_n_listed")))
+    per_year = per_total.groupBy("anio").agg(
+        F.max("total").alias("_peak"),
+        F.sum("_n").alias("_visiting"),
+        F.max_by("_n", "total").alias("_at_peak"),
+        F.max_by("_n_listed", "total").alias("_listed_at_peak"),
     )
     y = years.join(per_year, on="anio", how="left")
     peak = F.coalesce(F.col("_peak"), F.lit(0)).cast("long")
@@ -198,6 +229,18 @@ def community_service_roster_query(spark: SparkSession, path: str,
     return community_service_roster(t.medico, t.code_table("unidad"), t.atencion, as_of)
 
 
+def community_service_roster_published_query(spark: SparkSession, path: str,
+                                             as_of: _dt.date = PROCESS_DATE) -> DataFrame:
+    """What the catalog table ``medico_servicio_comunidad`` holds after a run."""
+    name = "medico_servicio_comunidad"
+    work = new_work_path(spark, name)
+    publish_valid_rows(spark, community_service_roster_query(spark, path, as_of),
+                       f"{work}/published", f"{work}/held_back", name)
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return spark.createDataFrame([], OUTPUT_SCHEMAS[name])
+
+
 def roster_constraint_violations_query(spark: SparkSession, path: str,
                                        as_of: _dt.date = PROCESS_DATE) -> DataFrame:
     return roster_constraint_violations(community_service_roster_query(spark, path, as_of))

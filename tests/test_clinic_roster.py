@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchrules.functions.rules import CESFAM, HOSPITALS, SAPU
 from batchrules.plans import sql_text
@@ -91,6 +92,30 @@ def test_publish_refuses_null_destination(spark, golden, scratch_dir):
     assert read_table(spark, target, OUTPUT_SCHEMAS["medico_servicio_comunidad"]).count() == 5
 
 
+def test_rows_that_break_a_rule_are_held_back(spark, golden, scratch_dir):
+    from batchrules.sources.schemas import OUTPUT_SCHEMAS
+    from batchrules.sources.sinks import current_path
+
+    name = "medico_servicio_comunidad_valid_rows"
+    rows = roster.community_service_roster(*golden, AS_OF)
+    broken = rows.withColumn("destinacion", F.when(F.col("id_med_scomun") != 2, F.col("destinacion"))) \
+        .withColumn("nombre_medico", F.when(F.col("id_med_scomun") == 4, F.repeat(F.lit("x"), F.lit(51)))
+                    .otherwise(F.col("nombre_medico")))
+    target, held = f"{scratch_dir}/published", f"{scratch_dir}/held_back"
+    report = roster.publish_valid_rows(spark, broken, target, held, name)
+    assert report.published
+    assert [(r[0], r[2]) for r in spark.table(name).orderBy("id_med_scomun").collect()] == [
+        (1, " 12.345.678-5"), (2, " 16.222.333-1"), (3, " 15.111.222-9")]
+    assert {r["id_med_scomun"]: r["motivo"] for r in spark.read.parquet(current_path(spark, held)).collect()} == {
+        2: "not_null:destinacion", 4: "width:nombre_medico"}
+    # Nothing left to publish: the table stays.
+    nothing = roster.publish_valid_rows(
+        spark, rows.withColumn("unidad", F.lit(None).cast("string")), target, held, name)
+    assert not nothing.published and spark.table(name).count() == 3
+    assert spark.table(name).schema == OUTPUT_SCHEMAS["medico_servicio_comunidad"]
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_peak_by_year_matches_brute_force(golden):
     medico, unidad, atencion = golden
     rows = {r["anio"]: r.asDict() for r in
@@ -101,7 +126,7 @@ def test_peak_by_year_matches_brute_force(golden):
 
 NAMES = ["community_service_roster", "roster_constraint_violations",
          "duplicate_institutional_emails", "doctor_visit_counts", "peak_visit_count",
-         "doctor_workload_by_unit", "roster_peak_by_year"]
+         "doctor_workload_by_unit", "roster_peak_by_year", "community_service_roster_published"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -110,7 +135,8 @@ def test_matches_sql(spark, sf001, name):
     assert_same_rows(df, duck(sf001), sql_text("batchrules.plans.clinic", name))
 
 
-@pytest.mark.parametrize("name", ["community_service_roster", "roster_peak_by_year"])
+@pytest.mark.parametrize("name", ["community_service_roster", "roster_peak_by_year",
+                                  "community_service_roster_published"])
 def test_odd_rows_match_sql(spark, odd, name):
     df = getattr(roster, f"{name}_query")(spark, odd)
     assert_same_rows(df, duck(odd), sql_text("batchrules.plans.clinic", name))
