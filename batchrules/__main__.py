@@ -29,9 +29,11 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--target", required=True, help="table or folder the job writes")
     p.add_argument("--as-of", type=dt.date.fromisoformat, required=True, help="processing date")
     p.add_argument("--runs", type=lambda s: [int(n) for n in s.split(",")],
-                   help="RUNs (12345678,7654321) that loyalty_points is limited to")
+                   help="RUNs (12345678,7654321) that loyalty_points awards, one by one")
     p.add_argument("--table-name", default="medico_servicio_comunidad",
                    help="catalog table that community_service_roster recreates (default: %(default)s)")
+    p.add_argument("--held-back", help="write roster rows that break a constraint here and publish "
+                                       "the others, instead of refusing the whole roster")
     p.add_argument("--requests", help="deferral requests (nro_solic_credito, n) as Parquet")
     return p.parse_args(argv)
 
@@ -47,9 +49,15 @@ def run(spark, args: argparse.Namespace) -> dict:
     from batchrules.sources.tables import tables
 
     t = tables(spark, args.tables)
+    if args.job == "loyalty_points" and args.runs:
+        runs = spark.createDataFrame([(n,) for n in args.runs], "numrun long")
+        served = loyalty.award_points_for_runs(t.cliente, t.code_table("tipo_cliente"),
+                                               t.credito_cliente, runs, args.as_of, args.target)
+        return {"job": args.job, "appended_to": args.target,
+                "runs": {r["numrun"]: r["estado"] for r in served.collect()}}
     if args.job == "loyalty_points":
         points = loyalty.loyalty_points(t.cliente, t.code_table("tipo_cliente"),
-                                        t.credito_cliente, args.as_of, args.runs)
+                                        t.credito_cliente, args.as_of)
         loyalty.publish_loyalty_points(points, args.target)
         return {"job": args.job, "appended_to": args.target}
     if args.job == "defer_installments":
@@ -71,7 +79,11 @@ def run(spark, args: argparse.Namespace) -> dict:
     elif args.job == "community_service_roster":
         rows = roster.community_service_roster(t.medico, t.code_table("unidad"), t.atencion,
                                                args.as_of)
-        report = roster.publish_roster(spark, rows, args.target, args.table_name)
+        if args.held_back:
+            report = roster.publish_valid_rows(spark, rows, args.target, args.held_back,
+                                               args.table_name)
+        else:
+            report = roster.publish_roster(spark, rows, args.target, args.table_name)
     elif args.job == "clean_visits":
         visits.write_clean_visits(t.atencion, args.target)
         return {"job": args.job, "written_to": args.target}

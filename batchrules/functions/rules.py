@@ -21,9 +21,7 @@ from batchrules.functions.columns import (
     last_chars,
     last_digits_padded,
     lower_text,
-    process_date,
     ratio_half_up,
-    micros_between,
     MICROS_PER_DAY,
     whole_years,
 )
@@ -257,12 +255,6 @@ def days_late_rounded(micros_late: ColumnOrName) -> Column:
     return ratio_half_up(micros_late, MICROS_PER_DAY, 5, 12)
 
 
-def fine_amount(rate: ColumnOrName, due: ColumnOrName, paid: ColumnOrName,
-                factor: ColumnOrName) -> Column:
-    """Fine for a payment made at ``paid`` against its ``due`` instant."""
-    return fine_amount_from_micros(rate, micros_between(due, paid), factor)
-
-
 # --- community-service roster ---------------------------------------------------
 
 SAPU = "Servicio de Atención Primaria de Urgencia (SAPU)"
@@ -300,8 +292,3 @@ def institutional_email(unit_name: ColumnOrName, surname: ColumnOrName,
         last_chars(col(run).cast("string"), 3),
         F.lit(EMAIL_DOMAIN),
     )
-
-
-def age_at(born: ColumnOrName, as_of: _dt.date) -> Column:
-    """Completed years from a birth date to the processing date."""
-    return whole_years(born, process_date(as_of))

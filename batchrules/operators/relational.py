@@ -17,13 +17,12 @@ Scale notes that apply throughout:
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchrules.functions.columns import ColumnOrName, col, in_year, step_months
+from batchrules.functions.columns import ColumnOrName, col, step_months
 
 Keys = str | Sequence[str]
 
@@ -45,24 +44,6 @@ def filter_keys(df: DataFrame, keys: DataFrame | Sequence, on: Keys) -> DataFram
     return df.where(F.col(on_[0]).isin(list(keys)))
 
 
-def filter_year(df: DataFrame, c: str, year: int) -> DataFrame:
-    """Rows whose date or timestamp ``c`` falls in calendar ``year``.
-
-    Written as a half-open range so both bounds reach the Parquet reader.
-    """
-    return df.where(in_year(c, year))
-
-
-def filter_prior_year(df: DataFrame, c: str, as_of: _dt.date) -> DataFrame:
-    """Rows of the calendar year before the processing date."""
-    return filter_year(df, c, as_of.year - 1)
-
-
-def filter_late(df: DataFrame, paid: str, due: str) -> DataFrame:
-    """Strictly after the due instant; a NULL on either side drops the row."""
-    return df.where(F.col(paid) > F.col(due))
-
-
 def lookup_failures(requests: DataFrame, rows: DataFrame, on: Keys,
                     count_col: str = "matches") -> DataFrame:
     """Requested keys that match no row or several, with their match count.
@@ -84,34 +65,18 @@ def lookup_failures(requests: DataFrame, rows: DataFrame, on: Keys,
 # --- joins --------------------------------------------------------------------------
 
 
-def join_dimension(df: DataFrame, dim: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Look rows up in a catalogue table (pass one checked by ``TableSet.code_table``)."""
-    return df.join(dim, on=_keys(on), how=how)
-
-
-def join_chain(df: DataFrame, *steps: tuple[DataFrame, Keys] | tuple[DataFrame, Keys, str]
-               ) -> DataFrame:
-    """Join several tables in turn; each step is ``(table, keys[, how])``."""
-    out = df
-    for step in steps:
-        other, on = step[0], step[1]
-        how = step[2] if len(step) > 2 else "inner"
-        out = out.join(other, on=_keys(on), how=how)
-    return out
-
-
 def hot_keys(df: DataFrame, c: str, hot_fraction: float = 0.01) -> list:
     """Keys holding at least ``hot_fraction`` of the rows, heaviest first.
 
-    Found with a combinable count (one partial row per key and partition is
-    shuffled); no more than ``1 / hot_fraction`` keys can be that heavy, which
+    Keys and total are counted in one pass that combines rows before the
+    shuffle; no more than ``1 / hot_fraction`` keys can be that heavy, which
     bounds the list.
     """
-    counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)))
-    heavy = (counts.where(F.col("_n") >= total.scalar() * F.lit(hot_fraction))
-             .orderBy(F.col("_n").desc()))
-    return [r[0] for r in heavy.select(c).collect()]
+    counts = df.rollup(c).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("is_total"))
+    # The heaviest rows are the total, perhaps NULL, and then the hot keys.
+    top = counts.orderBy(F.desc("n"), F.desc("is_total")).limit(int(1 / hot_fraction) + 2).collect()
+    return [r[0] for r in top[1:]
+            if r[0] is not None and r["n"] >= hot_fraction * top[0]["n"]]
 
 
 def skew_split_join(big: DataFrame, small: DataFrame, on: str, hot: Sequence,
@@ -136,27 +101,6 @@ def skew_split_join(big: DataFrame, small: DataFrame, on: str, hot: Sequence,
         big_rest.join(small, on=on, how=how))
 
 
-def left_join_filtered(left: DataFrame, right: DataFrame, on: Keys,
-                       cond: Column | None = None) -> DataFrame:
-    """Left join that applies ``cond`` to the right side before matching.
-
-    Unmatched left rows survive, as with a condition placed in ``ON``.
-    """
-    r = right if cond is None else right.where(cond)
-    return left.join(r, on=_keys(on), how="left")
-
-
-def attach_related_count(df: DataFrame, facts: DataFrame, on: Keys, value: str,
-                         name: str) -> DataFrame:
-    """Attach the exact distinct count of ``value`` per key, 0 when absent."""
-    on_ = _keys(on)
-    counts = facts.groupBy(*on_).agg(F.count_distinct(F.col(value)).alias(name))
-    return (
-        df.join(counts, on=on_, how="left")
-        .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
-    )
-
-
 def filter_below_peak(df: DataFrame, c: str, peak: DataFrame) -> DataFrame:
     """Rows with ``c`` strictly below the one value of a one-row frame.
 
@@ -168,25 +112,6 @@ def filter_below_peak(df: DataFrame, c: str, peak: DataFrame) -> DataFrame:
 # --- aggregates -----------------------------------------------------------------------
 
 
-def sum_by(df: DataFrame, keys: Keys, c: str, name: str | None = None,
-           result_type: str | None = None) -> DataFrame:
-    """Grouped sum that is NULL when every input is NULL."""
-    s = F.sum(F.col(c))
-    if result_type:
-        s = s.cast(result_type)
-    return df.groupBy(*_keys(keys)).agg(s.alias(name or c))
-
-
-def count_rows(df: DataFrame, c: str | None = None, name: str = "n") -> DataFrame:
-    """One-row count of rows, or of non-NULL values of ``c``."""
-    return df.agg(F.count(F.lit(1) if c is None else F.col(c)).cast("long").alias(name))
-
-
-def count_distinct_by(df: DataFrame, keys: Keys, c: str, name: str) -> DataFrame:
-    """Exact distinct count of ``c`` per group."""
-    return df.groupBy(*_keys(keys)).agg(F.count_distinct(F.col(c)).cast("long").alias(name))
-
-
 def count_matches_by(left: DataFrame, right: DataFrame, on: Keys, c: str,
                      name: str, cond: Column | None = None) -> DataFrame:
     """Per left row, the distinct count of ``right.c`` matching it; 0 when none.
@@ -317,22 +242,7 @@ def rank_top(df: DataFrame, order: Sequence[Column], k: int, name: str = "rango"
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-# --- sorts, limits and keys -------------------------------------------------------------
-
-
-def sort_rows(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
-    """Ascending sort, NULLs last."""
-    return df.orderBy(*[col(k).asc_nulls_last() for k in keys])
-
-
-def top_row(df: DataFrame, order: ColumnOrName) -> DataFrame:
-    """The row with the largest ``order`` (NULLs first, as a descending sort puts them)."""
-    return df.orderBy(col(order).desc_nulls_first()).limit(1)
-
-
-def first_key(df: DataFrame, c: str) -> DataFrame:
-    """The lowest key as a one-row frame (deterministic, unlike an unordered first row)."""
-    return df.agg(F.min(F.col(c)).alias(c))
+# --- keys -------------------------------------------------------------------------------
 
 
 def key_sequence_gaps(spark: SparkSession, df: DataFrame, c: str, step: int = 10,

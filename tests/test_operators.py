@@ -124,13 +124,6 @@ def test_extend_schedule_none_for_non_positive(spark):
         (1, 6, dt.date(2026, 2, 28)), (1, 7, dt.date(2026, 3, 31))]
 
 
-def test_sort_nulls_and_top_row(spark):
-    df = one(spark, "k int, v int", (1, 3), (2, None), (3, 5))
-    assert [r["k"] for r in O.sort_rows(df, ["v"]).collect()] == [1, 3, 2]
-    assert O.top_row(df, "v").first()["k"] == 2
-    assert O.first_key(df, "k").first()["k"] == 1
-
-
 def test_assign_ordered_ids_equals_global_order(spark):
     rows = [(i % 7, f"s{(i * 37) % 11}", i) for i in range(500)]
     df = one(spark, "u int, s string, k int", *rows).repartition(7)
@@ -146,23 +139,11 @@ def test_latest_and_counts(spark):
     last = {r["c"]: (r["n"], r["v"], r["cnt"]) for r in
             O.latest_per_key(df, "c", "n", cnt=F.count(F.lit(1))).collect()}
     assert last == {1: (3, "c", 3), 2: (1, "z", 1)}
-    assert O.count_rows(df).first()["n"] == 4
-    assert {r["c"]: r["m"] for r in O.count_distinct_by(df, "c", "v", "m").collect()} == \
-        {1: 3, 2: 1}
-    dims = one(spark, "c int", (1,), (2,), (3,))
-    att = {r["c"]: r["m"] for r in O.attach_related_count(dims, df, "c", "n", "m").collect()}
-    assert att == {1: 3, 2: 1, 3: 0}
-    sums = {r["c"]: r["n"] for r in O.sum_by(df, "c", "n").collect()}
-    assert sums == {1: 6, 2: 1}
 
 
 def test_joins_and_filters(spark):
     facts = one(spark, "k int, y int", (1, 2024), (1, 2025), (2, 2025), (3, 2023))
     dims = one(spark, "k int, name string", (1, "a"), (2, "b"), (4, "d"))
-    kept = O.left_join_filtered(dims, facts, "k", F.col("y") == 2025)
-    assert sorted((r["k"], r["y"]) for r in kept.collect()) == [(1, 2025), (2, 2025), (4, None)]
-    chained = O.join_chain(facts, (dims, "k"), (one(spark, "k int, z int", (1, 9)), "k", "left"))
-    assert chained.count() == 3
     assert O.filter_keys(facts, [1], "k").count() == 2
     assert O.filter_keys(facts, dims.select("k"), "k").count() == 3
     peak = one(spark, "p long", (2025,))
