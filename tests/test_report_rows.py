@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from batchrules.plans.bank import portfolio
-from batchrules.plans.clinic import payments, visits
+from batchrules.plans.clinic import fines, payments, visits
 from batchrules.sources.checks import input_key_violations
 from batchrules.sources.schemas import INPUT_SCHEMAS
 
@@ -103,3 +103,17 @@ def test_monthly_visit_counts_by_unit(spark):
                  (4, 7, 2, None, D(2025, 1, 1)), (5, 9, 3, None, D(2025, 1, 2)))
     assert found(visits.monthly_visit_counts_by_unit(seen, doctors)) == {
         (100, D(2025, 1, 1), 2, 1), (100, D(2025, 2, 1), 1, 1), (None, D(2025, 1, 1), 2, 2)}
+
+
+def test_fines_by_age_band(spark):
+    # 64 on the processing date, a day before 65; and an unknown birth date.
+    people = table(spark, "paciente", (1, "1", "A", None, "B", None, D(1961, 1, 21)), (2, "1", "A", None, "B", None, None))
+    seen = table(spark, "atencion", (1, 1, 1, 100, D(2025, 1, 1)), (2, 1, 1, 200, D(2025, 1, 1)),
+                 (3, 2, 1, 100, D(2025, 1, 1)), (4, 1, 1, 100, D(2025, 1, 1)))
+    due = T(2025, 2, 1)
+    paid = table(spark, "pago_atencion", (1, due, T(2025, 2, 3)), (1, due, T(2025, 2, 3)), (2, due, T(2025, 2, 1, 12)),
+                 (3, due, T(2025, 2, 2)), (4, due, due))
+    names = table(spark, "especialidad", (100, "Cirugía"), (200, "Pediatría"))
+    # Two days at 1200 and half a day at 1300; no discount below 65.
+    assert found(fines.fines_by_age_band(people, seen, paid, names, AS_OF)) == {
+        ("<65", 2, Decimal("3050.00"), Decimal("3050.00")), ("otra", 1, None, None)}
