@@ -10,7 +10,12 @@ equal passages get equal symbols, except near their ends.
 Every symbol carries the range of words that decided it.  The symbols decided
 inside a window of ``window`` words are therefore the same wherever the window
 occurs, and the smallest of them is its anchor.  Only windows with one anchor
-can be equal, so one shuffle by anchor brings all repeats together:
+can be equal, so one shuffle by anchor brings all repeats together.
+
+Frequent symbols, such as single common words, would gather more windows than a
+task can hold, so they are no anchors; a window that has no other symbol is its
+own anchor.  Which symbols are frequent is estimated beforehand from pieces of
+the texts.  The estimate decides only where windows meet, not which are equal:
 
 1. each task names its documents' symbols, settles repeats among its own
    documents, and sends one row per anchor with the hashes of its windows;
@@ -37,7 +42,14 @@ PORTION_WORDS = 700_000
 # Bytes sent of each window's hash; the anchor tells apart the rest.
 HASH_BYTES = 6
 
+# Windows that may share an anchor, and so meet in one task.
+ANCHOR_WINDOWS = 1_000_000
+# A symbol counts as frequent by about this many occurrences in the pieces read.
+SEEN_OFTEN = 30
+PIECE_CHARS = 4096
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def recompress(names: np.ndarray, document: np.ndarray, rounds: int = ROUNDS):
@@ -107,8 +119,11 @@ def _smallest_in_ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray)
     return best
 
 
-def anchored_windows(names: np.ndarray, document: np.ndarray, window: int):
-    """For every window inside one document: first word, hash, anchor's name and distance."""
+def anchored_windows(names: np.ndarray, document: np.ndarray, window: int, frequent: np.ndarray):
+    """For every window inside one document: first word, hash, anchor's name and distance.
+
+    ``frequent`` are the sorted names of symbols that are no anchors.
+    """
     n = len(names)
     start = np.arange(max(0, n - window + 1), dtype=np.int64)
     start = start[document[start] == document[start + window - 1]]
@@ -124,7 +139,13 @@ def anchored_windows(names: np.ndarray, document: np.ndarray, window: int):
     b = np.searchsorted(high, start + window, side="right")
     anchor, distance = hashes.copy(), np.zeros(len(start), np.int64)
     certain = np.flatnonzero(b > a)
-    best = _smallest_in_ranges(mix(symbols), a[certain], b[certain])
+    rank = mix(symbols)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, symbols), len(frequent) - 1)
+        rank[frequent[at] == symbols] = _LAST
+    best = _smallest_in_ranges(rank, a[certain], b[certain])
+    rare = rank[best] != _LAST
+    certain, best = certain[rare], best[rare]
     anchor[certain] = symbols[best]
     distance[certain] = first[best] - start[certain]
     return start, hashes, anchor, distance
@@ -155,7 +176,35 @@ def _ranges(row: np.ndarray, start: np.ndarray, window: int):
 ROWS = "anchor long, row_key long, start int, hashes binary"
 
 
-def _anchors(window: int):
+def _symbol_counts(batches):
+    """How often each symbol occurs in the pieces of a batch."""
+    name = WordNames()
+    for batch in batches:
+        pieces = [words_of(text.as_py()) for text in batch.column("piece")]
+        names = name([word for piece in pieces for word in piece])
+        symbols = recompress(names, np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))[0] if len(names) else names
+        symbols, uses = np.unique(symbols, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(symbols.view(np.int64)), pa.array(uses)], ["symbol", "uses"])
+
+
+def frequent_symbols(docs: DataFrame, window: int, anchor_windows: int) -> np.ndarray:
+    """Sorted names of the symbols that could anchor more than about ``anchor_windows`` windows.
+
+    An occurrence anchors at most ``window`` windows.  Pieces are chosen from all
+    places of all texts, as many as it takes to see such a symbol ``SEEN_OFTEN`` times.
+    """
+    occurrences = max(1, anchor_windows // window)
+    every = max(1, occurrences // SEEN_OFTEN)
+    numbers = F.sequence(F.lit(0), F.floor(F.length("text") / PIECE_CHARS).cast("int"))
+    chosen = F.filter(numbers, lambda i: F.pmod(F.xxhash64(F.col("row"), i), F.lit(every)) == 0)
+    pieces = docs.select("text", F.monotonically_increasing_id().alias("row")).select(F.explode(
+        F.transform(chosen, lambda i: F.substring(F.col("text"), i * PIECE_CHARS + 1, F.lit(PIECE_CHARS)))).alias("piece"))
+    found = pieces.mapInArrow(_symbol_counts, "symbol long, uses long").groupBy("symbol") \
+        .agg(F.sum("uses").alias("uses")).where(F.col("uses") >= max(1, occurrences // every)).select("symbol").toArrow()
+    return np.sort(found.column("symbol").to_numpy().view(np.uint64))
+
+
+def _anchors(window: int, frequent: np.ndarray):
     """Per portion of documents: rows to compare by anchor, and ranges settled already.
 
     A settled range has no hashes; ``start`` and ``anchor`` are its two ends.
@@ -166,7 +215,7 @@ def _anchors(window: int):
         names = name(words)
         document = np.repeat(np.arange(len(sizes)), sizes)
         begin = np.r_[0, np.cumsum(sizes)]
-        start, hashes, anchor, distance = anchored_windows(names, document, window)
+        start, hashes, anchor, distance = anchored_windows(names, document, window, frequent)
         many, first = _repeated(hashes)
         doc = document[start]
         row, low, high = _ranges(doc[many], (start - begin[doc])[many], window)
@@ -244,9 +293,15 @@ def _compare(window: int):
     return run
 
 
-def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def window_rows(docs: DataFrame, window: int = WINDOW_WORDS, anchor_windows: int = ANCHOR_WINDOWS) -> DataFrame:
+    """The rows of ``_anchors``, with at most about ``anchor_windows`` distinct windows under one anchor."""
+    frequent = frequent_symbols(docs, window, anchor_windows)
+    return docs.select(row_key("doc_id", "text").alias("row_key"), "text").mapInArrow(_anchors(window, frequent), ROWS)
+
+
+def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS, anchor_windows: int = ANCHOR_WINDOWS) -> DataFrame:
     """Ranges of words (``row_key``, ``low``, ``high``) covered by repeated windows."""
-    rows = docs.select(row_key("doc_id", "text").alias("row_key"), "text").mapInArrow(_anchors(window), ROWS)
+    rows = window_rows(docs, window, anchor_windows)
     task = F.when(F.col("hashes").isNull(), F.col("row_key")).otherwise(F.col("anchor"))
     return rows.withColumn("task", task).repartition("task").drop("task") \
         .sortWithinPartitions("anchor").mapInArrow(_compare(window), "row_key long, low int, high int")

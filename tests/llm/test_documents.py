@@ -16,7 +16,7 @@ from batchrules.llm.line_dedup import LineRuns, dedup_lines
 from batchrules.llm.lm_scoring import score_texts
 from batchrules.llm.packing import packed_pieces, plan_packing
 from batchrules.llm.simhash import drop_near_duplicates, near_duplicate_groups, segment_keys
-from batchrules.llm.substring_dedup import remove_repeated_passages
+from batchrules.llm.substring_dedup import HASH_BYTES, remove_repeated_passages, repeated_ranges, window_rows
 from batchrules.llm.token_counts import count_tokens
 from tests.llm import models
 
@@ -48,6 +48,26 @@ def test_substring_dedup(docs, texts):
         assert got == models.substrings(texts, window)
 
 
+def test_frequent_words_do_not_gather_windows(spark):
+    # Made-up texts: every other word is one of three, the rest are rare.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(w for _ in range(400) for w in (f"r{rng.integers(1 << 30)}", "the of and".split()[rng.integers(3)]))
+             for _ in range(40)]
+    texts += [texts[0][:3000], "the of and " * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    sizes = window_rows(docs, anchor_windows=105).where("hashes is not null").groupBy("anchor") \
+        .agg((F.sum(F.octet_length("hashes")) / HASH_BYTES).alias("windows"))
+    assert sizes.agg(F.max("windows")).first()[0] <= 105
+
+    def covered(ranges):
+        return {(r.row_key, i) for r in ranges.collect() for i in range(r.low, r.high)}
+
+    few = covered(repeated_ranges(docs, anchor_windows=105))
+    assert few and few == covered(repeated_ranges(docs))
+    got = remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256))
+    assert rows(got, *got.columns) == models.substrings(list(enumerate(texts)))
+
+
 def test_simhash_groups(docs, texts):
     groups = near_duplicate_groups(docs)
     want = models.simhash(texts)
