@@ -15,6 +15,8 @@ once, however often it occurs there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,6 +30,11 @@ ORDER = 2
 # Share of a history's own counts in a probability; the rest comes from the
 # shorter history.
 OWN_SHARE = 0.1
+# The corpus model, with the own shares of one-word and of two-word histories.
+# Of shares in steps of 0.1 these score texts kept from training near the best,
+# with and without texts that have a near copy in training.
+CORPUS_ORDER = 3
+CORPUS_SHARES = (0.3, 0.3)
 # Taken off each word's count and given to all unknown words together.
 DISCOUNT = 0.75
 PORTION_TOKENS = 700_000
@@ -36,6 +43,18 @@ SHARD_NGRAMS = 1_000_000
 END, START = np.uint64(1), np.uint64(2)
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    """Numbers in few bytes, led by their size."""
+    planes = to_planes(values)
+    return len(planes).to_bytes(4, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _restore(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of ``_squeeze``."""
+    size = int.from_bytes(data[:4], "little")
+    return from_planes(pa.decompress(data[4:], size, codec="zstd", asbytes=True), kind)
+
+
 def _portions(batches):
     """Tokens of about ``PORTION_TOKENS`` at a time, numbered by the portion's own vocabulary."""
     name = WordNames()
@@ -53,13 +72,13 @@ def _portions(batches):
         learned = (sizes + 1)[~table.column("held_out").to_numpy()]
         number += 1
         return pa.RecordBatch.from_arrays(
-            [pa.array([number - 1], pa.int64()),
+            [pa.array([number - 1], pa.int64()), pa.array([len(tokens)], pa.int64()),
              pa.array([len(learned)], pa.int64()), pa.array([learned.sum()], pa.int64()),
              *[pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), table.column(c).combine_chunks())
                for c in ("doc_id", "held_out")],
              *[pa.array([a.tobytes()], pa.binary()) for a in (sizes + 1, vocabulary)],
-             pa.array([to_planes(tokens.astype(np.int32))], pa.binary())],
-            ["portion", "train_texts", "train_tokens", "doc_ids", "held_out", "sizes", "vocabulary", "tokens"])
+             pa.array([_squeeze(tokens.astype(np.int32))], pa.binary())],
+            ["portion", "all_tokens", "train_texts", "train_tokens", "doc_ids", "held_out", "sizes", "vocabulary", "tokens"])
 
     docs, words, sizes = [], [], []
     for batch in batches:
@@ -83,7 +102,7 @@ class _Portion:
     def __init__(self, row: dict):
         self.sizes = np.frombuffer(row["sizes"], np.int32).astype(np.int64)
         vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.names = vocabulary[from_planes(row["tokens"], np.int32)]
+        self.names = vocabulary[_restore(row["tokens"], np.int32)]
         self.begins = np.cumsum(self.sizes) - self.sizes
         held_out = np.array([bool(h) for h in row["held_out"]])
         self.train = ~np.repeat(held_out, self.sizes)
@@ -108,11 +127,11 @@ def _bounds(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def _pack(keys: np.ndarray) -> bytes:
     """Sorted keys as differences, which are small."""
-    return to_planes(np.diff(keys, prepend=np.uint64(0)))
+    return _squeeze(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.add.accumulate(from_planes(data, np.uint64))
+    return np.add.accumulate(_restore(data, np.uint64))
 
 
 def _ask(order: int, shards: int):
@@ -129,7 +148,7 @@ def _ask(order: int, shards: int):
                         [pa.array(np.full(len(full), row["portion"])), pa.array(np.full(len(full), n, np.int32)),
                          pa.array(full.astype(np.int32)),
                          pa.array([_pack(keys[edge[s]:edge[s + 1]]) for s in full], pa.binary()),
-                         pa.array([to_planes(counts[edge[s]:edge[s + 1]]) for s in full], pa.binary())],
+                         pa.array([_squeeze(counts[edge[s]:edge[s + 1]]) for s in full], pa.binary())],
                         ["portion", "n", "shard", "keys", "counts"])
     return run
 
@@ -137,7 +156,7 @@ def _ask(order: int, shards: int):
 def _add_up(table: pa.Table) -> pa.Table:
     """Total counts of one shard's n-grams, returned to every portion that asked."""
     keys = [_unpack(k) for k in table.column("keys").to_pylist()]
-    counts = np.concatenate([from_planes(c, np.uint32) for c in table.column("counts").to_pylist()])
+    counts = np.concatenate([_restore(c, np.uint32) for c in table.column("counts").to_pylist()])
     distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(number, weights=counts, minlength=len(distinct)).astype(np.int64)
     edge = np.cumsum([0, *map(len, keys)])
@@ -146,30 +165,30 @@ def _add_up(table: pa.Table) -> pa.Table:
     types[0] = np.count_nonzero(total)
     return pa.table({
         "portion": table.column("portion"), "n": table.column("n"), "shard": table.column("shard"),
-        "totals": pa.array([to_planes(answers[a:b]) for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()),
+        "totals": pa.array([_squeeze(answers[a:b]) for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()),
         "types": pa.array(types)})
 
 
-def _score(order: int, tokens: int, types: int, texts: int):
+def _score(shares: Sequence[float], tokens: int, types: int, texts: int):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         portion = _Portion(row)
         answers: dict[int, list] = {}
         for answer in sorted(right.to_pylist(), key=lambda a: (a["n"], a["shard"])):
             answers.setdefault(answer["n"], []).append(
-                from_planes(answer["totals"], np.int64).astype(np.float64))
+                _restore(answer["totals"], np.int64).astype(np.float64))
         count = np.concatenate(answers[1])[portion.ngrams(1)[1]]
         base = np.log10((count + 1) / (tokens + types + 1))
         # Without any training text every word is unknown, and certain to be.
         weight = np.log10(np.where(count > 0, count - DISCOUNT, DISCOUNT * types) / tokens) if tokens \
             else np.zeros(len(count))
         known = count > 0
-        for n in range(2, order + 1):
+        for n, share in enumerate(shares, 2):
             # The state before a token is the history that ended at the token before it.
             state = np.where(portion.place > 0, np.r_[0.0, count[:-1]], texts)
             count = np.concatenate(answers[n])[portion.ngrams(n)[1]]
-            failure = np.where(state > 0, np.log10(1 - OWN_SHARE), 0.0) + weight
-            arc = OWN_SHARE * count / np.maximum(state, 1) + (1 - OWN_SHARE) * 10.0 ** weight
+            failure = np.where(state > 0, np.log10(1 - share), 0.0) + weight
+            arc = share * count / np.maximum(state, 1) + (1 - share) * 10.0 ** weight
             weight = np.where(count > 0, np.log10(arc), failure)
 
         def add(values: np.ndarray) -> pa.Array:
@@ -184,36 +203,38 @@ def _score(order: int, tokens: int, types: int, texts: int):
     return run
 
 
-def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER, own_share: float | Sequence[float] = OWN_SHARE) -> DataFrame:
     """Scores of every text under a model of the texts that are not ``held_out``.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``.  A text's tokens are
     its words with A-Z in lower case, then one end.  Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens met in training),
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score``
-    (the model's log10 probability of the text).
+    (the model's log10 probability of the text).  ``own_share`` is one share for
+    all histories, or one for each length from one word to ``order - 1``.
 
     NULL and empty texts are the end alone; a NULL ``held_out`` counts as
     false.  Repeated rows each count and each get a result.  An empty table
     gives an empty result.
     """
     spark = docs.sparkSession
+    shares = np.broadcast_to(own_share, order - 1).tolist()
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     portions = stored(
         docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-        .mapInArrow(_portions, f"portion long, train_texts long, train_tokens long, doc_ids array<{doc_type}>, "
+        .mapInArrow(_portions, f"portion long, all_tokens long, train_texts long, train_tokens long, doc_ids array<{doc_type}>, "
                                "held_out array<boolean>, sizes binary, vocabulary binary, tokens binary"),
         "lm-portions")
     texts, tokens, size = portions.agg(
-        F.sum("train_texts"), F.sum("train_tokens"), F.sum(F.octet_length("tokens").cast("long"))).first()
-    shards = max(1, (size or 0) // 4 // SHARD_NGRAMS)
+        F.sum("train_texts"), F.sum("train_tokens"), F.sum("all_tokens")).first()
+    shards = max(1, (size or 0) // SHARD_NGRAMS)
     answers = stored(
         portions.mapInArrow(_ask(order, shards), "portion long, n int, shard int, keys binary, counts binary")
         .groupBy("n", "shard").applyInArrow(
             _add_up, "portion long, n int, shard int, totals binary, types long"), "lm-counts")
     types = answers.where("n = 1").agg(F.sum("types")).first()[0] or 0
     return portions.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(
-        _score(order, tokens or 0, types, texts or 0),
+        _score(shares, tokens or 0, types, texts or 0),
         f"doc_id {doc_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double")
 
@@ -222,4 +243,4 @@ def lm_scoring_query(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all ``documents``, learned from six sevenths of them, chosen by a hash of the id."""
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (part == 2).alias("held_out"))
-    return score_texts(docs)
+    return score_texts(docs, CORPUS_ORDER, CORPUS_SHARES)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchrules.llm.language_id import document_evidence, identify_languages, page_evidence
 from batchrules.llm.line_dedup import LineRuns, dedup_lines
-from batchrules.llm.lm_scoring import score_texts
+from batchrules.llm.lm_scoring import lm_scoring_query, score_texts
 from batchrules.llm.packing import packed_pieces, plan_packing
 from batchrules.llm.simhash import drop_near_duplicates, near_duplicate_groups, segment_keys
 from batchrules.llm.substring_dedup import HASH_BYTES, remove_repeated_passages, repeated_ranges, window_rows
@@ -117,6 +117,29 @@ def test_lm_scores_follow_the_automaton(spark):
         assert r.score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(words, words[1:])))
 
 
+def test_corpus_scores_use_two_words_of_history(spark, scratch_dir):
+    # Made-up texts; those whose id falls into the held-out part are only scored.
+    texts = ["a b c a b d", "b c a", "a b c", "c a b zz", "", "a b"] * 4
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    learned = [[None, None, *t.split(), "end"] for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2]
+    assert len(learned) < len(texts)
+    ones = Counter(w for t in learned for w in t[2:])
+    grams = Counter(tuple(t[k - n:k + 1]) for t in learned for k in range(2, len(t)) for n in (1, 2))
+    states = Counter(tuple(t[k - n:k]) for t in learned for k in range(2, len(t)) for n in (1, 2))
+
+    def probability(history, word):
+        if not history:
+            return (ones[word] - 0.75 if ones[word] else 0.75 * len(ones)) / sum(ones.values())
+        shorter = probability(history[1:], word)
+        return 0.3 * grams[*history, word] / states[history] + 0.7 * shorter if states[history] else shorter
+
+    scored = lm_scoring_query(spark, scratch_dir).collect()
+    assert len(scored) == len(texts)
+    for r in scored:
+        words = [None, None, *texts[r.doc_id].split(), "end"]
+        assert r.score == pytest.approx(sum(math.log10(probability(tuple(words[k - 2:k]), words[k])) for k in range(2, len(words))))
+
+
 def test_token_counts_use_the_cache(docs, texts, tokenizers_dir, scratch_dir):
     from tokenizers import Tokenizer
 
