@@ -3,10 +3,12 @@
 The model is a weighted backoff automaton.  Its states are the histories seen
 in training; the arc of a word from a history carries the word's smoothed
 probability, and where a history has no arc for a word, a failure arc leads to
-the next shorter history at a fixed price.  A text is scored in one pass from
-left to right that carries the state and adds up the arcs' weights.
+the next shorter history at a fixed price.  The automaton is never built: the
+weight of the arc taken at a token follows from the counts of the n-grams that
+end there, so these are looked up for all tokens at once, order by order, and a
+text's score is the sum of its tokens' weights.
 
-No machine holds the whole automaton.  Documents are gathered into portions of
+No machine holds all counts.  Documents are gathered into portions of
 about ``PORTION_TOKENS`` tokens, and every portion asks for just the n-grams it
 contains: one shuffle adds up the counts of equal n-grams from all portions,
 and a second one returns them.  Both send each distinct n-gram of a portion
