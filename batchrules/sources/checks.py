@@ -59,11 +59,12 @@ def key_violations(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     among them (1 means the repeats are exact copies).
 
     Equal rows are counted first, then the kinds of rows of each key.  Both
-    aggregates use one partitioning, by key, so a table is read and moved once.
+    counts begin before rows are moved, so a key that holds much of a table does
+    not gather its rows in one task.
     """
     keys = [F.col(k) for k in key]
     any_null = reduce(Column.__or__, [k.isNull() for k in keys])
-    kinds = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    kinds = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return kinds.groupBy(*keys).agg(
         F.sum("_n").cast("long").alias("filas"), F.count(F.lit(1)).cast("long").alias("distintas")
     ).where(any_null | (F.col("filas") > 1)).select(

@@ -9,6 +9,7 @@ import pytest
 from batchrules.plans.bank import loyalty, portfolio
 from batchrules.plans.clinic import fines, payments, roster, visits
 from batchrules.plans.hr import credentials
+from batchrules.sources.checks import key_violations
 from batchrules.sources.tables import tables
 from batchrules.streaming import clinic
 
@@ -51,6 +52,12 @@ def test_year_bounds_reach_the_scan(spark, sf0001, query, column):
                and f"LessThan({column},2026-01-01" in line for line in pushed), pushed
 
 
+def test_key_check_combines_rows_before_moving_them(spark, sf0001):
+    plan = _plan(key_violations(tables(spark, sf0001)["atencion"], "atencion", ["ate_id"])).splitlines()
+    below = [after for line, after in zip(plan, plan[1:]) if "- Exchange (" in line]
+    assert below and all("HashAggregate" in line for line in below), below
+
+
 def test_fine_columns_are_pruned(spark, sf0001):
     plan = _plan(fines.fines_audit_report_query(spark, sf0001))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
