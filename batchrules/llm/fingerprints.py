@@ -15,15 +15,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
+from batchrules.llm.bloom import possible_matches
 from batchrules.llm.common import stored
-from batchrules.llm.encoding import slices
 from batchrules.llm.graph import connected_components
 from batchrules.llm.names import WordNames, mix, words_of
 
@@ -34,6 +31,8 @@ PERMUTATIONS = 120
 BAND_BYTES = 5
 # Characters compared at once; larger groups of candidates are compared part by part.
 PART_CHARS = 20_000_000
+# Characters hashed at once, few enough for a processor's cache.
+SLICE_CHARS = 400_000
 SEED = 11
 
 _RANDOM = np.random.default_rng(SEED)
@@ -66,43 +65,53 @@ def signatures(texts: list[str | None], name: WordNames) -> np.ndarray:
     if texts:
         found, counts = shingles(texts, name)
         begin = np.cumsum(counts) - counts
+        hashes = np.empty_like(found)
         for i, (factor, shift) in enumerate(zip(FACTORS, SHIFTS, strict=True)):
+            np.multiply(found, factor, out=hashes)
+            hashes += shift
             # The lowest hash is small by choice; its middle bits are not.
-            out[:, i] = np.minimum.reduceat(found * factor + shift, begin) >> np.uint64(16) & np.uint64(255)
+            out[:, i] = np.minimum.reduceat(hashes, begin) >> np.uint64(16) & np.uint64(255)
     return out
 
 
+def _slices(column: pa.Array):
+    """The texts of a column in lists that hold about ``SLICE_CHARS`` characters each."""
+    texts, size = [], 0
+    for value in column:
+        texts.append(value.as_py())
+        size += len(texts[-1] or "")
+        if size >= SLICE_CHARS:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
+
+
 def fingerprint_texts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """``rows`` with text columns replaced by their fingerprints under new names.
+    """``rows`` with text columns replaced by their fingerprints (binary) under new names.
 
-    Fingerprints are lowercase hexadecimal; equal texts have equal ones.  NULL
-    is an empty text.
+    Equal texts have equal fingerprints; NULL is an empty text.  Rows keep their
+    order and their tasks.
     """
     others = [c for c in rows.columns if c not in columns]
-    schema = rows.select(*others, *[F.lit("").alias(c) for c in columns.values()]).schema
+    schema = rows.select(*others, *[F.lit(b"").alias(c) for c in columns.values()]).schema
 
     def run(batches):
         name = WordNames()
         for batch in batches:
-            texts = {c: batch.column(batch.schema.get_field_index(c)).to_pylist() for c in columns}
-            prints = [[print_.tobytes().hex() for a, b in slices(own) for print_ in signatures(own[a:b], name)]
-                      for own in texts.values()]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(batch.schema.get_field_index(c)) for c in others], *[pa.array(p, pa.string()) for p in prints]],
-                schema.names)
+            column = {c: batch.column(i) for i, c in enumerate(batch.schema.names)}
+            prints = [pa.array([p.tobytes() for texts in _slices(column[c]) for p in signatures(texts, name)], pa.binary())
+                      for c in columns]
+            yield pa.RecordBatch.from_arrays([*[column[c] for c in others], *prints], schema.names)
 
     return rows.mapInArrow(run, schema)
 
 
-@pandas_udf(DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Estimated share of common shingles of two fingerprints, 0 to 1; NULL if one is missing."""
-    both = (a.notna() & b.notna()).to_numpy()
-    x, y = (np.frombuffer(bytes.fromhex("".join(s[both])), np.uint8).reshape(-1, PERMUTATIONS) for s in (a, b))
+def likeness(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Estimated share of common shingles, 0 to 1, of each fingerprint in ``a`` and its partner in ``b``."""
+    x, y = (np.frombuffer(b"".join(prints), np.uint8).reshape(-1, PERMUTATIONS) for prints in (a, b))
     # Unequal hashes share a byte by chance once in 256.
-    out = np.full(len(a), np.nan)
-    out[both] = np.maximum(0.0, ((x == y).mean(axis=1) * 256 - 1) / 255)
-    return pd.Series(out).astype(object).where(both, None)
+    return np.maximum(0.0, ((x == y).mean(axis=1) * 256 - 1) / 255)
 
 
 def _verify(min_similarity: float):
@@ -154,14 +163,14 @@ def near_duplicates(docs: DataFrame, prints: DataFrame, min_similarity: float =
     """
     classes = stored(prints.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min("fingerprint").alias("fingerprint")),
                      "text-classes")
-    width = 2 * BAND_BYTES
     bands = classes.where("node is not null").select("node", F.explode(F.array(
-        *[F.concat(F.lit(f"{i} "), F.substring("fingerprint", i * width + 1, width))
+        *[F.concat(F.lit(f"{i} "), F.hex(F.substring("fingerprint", i * BAND_BYTES + 1, BAND_BYTES)))
           for i in range(PERMUTATIONS // BAND_BYTES)])).alias("band")).select("node", F.xxhash64("band").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     # Whoever shares bands, directly or through others, is compared in one group.
-    groups = connected_components(bands.join(shared, "band").select("node", "first"))
-    candidates = stored(docs.select(F.col("doc_id").alias("node"), "text").join(groups, "node"), "candidate-texts")
+    groups = stored(connected_components(bands.join(shared, "band").select("node", "first")), "candidate-groups")
+    texts = possible_matches(docs.select(F.col("doc_id").alias("node"), "text"), "node", groups)
+    candidates = stored(texts.join(groups, "node"), "candidate-texts")
     parts = candidates.groupBy("component").agg(
         F.ceil(F.sum(F.length("text") + 1) / PART_CHARS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -183,4 +192,4 @@ def _type(docs: DataFrame) -> str:
 
 def same_text(text: str) -> Column:
     """A digest that tells the texts of a column apart; NULL counts as empty."""
-    return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))

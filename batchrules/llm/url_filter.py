@@ -15,14 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchrules.llm.bloom import possible_matches
 from batchrules.llm.common import lower_ascii, read_table
 
-# The largest filter: 2^18 blocks of 64 bits are 2 MB, broadcast whatever the
-# list's size.  Four bits a URL keep false positives near 1% up to some
-# 2 million listed URLs; beyond that more candidates reach the exact join.
-FILTER_BLOCKS = 1 << 18
-BITS_PER_URL = 4
-
 RULES = (
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -42,29 +37,6 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS)).cast("int")
-
-
-def _mask(key: Column) -> Column:
-    """The bits of a key inside its block: six bits of a second hash choose each."""
-    h = F.xxhash64(F.lit("bits"), key)
-    bit = [F.call_function("shiftleft", F.lit(1).cast("long"),
-                           F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
-           for i in range(BITS_PER_URL)]
-    mask = bit[0]
-    for b in bit[1:]:
-        mask = mask.bitwiseOR(b)
-    return mask
-
-
-def bloom_blocks(keys: DataFrame, column: str) -> DataFrame:
-    """The filter's non-empty blocks (``block``, ``bits``): at most ``FILTER_BLOCKS`` rows."""
-    key = F.col(column)
-    return keys.select(_block(key).alias("block"), _mask(key).alias("mask")) \
-        .groupBy("block").agg(F.bit_or("mask").alias("bits"))
-
-
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """Rules (host, path starting with ``/``, verdict) as a DataFrame."""
     return spark.createDataFrame(list(rules), "host string, path string, verdict string")
@@ -100,20 +72,17 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         .select("url", "suffix", F.explode(prefixes).alias("prefix")) \
         .withColumn("listed", F.concat("suffix", "prefix"))
 
-    blocks = F.broadcast(bloom_blocks(listed, "listed"))
-    possible = candidates.withColumn("block", _block(F.col("listed"))) \
-        .join(blocks, "block") \
-        .where(F.col("bits").bitwiseAND(_mask(F.col("listed"))) == _mask(F.col("listed")))
+    possible = possible_matches(candidates, "listed", listed)
     # The longest rule wins; of two equally long ones, that of the more specific host.
     best = possible.join(listed, "listed") \
         .groupBy("url").agg(F.max(F.struct(
             F.length("listed").alias("length"), F.length("suffix").alias("host_length"),
-            F.col("listed").alias("rule"), F.col("listed_verdict").alias("verdict"))).alias("best"))
+            F.col("listed").alias("rule"), F.col("listed_verdict").alias("verdict"))).alias("__best"))
     own = pages.drop("host", "path", "rule", "verdict")
     return own.join(best, "url", "left").select(
         *own.columns, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
-        F.col("best.rule").alias("rule"),
-        F.coalesce(F.col("best.verdict"), F.lit(default)).alias("verdict"))
+        F.col("__best.rule").alias("rule"),
+        F.coalesce(F.col("__best.verdict"), F.lit(default)).alias("verdict"))
 
 
 def url_filter_query(spark: SparkSession, folder: str) -> DataFrame:
