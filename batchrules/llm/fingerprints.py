@@ -12,7 +12,7 @@ exact Jaccard similarity of their shingles decides.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -87,11 +87,13 @@ def _slices(column: pa.Array):
         yield texts
 
 
-def fingerprint_texts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def fingerprint_texts(rows: DataFrame, columns: Mapping[str, str], then: Callable | None = None,
+                      then_schema: str | None = None) -> DataFrame:
     """``rows`` with text columns replaced by their fingerprints (binary) under new names.
 
     Equal texts have equal fingerprints; NULL is an empty text.  Rows keep their
-    order and their tasks.
+    order and their tasks.  ``then`` is applied to the resulting Arrow batches of
+    each task, in the same Python worker, and gives rows of ``then_schema``.
     """
     others = [c for c in rows.columns if c not in columns]
     schema = rows.select(*others, *[F.lit(b"").alias(c) for c in columns.values()]).schema
@@ -104,7 +106,9 @@ def fingerprint_texts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
                       for c in columns]
             yield pa.RecordBatch.from_arrays([*[column[c] for c in others], *prints], schema.names)
 
-    return rows.mapInArrow(run, schema)
+    if then is None:
+        return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: then(run(batches)), then_schema)
 
 
 def likeness(a: list[bytes], b: list[bytes]) -> np.ndarray:
