@@ -17,7 +17,7 @@ Scale notes that apply throughout:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -231,6 +231,47 @@ def assign_ordered_ids(df: DataFrame, order: Sequence[ColumnOrName], name: str =
     )
 
 
+def running_aggregates(df: DataFrame, keys: Keys, order: Sequence[str],
+                       **aggregates: tuple[Callable[[ColumnOrName], Column], Column]) -> DataFrame:
+    """``df`` with aggregates over each key's rows so far, however many rows a key has.
+
+    ``aggregates`` are ``name=(function, column)`` with ``F.sum``, ``F.min`` or
+    ``F.max``, which also combine partial results.  The rows are dealt in
+    ranges of key and order, so one large key spreads over several tasks.  Each
+    task aggregates its own range; what earlier ranges hold of the same key is
+    carried over from a table with at most one row per range.  The order must
+    be total within a key.  NULL keys count as equal.
+    """
+    ks = _keys(keys)
+    dealt = (
+        df.repartitionByRange(*ks, *order)
+        .withColumn("__range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    parts = dealt.groupBy("__range", *ks).agg(
+        *[f(c).alias(f"__carried_{name}") for name, (f, c) in aggregates.items()])
+    earlier = Window.partitionBy(*ks).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
+        F.col("__range").alias("__carried_range"), *[F.col(k).alias(f"__key{i}") for i, k in enumerate(ks)],
+        F.lag(F.lit(True)).over(Window.partitionBy(*ks).orderBy("__range")).alias("__continues"),
+        *[f(f"__carried_{name}").over(earlier).alias(f"__carried_{name}") for name, (f, _) in aggregates.items()]
+    ).where("__continues")
+    so_far = Window.partitionBy("__range", *ks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = dealt.select("*", *[f(c).over(so_far).alias(name) for name, (f, c) in aggregates.items()])
+    same = F.col("__range") == F.col("__carried_range")
+    for i, k in enumerate(ks):
+        same &= F.col(k).eqNullSafe(F.col(f"__key{i}"))
+
+    def combined(name: str, f: Callable) -> Column:
+        both = F.array(name, f"__carried_{name}")
+        if f is F.sum:
+            return F.coalesce(F.col(name) + F.col(f"__carried_{name}"), name, f"__carried_{name}")
+        return F.array_max(both) if f is F.max else F.array_min(both)
+
+    return local.join(F.broadcast(carried), same, "left").select(
+        *df.columns, *[combined(name, f).alias(name) for name, (f, _) in aggregates.items()])
+
+
 def rank_top(df: DataFrame, order: Sequence[Column], k: int, name: str = "rango"
              ) -> DataFrame:
     """The first ``k`` rows of a total order, numbered ``1..k``.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from batchrules.functions.columns import in_year, month_start
-from batchrules.operators.relational import rank_top, shared_values
+from batchrules.operators.relational import rank_top, running_aggregates, shared_values
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.bank.loyalty import TOTAL_TYPE, distinct_credits
 from batchrules.sources.sinks import full_refresh
@@ -238,12 +238,14 @@ def customer_account_statement(cuotas: DataFrame, credito_cliente: DataFrame, as
             movement("cargo", 0, "fecha_venc_cuota", "valor_cuota"),
             movement("abono", 1, "fecha_pago_cuota", "monto_pagado")))) \
         .where(F.col("fecha") <= F.lit(as_of))
-    in_order = Window.partitionBy("nro_cliente").orderBy("fecha", "_order", "nro_solic_credito", "nro_cuota")
     signed = F.coalesce(F.when(F.col("_order") == 0, F.col("monto")).otherwise(-F.col("monto")), F.lit(0))
-    return moves.select(
-        F.col("nro_cliente").cast("long"), F.row_number().over(in_order).cast("long").alias("posicion"),
-        "fecha", "movimiento", F.col("nro_solic_credito").cast("long"), F.col("nro_cuota").cast("int"), "monto",
-        F.sum(signed).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(20,0)").alias("saldo"))
+    in_order = running_aggregates(
+        moves, "nro_cliente", ["fecha", "_order", "nro_solic_credito", "nro_cuota"],
+        posicion=(F.sum, F.lit(1)), saldo=(F.sum, signed))
+    return in_order.select(
+        F.col("nro_cliente").cast("long"), F.col("posicion").cast("long"), "fecha", "movimiento",
+        F.col("nro_solic_credito").cast("long"), F.col("nro_cuota").cast("int"), "monto",
+        F.col("saldo").cast("decimal(20,0)"))
 
 
 def portfolio_at_risk_by_month_end(cuotas: DataFrame, credito_cliente: DataFrame,
