@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchrules.llm.language_id import document_evidence, identify_languages, page_evidence
 from batchrules.llm.line_dedup import LineRuns, dedup_lines
-from batchrules.llm.lm_scoring import lm_scoring_query, score_texts
+from batchrules.llm.lm_scoring import letter_model, lm_scoring_query, score_texts
 from batchrules.llm.packing import packed_pieces, plan_packing
 from batchrules.llm.simhash import drop_near_duplicates, near_duplicate_groups, segment_keys
 from batchrules.llm.substring_dedup import HASH_BYTES, remove_repeated_passages, repeated_ranges, window_rows
@@ -97,49 +97,80 @@ def test_lm_scores(docs, texts):
         assert r.score < 0
 
 
+def word_alone(training):
+    """Probability of a word without history: discounted counts, and the rest by its letters; None is a text's end."""
+    fold = {ord(c): " " for c in "\t\n\x0b\x0c\r"} | models.LOWER
+    texts = [b" " + t.translate(fold).encode() + b"  " for t in training]
+    letters = Counter(p for t in texts for p in zip(t, t[1:]))
+    before = Counter(p[0] for p in letters.elements())
+    ones = Counter(w for t in training for w in [*models.WORD.findall(t.translate(models.LOWER)), None])
+    kinds = 256 - 26 - 5
+
+    def probability(word):
+        spelled = 1.0
+        for p in zip(b" " + (word or "").encode(), (word or "").encode() + b" "):
+            spelled *= 0.95 * letters[p] / before[p[0]] + 0.05 / kinds if before[p[0]] else 1 / kinds
+        return (max(ones[word] - 0.75, 0) + 0.75 * len(ones) * spelled) / ones.total()
+    return probability
+
+
+def test_letters_share_out_everything(spark):
+    letters = 10.0 ** letter_model(spark.createDataFrame([("Ab ab\tc",), (None,), ("é",)], "text string")).reshape(256, 256)
+    assert letters.sum(axis=1) == pytest.approx(1)
+    assert not letters[:, list(b"AZ\t\n")].any()
+
+
 def test_lm_scores_follow_the_automaton(spark):
     training, asked = ["a b a c", "a b", "b b c"], ["a b", "c zz a", "", "zz"]
-    texts = [[None, *t.split(), "end"] for t in training]
-    ones = Counter(w for t in texts for w in t[1:])
+    texts = [["begin", *t.split(), None] for t in training]
+    alone = word_alone(training)
     pairs = Counter(p for t in texts for p in zip(t, t[1:]))
     states = Counter(w for t in texts for w in t[:-1])
 
     def probability(before, word):
-        alone = (ones[word] - 0.75 if ones[word] else 0.75 * len(ones)) / sum(ones.values())
-        return 0.1 * pairs[before, word] / states[before] + 0.9 * alone if states[before] else alone
+        return 0.1 * pairs[before, word] / states[before] + 0.9 * alone(word) if states[before] else alone(word)
 
-    # A known history's words and the unknown ones together are certain.
-    for before in states:
-        assert sum(probability(before, w) for w in [*ones, "unknown"]) == pytest.approx(1)
     rows_ = [(i, t, i >= 3) for i, t in enumerate(training + asked)]
     for r in score_texts(spark.createDataFrame(rows_, "doc_id long, text string, held_out boolean")).collect():
-        words = [None, *rows_[r.doc_id][1].split(), "end"]
+        words = ["begin", *rows_[r.doc_id][1].split(), None]
         assert r.score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(words, words[1:])))
 
 
 def test_corpus_scores_use_two_words_of_history(spark, scratch_dir):
     # Made-up texts; those whose id falls into the held-out part are only scored.
-    texts = ["a b c a b d", "b c a", "a b c", "c a b zz", "", "a b"] * 4
+    texts = ["a b c a b d", "b c a", "a b c", "c a b zz", "", "a b", "a b c d " * 400] * 4
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
-    learned = [[None, None, *t.split(), "end"] for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2]
+    training = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2]
+    learned = [["begin", "begin", *t.split(), None] for t in training]
     assert len(learned) < len(texts)
-    ones = Counter(w for t in learned for w in t[2:])
+    alone = word_alone(training)
     grams = Counter(tuple(t[k - n:k + 1]) for t in learned for k in range(2, len(t)) for n in (1, 2))
     states = Counter(tuple(t[k - n:k]) for t in learned for k in range(2, len(t)) for n in (1, 2))
 
     def probability(history, word):
         if not history:
-            return (ones[word] - 0.75 if ones[word] else 0.75 * len(ones)) / sum(ones.values())
+            return alone(word)
         shorter = probability(history[1:], word)
         return 0.3 * grams[*history, word] / states[history] + 0.7 * shorter if states[history] else shorter
 
     scored = lm_scoring_query(spark, scratch_dir).collect()
     assert len(scored) == len(texts)
     for r in scored:
-        words = [None, None, *texts[r.doc_id].split(), "end"]
+        words = ["begin", "begin", *texts[r.doc_id].split(), None]
         assert r.score == pytest.approx(sum(math.log10(probability(tuple(words[k - 2:k]), words[k])) for k in range(2, len(words))))
 
 
+def test_random_letters_score_below_real_texts(spark, sf001):
+    rng = np.random.default_rng(6)
+    junk = [(-i - 1, " ".join("".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(3, 9))) for _ in range(50)), True)
+            for i in range(20)]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", (F.col("doc_id") % 7 == 2).alias("held_out"))
+    scored = score_texts(docs.unionByName(spark.createDataFrame(junk, docs.schema)), 3, (0.3, 0.3)) \
+        .where("held_out and n_tokens >= 20").collect()
+    real = [r.score / r.n_tokens for r in scored if r.doc_id >= 0]
+    assert max(r.score / r.n_tokens for r in scored if r.doc_id < 0) < np.median(real)
+
+
 def test_token_counts_use_the_cache(docs, texts, tokenizers_dir, scratch_dir):
     from tokenizers import Tokenizer
 
