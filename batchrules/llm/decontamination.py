@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchrules.llm.common import read_table, row_key
+from batchrules.llm.common import read_table, row_key, stored
 from batchrules.llm.encoding import slices
 
 K1, B = 1.2, 0.75
@@ -62,6 +62,47 @@ def _shingles(words: list[str]) -> set[tuple[str, ...]]:
     return set(zip(*[words[i:] for i in range(n)], strict=False)) if n else set()
 
 
+@dataclass
+class ItemStatistics:
+    """What BM25 needs to know of a whole benchmark: items, their words, and items that hold each word."""
+
+    items: int
+    words: int
+    holders: dict[str, int]
+
+
+def _item_words(batches):
+    """Items that hold each word, by part; a NULL word carries the items and words of a part."""
+    for batch in batches:
+        held: dict[tuple, int] = {}
+        sizes: dict[int, list[int]] = {}
+        for part, text in zip(batch.column("part").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            if words := _words(text):
+                size = sizes.setdefault(part, [0, 0])
+                size[0] += 1
+                size[1] += len(words)
+                for word in set(words):
+                    held[part, word] = held.get((part, word), 0) + 1
+        rows = [(p, w, n, 0) for (p, w), n in held.items()] + [(p, None, *size) for p, size in sizes.items()]
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.string(), pa.int64(), pa.int64()),
+                                                strict=True)], ["part", "word", "items", "words"])
+
+
+def part_statistics(items: DataFrame) -> list[ItemStatistics]:
+    """For each ``part`` of the items: figures of the whole benchmark for the words that the part holds."""
+    found = items.select("part", "text").mapInArrow(_item_words, "part int, word string, items long, words long") \
+        .groupBy("part", "word").agg(F.sum("items").alias("items"), F.sum("words").alias("words"))
+    found = stored(found, "item-words")
+    everywhere = found.where("word is not null").groupBy("word").agg(F.sum("items").alias("holders"))
+    total = found.where("word is null").agg(F.sum("items"), F.sum("words")).first()
+    held = found.where("word is not null").select("part", "word").join(everywhere, "word")
+    parts = items.agg(F.max("part")).first()[0] or 0
+    return [ItemStatistics(total[0] or 0, total[1] or 0, dict(held.where(F.col("part") == p).select("word", "holders").collect()))
+            for p in range(parts + 1)]
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of benchmark items with BM25 impacts and their upper bounds."""
@@ -73,8 +114,12 @@ class ItemIndex:
     longest: int = 1
 
     @classmethod
-    def build(cls, rows: list[tuple[int, str]]) -> ItemIndex:
-        """Index (item_id, text) rows; items without words are left out."""
+    def build(cls, rows: list[tuple[int, str]], all_items: ItemStatistics | None = None) -> ItemIndex:
+        """Index (item_id, text) rows; items without words are left out.
+
+        Word weights follow ``all_items``, the benchmark the rows are a part of, or
+        the rows themselves.
+        """
         rows = [(i, w, t) for i, t in rows if (w := _words(t))]
         index = cls([i for i, _, _ in rows])
         counts: list[dict[str, int]] = []
@@ -89,11 +134,12 @@ class ItemIndex:
             counts.append(own)
             for w in own:
                 documents[w] = documents.get(w, 0) + 1
-        mean = sum(len(w) for _, w, _ in rows) / max(1, len(rows))
+        every = all_items or ItemStatistics(len(rows), sum(len(w) for _, w, _ in rows), documents)
+        mean = every.words / max(1, every.items)
         index.longest = max((len(w) for _, w, _ in rows), default=1)
         index.terms = {w: n for n, w in enumerate(documents)}
         n = len(rows)
-        idf = {w: np.log(1 + (n - d + 0.5) / (d + 0.5)) for w, d in documents.items()}
+        idf = {w: np.log(1 + (every.items - (d := every.holders[w]) + 0.5) / (d + 0.5)) for w in documents}
         postings = []
         for item, own in enumerate(counts):
             norm = K1 * (1 - B + B * len(rows[item][1]) / mean)
@@ -212,13 +258,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, threshold: float = THR
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
     parts = max(1, -(-items.count() // INDEX_ITEMS))
+    items = items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int"))
+    statistics = part_statistics(items) if parts > 1 else [None]
     own = docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), "text")
     schema = own.select("doc_id", "row_key", F.lit(0).cast("long").alias("item_id"),
                         F.lit(0.0).alias("question_overlap"), F.lit(0.0).alias("answer_overlap")).schema
     hits = None
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        found = own.mapInArrow(_search(ItemIndex.build([tuple(r) for r in rows]), threshold, overlap), schema)
+    for part, every in enumerate(statistics):
+        rows = items.where(F.col("part") == part).select("item_id", "text").collect()
+        found = own.mapInArrow(_search(ItemIndex.build([tuple(r) for r in rows], every), threshold, overlap), schema)
         hits = found if hits is None else hits.unionByName(found)
     return hits
 

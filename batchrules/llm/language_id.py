@@ -32,6 +32,15 @@ MAX_PAIRS = 40
 PRIOR_PAGES = 20
 ACCEPT = 0.5
 
+# Two-letter language codes (ISO 639-1).  Anything else that is declared says nothing.
+LANGUAGE_CODES = (
+    "aa ab ae af ak am an ar as av ay az ba be bg bh bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz "
+    "ee el en eo es et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik "
+    "io is it iu ja jv ka kg ki kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml "
+    "mn mr ms mt my na nb nd ne ng nl nn no nr nv ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd "
+    "se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi "
+    "vo wa wo xh yi yo za zh zu").split()
+
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -110,14 +119,15 @@ def _sum(*arrays: Column) -> Column:
 def identify_languages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row_key``, ``language``, ``probability`` and ``accepted`` of every row.
 
-    ``docs`` has ``doc_id``, ``text``, ``declared`` (markup's language),
+    ``docs`` has ``doc_id``, ``text``, ``declared`` (markup's language code),
     ``address`` (the language an address suggests) and ``host``; all may be
     NULL, which is no evidence.  A text is accepted if it has letters and one
     language is likelier than not.  Equal probabilities go to the first name
     in order.  NULL and empty texts are not accepted; repeated rows each get
     the same result.
     """
-    own = docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), "declared", "address",
+    known = F.when(F.lower("declared").isin(LANGUAGE_CODES), F.lower("declared"))
+    own = docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), known.alias("declared"), "address",
                       F.coalesce("host", F.lit("")).alias("host"), "text")
     languages, models = pair_models(own)
     slim = own.drop("text")

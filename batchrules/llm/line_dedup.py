@@ -113,21 +113,20 @@ def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
 
     dropped = occurrences.join(shared, ["h1", "h2"]) \
         .where(~F.col("doc_id").eqNullSafe(F.col("last_doc"))) \
-        .groupBy("row_key").agg(F.collect_set("line_no").alias("dropped_lines"))
-    split = F.split(text, "\n", -1)
-    kept_lines = F.transform(
-        F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), F.col("dropped_lines")),
-        lambda i: F.get(split, i))
+        .groupBy("row_key").agg(F.collect_set("line_no").alias("__dropped_lines"))
+    kept_numbers = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), F.col("__dropped_lines"))
+    # The split text is an argument of the outer function, so a text is split once, not once a line.
+    kept_lines = F.transform(F.array(F.split(text, "\n", -1)),
+                             lambda lines: F.array_join(F.transform(kept_numbers, lambda i: F.get(lines, i)), "\n"))
     joined = own.withColumn("__row_key", row_key("doc_id", "text")) \
         .join(dropped.withColumnRenamed("row_key", "__row_key"), "__row_key", "left") \
         .withColumn("n_lines", F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1)
     return joined.select(
         *own.columns,
-        F.when(F.col("dropped_lines").isNull(), text)
-        .otherwise(F.array_join(kept_lines, "\n")).alias("kept_text"),
+        F.when(F.col("__dropped_lines").isNull(), text).otherwise(F.get(kept_lines, F.lit(0))).alias("kept_text"),
         F.col("n_lines").cast("long").alias("n_lines"),
-        F.when(F.col("dropped_lines").isNull(), 0)
-        .otherwise(F.size("dropped_lines")).cast("long").alias("n_dropped"))
+        F.when(F.col("__dropped_lines").isNull(), 0)
+        .otherwise(F.size("__dropped_lines")).cast("long").alias("n_dropped"))
 
 
 def line_dedup_query(spark: SparkSession, folder: str) -> DataFrame:

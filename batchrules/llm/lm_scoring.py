@@ -173,7 +173,7 @@ class _Portion:
         self.place = np.arange(len(self.names)) - np.repeat(self.begins, self.sizes)
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct n-grams in order, where each comes first, and the number of each token's.
+        """Distinct n-grams in order, a place where each ends, and the number of each token's.
 
         Texts begin with START.
         """
@@ -183,7 +183,13 @@ class _Portion:
             word[back:] = self.names[:len(keys) - back]
             word[self.place < back] = START
             keys = mix(keys * np.uint64(3) + word)
-        return np.unique(keys & self.mask, return_index=True, return_inverse=True)
+        keys &= self.mask
+        order = np.argsort(keys)
+        keys = keys[order]
+        head = np.r_[True, keys[1:] != keys[:-1]]
+        number = np.empty(len(keys), np.int64)
+        number[order] = np.cumsum(head) - 1
+        return keys[head], order[head], number
 
 
 def _bounds(keys: np.ndarray, shards: int) -> np.ndarray:

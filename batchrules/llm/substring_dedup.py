@@ -39,8 +39,9 @@ WINDOW_WORDS = 35
 ROUNDS = 3
 # Documents are compared within a task in portions of about this many words.
 PORTION_WORDS = 700_000
-# Bytes sent of each window's hash; the anchor tells apart the rest.
-HASH_BYTES = 6
+# Bytes sent of each window's hash; the anchor tells apart the rest.  Among a
+# million windows of one anchor, two unequal ones agree once in 100,000 times.
+HASH_BYTES = 7
 
 # Windows that may share an anchor, and so meet in one task.
 ANCHOR_WINDOWS = 1_000_000
@@ -311,7 +312,7 @@ def _cut(columns: list[str]):
     def run(batches):
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, ranges in zip(batch.column("text"), batch.column("ranges"), strict=True):
+            for text, ranges in zip(batch.column("text"), batch.column("__ranges"), strict=True):
                 words = words_of(text.as_py())
                 rest, at = [], 0
                 for r in sorted((r["low"], r["high"]) for r in ranges.as_py() or ()):
@@ -339,7 +340,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     own = docs.drop("kept_text", "n_words", "n_removed")
     ranges = repeated_ranges(docs, window).groupBy("row_key") \
-        .agg(F.collect_list(F.struct("low", "high")).alias("ranges")).withColumnRenamed("row_key", "__key")
+        .agg(F.collect_list(F.struct("low", "high")).alias("__ranges")).withColumnRenamed("row_key", "__key")
     schema = own.select("*", F.lit("").alias("kept_text"), F.lit(0).cast("long").alias("n_words"),
                         F.lit(0).cast("long").alias("n_removed")).schema
     return own.withColumn("__key", row_key("doc_id", "text")).join(ranges, "__key", "left").drop("__key") \

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from batchrules.llm.language_id import document_evidence, identify_languages, page_evidence
+from batchrules.llm.language_id import document_evidence, identify_languages, keep_identified, page_evidence
 from batchrules.llm.line_dedup import LineRuns, dedup_lines
 from batchrules.llm.lm_scoring import letter_model, lm_scoring_query, score_texts
 from batchrules.llm.packing import packed_pieces, plan_packing
@@ -25,12 +26,25 @@ def rows(df, *columns):
     return {tuple(r) for r in df.select(*columns).collect()}
 
 
+rows_of = rows
+
+
 def test_line_dedup(docs, texts):
     kept = dedup_lines(docs)
     assert kept.columns == [c for c in docs.columns if c != "kept_text"] + ["kept_text", "n_lines", "n_dropped"]
     assert rows(kept, "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256)) == models.lines(texts)
 
 
+def test_long_documents_take_linear_time(spark):
+    # Made-up lines; one is shared, so the text has to be put together again.
+    shared = "a line that three documents share"
+    rows = [(i, "\n".join([shared, *[f"{i} line {k}" for k in range(n)]])) for i, n in enumerate((100_000, 3, 3))]
+    started = time.monotonic()
+    kept = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert rows_of(kept, "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256)) == models.lines(rows)
+    assert time.monotonic() - started < 60
+
+
 def test_line_runs_are_compacted_and_find_unseen_lines(spark):
     runs = LineRuns(spark, fanout=2)
     for batch in range(5):
@@ -225,6 +239,22 @@ def test_language_id(spark):
     assert all(found[i].accepted for i in range(42)) and not found[42].accepted and not found[43].accepted
 
 
+def test_languages_of_texts_that_hide_or_falsify_them(spark, sf001):
+    """Most hidden and falsified declarations are put right from the text and the host."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and length(text) >= 100")
+    languages = sorted(r[0] for r in docs.select("lang").distinct().collect())
+    wrong = F.get(F.array(*[F.lit(x) for x in languages]), (F.array_position(F.array(*[F.lit(x) for x in languages]), F.col("lang"))
+                                                          % len(languages)).cast("int"))
+    draw = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
+    altered = docs.withColumn("declared", F.when(draw == 0, None).when(draw == 1, wrong).when(draw == 2, "x-unknown")
+                              .otherwise(F.col("lang"))).withColumn("draw", draw)
+    found = identify_languages(document_evidence(altered.select("doc_id", "text", F.col("declared").alias("lang"), "source")))
+    assert found.where("language = 'x-unknown'").isEmpty()
+    right = found.join(altered.select("doc_id", "lang", "draw"), "doc_id").groupBy("draw") \
+        .agg(F.avg((F.col("language") == F.col("lang")).cast("int")).alias("share")).collect()
+    assert all(r.share >= 0.9 for r in right), right
+
+
 def test_page_evidence(spark):
     pages = spark.createDataFrame([(1, "https://x.example.de/", '<html lang="DE-at"><script>var a</script><p>Wort</p>'),
                                    (2, "http://example.com/fr/a", "<p>mot</p>"), (3, None, None)],
@@ -244,6 +274,21 @@ def job(request, tokenizers_dir, scratch_dir):
     }[request.param]
 
 
+INTERNAL = ("row_key", "__key", "keys", "a", "b", "n", "h1", "h2", "line", "line_no", "batch", "last_doc", "dropped_lines", "ranges", "low",
+            "high", "anchor", "start", "hashes", "task", "best", "block", "bits", "mask", "node", "component", "fingerprint",
+            "portion", "shard", "domain", "evidence", "habit", "digest", "piece", "length", "offset", "host", "band")
+
+
+@pytest.mark.parametrize("table_job", [dedup_lines, remove_repeated_passages, drop_near_duplicates, keep_identified])
+def test_extra_columns_may_have_any_name(spark, table_job):
+    extra = [c for c in INTERNAL if not c.startswith("__")]
+    docs = spark.createDataFrame([(i, "the house of the king and the garden with the trees " * 5, "en", "x.example.com") for i in range(4)],
+                                 "doc_id long, text string, lang string, source string").withColumns({c: F.lit("kept") for c in extra})
+    got = table_job(docs)
+    assert set(docs.columns) <= set(got.columns)
+    assert got.select(*extra).distinct().count() == 1
+
+
 def test_empty_table(job, empty):
     assert job(empty).count() == 0
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from batchrules.llm import decontamination
 from batchrules.llm.decontamination import ItemIndex, benchmark_hits, drop_contaminated
 from batchrules.llm.embedding_dedup import near_duplicate_vectors
 from batchrules.llm.graph import connected_components
@@ -16,7 +17,8 @@ def test_url_rules(spark):
     urls = ["https://WWW.Example.com/en/1?x", "http://a.example.com/en/", "http://example.com/e", "http://x.net/es/2", "http://net/fr/",
             "http://x.net/ES/2", "notcom", "http://notexample.com/en/", "http://com", "ftp://a://b/c", "", None, "http://a.org/#/en/", "http://ü.com/"]
     pages = list(enumerate(urls)) + [(0, urls[0])]
-    df = spark.createDataFrame([(i, u, "h", 1) for i, u in pages], "page_id long, url string, host string, block int")
+    df = spark.createDataFrame([(i, u, "h", 1, 2, 3) for i, u in pages],
+                               "page_id long, url string, host string, block int, best int, listed int")
     got = filter_urls(df, rule_table(spark))
     assert got.count() == len(pages)
     assert {tuple(r) for r in got.select("page_id", "host", "path", "rule", "verdict").collect()} == models.urls(pages, RULES)
@@ -40,6 +42,35 @@ def test_benchmark_items_are_found_whole(spark):
     assert benchmark_hits(docs.limit(0), items).count() == benchmark_hits(docs, items.limit(0)).count() == 0
 
 
+def test_a_benchmark_in_parts_gives_the_same_hits(spark, monkeypatch):
+    """Against an exhaustive search, with items that share words and passages near the threshold."""
+    rng = np.random.default_rng(2)
+    words = [f"w{i}" for i in range(80)]
+    items = [(i, " ".join(rng.choice(words, 12)) + ". " + " ".join(rng.choice(words, 6))) for i in range(40)]
+    texts = []
+    for i, text in items:
+        own = text.split()
+        for k in rng.choice(len(own), rng.integers(0, 5), replace=False):
+            own[k] = rng.choice(words)
+        texts.append((i, " ".join([*rng.choice(words, 20), *own, *rng.choice(words, 30)])))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    whole = {tuple(r) for r in benchmark_hits(docs, table).drop("row_key").collect()}
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 7)
+    assert {tuple(r) for r in benchmark_hits(docs, table).drop("row_key").collect()} == whole
+
+    def shares(item, text):
+        own, out = decontamination._words(text), []
+        for part in decontamination.question_and_answer(item):
+            n = min(5, len(part))
+            wanted = {tuple(part[k:k + n]) for k in range(len(part) - n + 1)}
+            out.append(len(wanted & {tuple(own[k:k + n]) for k in range(len(own) - n + 1)}) / len(wanted))
+        return out
+
+    want = {(d, i, *s) for d, text in texts for i, item in items if min(s := shares(item, text)) >= 0.8}
+    assert whole == want and whole
+
+
 def test_retrieval_finds_what_exhaustive_scoring_finds():
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in range(60)]
