@@ -47,7 +47,7 @@ SHARD_NGRAMS = 1_000_000
 # two is taken for another one.
 SPARE_BITS = 20
 # Texts are cut into stretches of this many tokens that are read side by side.
-STRETCH = 512
+STRETCH = 128
 
 END, START = np.uint64(1), np.uint64(2)
 
@@ -116,18 +116,16 @@ def _gather(batches, letters: np.ndarray):
 
     def portion(docs, words, sizes):
         nonlocal number
-        distinct = list(set(words))
-        spelling = np.full(len(distinct) + 1, letters[_SPACE * 256 + _SPACE])
-        if distinct:
-            spelling[:-1] = _spelling(distinct, letters)
-        order = np.argsort(np.r_[name(distinct), END])
+        # Words are numbered as they come, END as 0.
+        number_of = {word: i for i, word in enumerate(dict.fromkeys(words), 1)}
         sizes = np.array(sizes, np.int32)
-        names = np.insert(name(words), np.cumsum(sizes), END)
-        vocabulary, tokens, uses = np.unique(names, return_inverse=True, return_counts=True)
+        tokens = np.insert(np.fromiter(map(number_of.__getitem__, words), np.int32, len(words)), np.cumsum(sizes), 0)
+        distinct = list(number_of)
+        vocabulary = np.r_[END, name(distinct)]
+        spelling = np.r_[letters[_SPACE * 256 + _SPACE], _spelling(distinct, letters) if distinct else []].astype(np.float32)
         # Frequent words get small numbers, which take less room.
-        often = np.argsort(-uses, kind="stable")
-        vocabulary, tokens = vocabulary[often], np.argsort(often)[tokens]
-        spelling = spelling[order][often].astype(np.float32)
+        often = np.argsort(-np.bincount(tokens), kind="stable")
+        vocabulary, spelling, tokens = vocabulary[often], spelling[often], np.argsort(often)[tokens]
         table = pa.concat_tables(docs)
         learned = (sizes + 1)[~table.column("held_out").to_numpy()]
         number += 1
