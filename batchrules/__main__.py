@@ -4,6 +4,8 @@
         --as-of 2026-01-20
     python -m batchrules defer_installments --tables /data/bank --requests /in/requests.parquet \\
         --target /warehouse/deferral --as-of 2026-01-20
+    python -m batchrules defer_installments --tables /data/bank --credit 2001 --n 2 \\
+        --target /warehouse/deferral --as-of 2026-01-20
 
 Each job writes with the load rules of its table (append, checked refresh or a
 new version) and prints a one-line JSON report of what it did.  Passwords are
@@ -19,7 +21,7 @@ import sys
 
 JOBS = ("loyalty_points", "defer_installments", "employee_credentials", "late_payment_fines",
         "community_service_roster", "input_key_violations", "clean_visits",
-        "visit_quarantine")
+        "visit_quarantine", "credit_quarantine", "payment_quarantine")
 
 
 def _parse(argv: list[str]) -> argparse.Namespace:
@@ -35,13 +37,15 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--held-back", help="write roster rows that break a constraint here and publish "
                                        "the others, instead of refusing the whole roster")
     p.add_argument("--requests", help="deferral requests (nro_solic_credito, n) as Parquet")
+    p.add_argument("--credit", type=int, help="defer this credit alone, by --n instalments")
+    p.add_argument("--n", type=int, help="instalments that --credit is deferred by")
     return p.parse_args(argv)
 
 
 def run(spark, args: argparse.Namespace) -> dict:
     """Run the job named in ``args`` on ``spark`` and return its report."""
-    from batchrules.plans.bank import deferral, loyalty
-    from batchrules.plans.clinic import fines, roster, visits
+    from batchrules.plans.bank import deferral, loyalty, portfolio
+    from batchrules.plans.clinic import fines, payments, roster, visits
     from batchrules.plans.hr import credentials
     from batchrules.sources.checks import input_key_violations
     from batchrules.sources.schemas import INPUT_KEYS
@@ -61,9 +65,11 @@ def run(spark, args: argparse.Namespace) -> dict:
         loyalty.publish_loyalty_points(points, args.target)
         return {"job": args.job, "appended_to": args.target}
     if args.job == "defer_installments":
-        if not args.requests:
-            raise SystemExit("defer_installments needs --requests")
-        requests = spark.read.parquet(args.requests)
+        one = args.credit is not None and args.n is not None
+        if one == bool(args.requests):
+            raise SystemExit("defer_installments needs either --requests or --credit and --n")
+        requests = spark.createDataFrame([(args.credit, args.n)], "nro_solic_credito long, n int") if one \
+            else spark.read.parquet(args.requests)
         result = deferral.defer_installments(t.cuota_credito_cliente, t.credito_cliente,
                                              t.cliente, requests, args.as_of)
         deferral.write_deferral(result, args.target)
@@ -91,6 +97,14 @@ def run(spark, args: argparse.Namespace) -> dict:
         visits.write_visit_quarantine(t.atencion, t.paciente, t.medico, t.code_table("especialidad"),
                                       f"{args.target}/quarantine", f"{args.target}/clean")
         return {"job": args.job, "written_to": args.target}
+    elif args.job == "credit_quarantine":
+        portfolio.write_credit_quarantine(t.credito_cliente, t.cliente,
+                                          f"{args.target}/quarantine", f"{args.target}/clean")
+        return {"job": args.job, "written_to": args.target}
+    elif args.job == "payment_quarantine":
+        payments.write_payment_quarantine(t.pago_atencion, t.atencion,
+                                          f"{args.target}/quarantine", f"{args.target}/clean")
+        return {"job": args.job, "written_to": args.target}
     else:
         found = input_key_violations({name: t[name] for name in INPUT_KEYS})
         path = full_refresh(found, args.target)

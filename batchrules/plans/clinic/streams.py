@@ -1,6 +1,6 @@
 """Queries that run the clinic streaming jobs over a folder of tables.
 
-Each query streams one table of the folder from start to end (``availableNow``)
+Each query streams its tables of the folder from start to end (``availableNow``)
 into a fresh output and checkpoint under the shared checkpoint folder, waits
 for the stream to finish, and returns the output table.
 """
@@ -27,6 +27,15 @@ def visit_dedup_stream_query(spark: SparkSession, path: str) -> DataFrame:
     return streaming.read_output(spark, f"{work}/out", "atencion")
 
 
+def visit_payment_match_stream_query(spark: SparkSession, path: str) -> DataFrame:
+    """Visits with their payment rows, and what stays without a partner after both streams."""
+    work = new_work_path(spark, "visit_payment_match_stream")
+    q = streaming.start_visit_payment_match(spark, table_glob(path, "atencion"), table_glob(path, "pago_atencion"),
+                                            f"{work}/out", f"{work}/checkpoint")
+    q.awaitTermination()
+    return streaming.matched_and_waiting(spark, f"{work}/out", f"{work}/checkpoint")
+
+
 def doctor_visit_counts_stream_query(spark: SparkSession, path: str,
                                      as_of: _dt.date = PROCESS_DATE) -> DataFrame:
     work = new_work_path(spark, "doctor_visit_counts_stream")

@@ -135,8 +135,22 @@ OUTPUT_SCHEMAS: dict[str, StructType] = {
         "correo_institucional string, total_aten_medicas bigint, destinacion string"
     ),
     "atenciones_medico": _schema("med_run bigint, total_aten_medicas bigint"),
+    "alertas_mora": _schema(
+        "nro_solic_credito bigint, nro_cuota int, valor_cuota decimal(10,0), fecha_alerta date, "
+        "fecha_cierre date"
+    ),
+    "cruce_atencion_pago": _schema(
+        "ate_id bigint, pac_run bigint, fecha_atencion date, fecha_venc_pago timestamp_ntz, "
+        "fecha_pago timestamp_ntz, estado string"
+    ),
 }
 
+# Events of loan instalments, as a stream brings them.
+INSTALMENT_EVENTS = _schema(
+    "evento string, dia date, nro_solic_credito bigint, nro_cuota int, fecha_venc_cuota date, "
+    "valor_cuota decimal(10,0)"
+)
+
 OUTPUT_SCHEMAS["cuota_credito_cliente"] = INPUT_SCHEMAS["cuota_credito_cliente"]
 
 

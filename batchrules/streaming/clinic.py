@@ -26,7 +26,7 @@ from batchrules.plans.clinic.fines import (
     with_fine_columns,
 )
 from batchrules.sources.schemas import INPUT_SCHEMAS, OUTPUT_SCHEMAS
-from batchrules.sources.sinks import full_refresh, read_table
+from batchrules.sources.sinks import conform, full_refresh, read_table
 from batchrules.sources.tables import scan_table
 
 
@@ -139,6 +139,43 @@ def start_late_payment_fines(spark: SparkSession, source: str, output: str, chec
     return _run(writer, checkpoint, available_now).start(output)
 
 
+# --- visits and payments matched as both arrive -------------------------------------------
+
+
+def start_visit_payment_match(spark: SparkSession, visits_source: str, payments_source: str, output: str,
+                              checkpoint: str, available_now: bool = True,
+                              max_files_per_trigger: int | None = None):
+    """Append each visit with its payment row to ``output`` once both have arrived.
+
+    Either may come first, and any time may pass between them, so both are kept
+    in the stream's state.  Repeated rows count once.
+    """
+    visits = dedupe_visit_stream(read_stream(spark, visits_source, "atencion", max_files_per_trigger)
+                                 .select("ate_id", "pac_run", "fecha_atencion"))
+    payments = dedupe_visit_stream(read_stream(spark, payments_source, "pago_atencion", max_files_per_trigger))
+    writer = visits.join(payments, on="ate_id").writeStream.format("parquet").outputMode("append")
+    return _run(writer, checkpoint, available_now).start(output)
+
+
+def matched_and_waiting(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """One row per visit id met so far: matched (``ambos``) or still without a partner.
+
+    The rows that wait are read from the state of the stopped stream, so nothing
+    is reported that the stream has not seen.  Rows without an ``ate_id`` are
+    left out.
+    """
+    schema = OUTPUT_SCHEMAS["cruce_atencion_pago"]
+    matched = spark.read.schema(schema).parquet(output).withColumn("estado", F.lit("ambos"))
+    join = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'symmetricHashJoin'").first()
+
+    def waiting(side: str, state: str) -> DataFrame:
+        rows = spark.read.format("statestore").option("operatorId", join["operatorId"]).option("joinSide", side) \
+            .load(checkpoint).select("value.*")
+        return conform(rows.join(matched, on="ate_id", how="left_anti").withColumn("estado", F.lit(state)), schema)
+
+    return matched.unionByName(waiting("left", "sin_pago")).unionByName(waiting("right", "sin_atencion"))
+
+
 def read_output(spark: SparkSession, output: str, table: str | None = None) -> DataFrame:
     """The rows a stream wrote to ``output`` (typed when ``table`` is given)."""
     if table is None:

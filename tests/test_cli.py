@@ -58,3 +58,35 @@ def test_credentials_report_has_no_passwords(spark, odd, scratch_dir):
                  .select("clave_usuario").collect()}
     text = str(report)
     assert not [p for p in passwords if p in text]
+
+
+def test_one_credit_deferred(spark, odd, scratch_dir):
+    from batchrules.plans.bank.portfolio import last_installment_per_credit_query
+    from batchrules.sources.sinks import current_path
+
+    # a credit of a customer with credits in the prior year, so that the rule defers it
+    credit = spark.read.parquet(f"{odd}/credito_cliente.parquet").where("year(fecha_solic_cred) = 2025 and cod_credito = 2") \
+        .join(last_installment_per_credit_query(spark, odd).select("nro_solic_credito"), "nro_solic_credito") \
+        .orderBy("nro_solic_credito").first()["nro_solic_credito"]
+    report = run(spark, arguments("defer_installments", odd, f"{scratch_dir}/deferral", "--credit", str(credit), "--n", "2"))
+    assert report["rejected"] == 0
+    before = spark.read.parquet(f"{odd}/cuota_credito_cliente.parquet").where(f"nro_solic_credito = {credit}").distinct()
+    table = spark.read.parquet(current_path(spark, f"{scratch_dir}/deferral/cuota_credito_cliente"))
+    assert table.where(f"nro_solic_credito = {credit}").count() == before.count() + 2
+
+
+def test_one_credit_needs_its_number_of_instalments(spark, odd, scratch_dir):
+    with pytest.raises(SystemExit):
+        run(spark, arguments("defer_installments", odd, scratch_dir, "--credit", "2001"))
+
+
+@pytest.mark.parametrize("job, table, key", [("credit_quarantine", "credito_cliente", "nro_solic_credito"),
+                                             ("payment_quarantine", "pago_atencion", "ate_id")])
+def test_orphans_written_apart(spark, odd, scratch_dir, job, table, key):
+    from batchrules.sources.sinks import current_path
+
+    run(spark, arguments(job, odd, f"{scratch_dir}/{job}"))
+    bad, good = ({r[0] for r in spark.read.parquet(current_path(spark, f"{scratch_dir}/{job}/{part}")).select(key).collect()}
+                 for part in ("quarantine", "clean"))
+    assert not bad & good
+    assert bad | good == {r[0] for r in spark.read.parquet(f"{odd}/{table}.parquet").select(key).collect()}

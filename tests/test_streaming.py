@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from batchrules.plans.clinic import fines, roster
+from batchrules.sources.schemas import INPUT_SCHEMAS, INSTALMENT_EVENTS
 from batchrules.sources.tables import tables
+from batchrules.streaming import bank
 from batchrules.streaming import clinic as streaming
 
 AS_OF = dt.date(2026, 1, 20)
@@ -78,3 +81,52 @@ def test_fines_stream_equals_batch(spark, odd, scratch_dir):
 def test_counts_before_any_batch_are_empty(spark, scratch_dir):
     got = streaming.current_doctor_visit_counts(spark, f"{scratch_dir}/nothing_yet")
     assert got.count() == 0 and got.columns == ["med_run", "total_aten_medicas"]
+
+
+def test_visits_and_payments_match_whichever_comes_first(spark, scratch_dir):
+    day, due = dt.date(2025, 3, 1), dt.datetime(2025, 4, 1)
+    visits, payments, out, ckpt = (f"{scratch_dir}/{n}" for n in ("visits", "payments", "out", "ckpt"))
+
+    def deliver(visit_ids, payment_ids):
+        _arrive(spark.createDataFrame([(i, 10 + i, 1, 100, day) for i in visit_ids], INPUT_SCHEMAS["atencion"]), visits, 1)
+        _arrive(spark.createDataFrame([(i, due, None) for i in payment_ids], INPUT_SCHEMAS["pago_atencion"]), payments, 1)
+        streaming.start_visit_payment_match(spark, visits, payments, out, ckpt).awaitTermination()
+        found = streaming.matched_and_waiting(spark, out, ckpt).collect()
+        assert len({r["ate_id"] for r in found}) == len(found)
+        return {r["ate_id"]: r["estado"] for r in found}
+
+    assert deliver([1, 1, 2, 3], [1, 4, 4]) == {1: "ambos", 2: "sin_pago", 3: "sin_pago", 4: "sin_atencion"}
+    # after a restart: late partners on both sides, and copies of rows seen before
+    assert deliver([1, 4, 5], [1, 2]) == {1: "ambos", 2: "ambos", 3: "sin_pago", 4: "ambos", 5: "sin_pago"}
+    row = streaming.matched_and_waiting(spark, out, ckpt).where("ate_id = 4").first()
+    assert tuple(row) == (4, 14, day, due, None, "ambos")
+
+
+def test_arrears_alerts_are_raised_and_closed_as_events_arrive(spark, scratch_dir):
+    src, out, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    due = dt.date(2025, 3, 10)
+
+    def announced(number, value, on=dt.date(2025, 2, 8), until=due):
+        return "cuota", on, 7, number, until, None if value is None else Decimal(value)
+
+    def paid(number, on):
+        return "pago", on, 7, number, None, None
+
+    def deliver(events, last_day):
+        _arrive(spark.createDataFrame([*events, ("fin_dia", last_day, None, None, None, None)], INSTALMENT_EVENTS), src, 1)
+        bank.start_arrears_alerts(spark, src, out, ckpt).awaitTermination()
+        return {r["nro_cuota"]: tuple(r)[2:] for r in bank.current_alerts(spark, out).collect()}
+
+    # 1 never paid, 2 paid on its due date, 3 paid late, 4 paid before it is announced, 5 due later, 6 without a value
+    first = [announced(1, 100), announced(1, 100), announced(2, 200), announced(3, 300), announced(6, None),
+             paid(2, due), paid(4, dt.date(2025, 1, 5))]
+    assert deliver(first, due) == {}
+    second = [paid(3, dt.date(2025, 3, 12)), paid(3, dt.date(2025, 3, 12)), announced(4, 400, dt.date(2025, 3, 12), dt.date(2025, 3, 20)),
+              announced(5, 500, dt.date(2025, 3, 12), dt.date(2025, 4, 11))]
+    alert = due + dt.timedelta(days=1)
+    open_alerts = {1: (100, alert, None), 3: (300, alert, dt.date(2025, 3, 12)), 6: (None, alert, None)}
+    assert deliver(second, dt.date(2025, 3, 12)) == open_alerts
+    # nothing but the days goes on: the next instalment's alert comes all the same
+    assert deliver([paid(1, dt.date(2025, 4, 12))], dt.date(2025, 4, 12)) == open_alerts | {
+        1: (100, alert, dt.date(2025, 4, 12)), 5: (500, dt.date(2025, 4, 12), None)}
+    assert spark.read.parquet(out).where("fecha_cierre is null").count() == 4  # each alert once
