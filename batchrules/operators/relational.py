@@ -31,6 +31,19 @@ def _keys(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+# Rows that one task sorts or aggregates at once.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(rows: int, spark: SparkSession) -> int:
+    """Into how many parts to deal ``rows`` so that a task's memory does not grow with the table.
+
+    Adaptive execution merges partitions by their compressed size, which can put
+    millions of narrow rows into one task; a given number of parts is kept.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
 # --- filters --------------------------------------------------------------------
 
 
@@ -231,7 +244,7 @@ def assign_ordered_ids(df: DataFrame, order: Sequence[ColumnOrName], name: str =
     )
 
 
-def running_aggregates(df: DataFrame, keys: Keys, order: Sequence[str],
+def running_aggregates(df: DataFrame, keys: Keys, order: Sequence[str], tasks: int | None = None,
                        **aggregates: tuple[Callable[[ColumnOrName], Column], Column]) -> DataFrame:
     """``df`` with aggregates over each key's rows so far, however many rows a key has.
 
@@ -240,11 +253,12 @@ def running_aggregates(df: DataFrame, keys: Keys, order: Sequence[str],
     ranges of key and order, so one large key spreads over several tasks.  Each
     task aggregates its own range; what earlier ranges hold of the same key is
     carried over from a table with at most one row per range.  The order must
-    be total within a key.  NULL keys count as equal.
+    be total within a key.  NULL keys count as equal.  ``tasks`` (see
+    :func:`tasks_for`) sets the number of ranges, else Spark's settings do.
     """
     ks = _keys(keys)
     dealt = (
-        df.repartitionByRange(*ks, *order)
+        df.repartitionByRange(*([tasks] if tasks else []), *ks, *order)
         .withColumn("__range", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -257,7 +271,8 @@ def running_aggregates(df: DataFrame, keys: Keys, order: Sequence[str],
         *[f(f"__carried_{name}").over(earlier).alias(f"__carried_{name}") for name, (f, _) in aggregates.items()]
     ).where("__continues")
     so_far = Window.partitionBy("__range", *ks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = dealt.select("*", *[f(c).over(so_far).alias(name) for name, (f, c) in aggregates.items()])
+    ranges = dealt.repartition(tasks, "__range", *ks) if tasks else dealt
+    local = ranges.select("*", *[f(c).over(so_far).alias(name) for name, (f, c) in aggregates.items()])
     same = F.col("__range") == F.col("__carried_range")
     for i, k in enumerate(ks):
         same &= F.col(k).eqNullSafe(F.col(f"__key{i}"))

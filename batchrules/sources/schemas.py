@@ -139,6 +139,12 @@ OUTPUT_SCHEMAS: dict[str, StructType] = {
         "nro_solic_credito bigint, nro_cuota int, valor_cuota decimal(10,0), fecha_alerta date, "
         "fecha_cierre date"
     ),
+    # Instalments followed between micro-batches.  ``visto`` is the last day of an instalment's events; the row
+    # without a key holds the last day of all.
+    "cuotas_seguidas": _schema(
+        "nro_solic_credito bigint, nro_cuota int, anunciada date, vence date, valor decimal(10,0), pagada date, "
+        "visto date, alertada boolean, cerrada boolean, avisa boolean, cierra boolean, abierta boolean"
+    ),
     "cruce_atencion_pago": _schema(
         "ate_id bigint, pac_run bigint, fecha_atencion date, fecha_venc_pago timestamp_ntz, "
         "fecha_pago timestamp_ntz, estado string"

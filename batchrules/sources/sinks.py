@@ -112,6 +112,44 @@ def read_table(spark: SparkSession, target: str, schema: StructType) -> DataFram
     return spark.createDataFrame([], schema) if path is None else scan_table(spark, path, schema)
 
 
+# The list of complete batches, beside their folders.
+BATCHES = "_lotes"
+
+
+def complete_batches(spark: SparkSession, target: str) -> dict[int, str]:
+    """Folder of every numbered batch added to ``target`` so far; the list grows by a row a batch."""
+    try:
+        done = spark.read.schema("lote long, carpeta string").parquet(f"{target.rstrip('/')}/{BATCHES}")
+        return dict(done.groupBy("lote").agg(F.min("carpeta")).collect())
+    except AnalysisException:
+        return {}
+
+
+def append_batch(df: DataFrame, target: str, number: int) -> str:
+    """Write a numbered batch as a folder of ``target`` and list it once it is complete; returns the folder."""
+    folder = write_batch(df, target, number)
+    list_batch(df.sparkSession, target, number, folder)
+    return folder
+
+
+def write_batch(df: DataFrame, target: str, number: int) -> str:
+    """Write a numbered batch as a new folder of ``target`` without listing it as complete."""
+    folder = f"{target.rstrip('/')}/lote={number}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    return folder
+
+
+def list_batch(spark: SparkSession, target: str, number: int, folder: str) -> None:
+    """List ``folder`` as the complete batch ``number`` of ``target``."""
+    spark.createDataFrame([(number, folder)], "lote long, carpeta string").coalesce(1) \
+        .write.mode("append").parquet(f"{target.rstrip('/')}/{BATCHES}")
+
+
+def read_batches(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows of batch folders; none without folders."""
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def update_matching(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table with the columns of ``changes`` set on rows whose keys match.
 

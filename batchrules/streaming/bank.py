@@ -6,111 +6,119 @@ The stream carries three kinds of events, each with its day:
 * ``pago``: a payment for an instalment, before or after the instalment itself;
 * ``fin_dia``: the day is over.  It moves time on when nothing else arrives.
 
-Each instalment has its own state and a timer that ends with its due date.
 What counts is the day an event is dated, so the order of arrival within the
 permitted delay makes no difference, and repeated events change nothing.
+
+Every micro-batch merges its events with the instalments still followed, in one
+grouping by instalment, and stores those that stay open for the next one beside
+the stream's checkpoint.  So all due dates that have passed are found in the same
+step, whether anything arrived for the instalment or not.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from batchrules.operators.relational import tasks_for
 from batchrules.sources.schemas import INSTALMENT_EVENTS, OUTPUT_SCHEMAS
+from batchrules.sources.sinks import append_batch, complete_batches, conform, list_batch, read_batches, write_batch
 from batchrules.streaming.clinic import _run
 
 # Events may arrive until one day after the next day has begun.
-MAX_DELAY = "1 day"
-
-DAY_MS = 86_400_000
-# Days are counted from 1970-01-01 inside the state.
-_STATE = "vence int, valor bigint, pagada int, alertada boolean, cerrada boolean"
-_CHANGES = "nro_solic_credito bigint, nro_cuota int, valor bigint, alerta int, cierre int"
-_COLUMNS = ["nro_solic_credito", "nro_cuota", "valor", "alerta", "cierre"]
-
-
-def _follow(key, batches, state: GroupState):
-    """Rows to append for one instalment: its alert when raised, and again when closed."""
-    if key[0] is None or pd.isna(key[0]):
-        return  # ends of days
-    due, amount, paid, alerted, closed = state.get if state.exists else (None, None, None, False, False)
-    if not state.hasTimedOut:
-        for events in batches:
-            for kind, day, its_due, its_amount in zip(events["evento"], events["dia"], events["vence"], events["valor"],
-                                                      strict=True):
-                if kind == "pago":
-                    paid = int(day) if paid is None else min(paid, int(day))
-                else:
-                    due, amount = int(its_due), None if pd.isna(its_amount) else int(its_amount)
-
-    def over(day: int) -> bool:
-        return state.getCurrentWatermarkMs() >= (day + 1) * DAY_MS
-
-    def keep(until: int | None = None) -> None:
-        state.update((due, amount, paid, alerted, closed))
-        if until is not None:
-            state.setTimeoutTimestamp((until + 1) * DAY_MS - 1)
-
-    if due is None:
-        keep()
-        return
-    if not over(due):
-        keep(until=due)
+MAX_DELAY = _dt.timedelta(days=1)
+
+KEY = ["nro_solic_credito", "nro_cuota"]
+
+
+def follow_instalments(events: DataFrame, followed: DataFrame, before: _dt.date | None, latest: _dt.date,
+                       max_delay: _dt.timedelta = MAX_DELAY) -> DataFrame:
+    """The instalments of ``followed`` and of new ``events``, after the day ``latest`` has come.
+
+    ``avisa`` marks those whose alert is raised now, ``cierra`` those whose alert
+    is closed now, and ``abierta`` those to be followed further.  An alert is
+    raised if no payment dated up to the due date has arrived by the end of
+    ``max_delay``; events older than that when they arrive (``before`` is the last
+    day known until then) are ignored.
+    """
+    if before is not None:
+        events = events.where(F.col("momento") > F.lit(before - max_delay))
+    announced, paid = F.col("evento") == "cuota", F.col("evento") == "pago"
+    arrived = events.where((announced | paid) & F.col("nro_solic_credito").isNotNull()).select(
+        *KEY, F.when(announced, F.col("dia")).alias("anunciada"), F.when(announced, F.col("fecha_venc_cuota")).alias("vence"),
+        F.when(announced, F.col("valor_cuota")).alias("valor"), F.when(paid, F.col("dia")).alias("pagada"),
+        F.col("dia").alias("visto"), F.lit(False).alias("alertada"), F.lit(False).alias("cerrada"))
+    known = followed.select(*arrived.columns)
+    state = arrived.unionByName(known).groupBy(*KEY).agg(
+        F.max("anunciada").alias("anunciada"), *[F.max_by(c, "anunciada").alias(c) for c in ("vence", "valor")],
+        F.min("pagada").alias("pagada"), *[F.max(c).alias(c) for c in ("visto", "alertada", "cerrada")])
+
+    def over(day: str):
+        return F.coalesce(F.col(day) < F.lit(latest - max_delay), F.lit(False))
+
+    in_time = F.coalesce(F.col("pagada") <= F.col("vence"), F.lit(False))
+    raised = over("vence") & ~in_time & ~F.col("alertada")
+    closed = (F.col("alertada") | raised) & F.col("pagada").isNotNull() & ~F.col("cerrada")
+    # A settled instalment is remembered as long as copies of its events may come.
+    settled = over("vence") & F.col("pagada").isNotNull() & over("visto")
+    return conform(state.withColumns({
+        "avisa": raised, "cierra": closed, "abierta": ~settled, "alertada": F.col("alertada") | raised,
+        "cerrada": F.col("cerrada") | closed}), OUTPUT_SCHEMAS["cuotas_seguidas"])
+
+
+def _add_batch(batch: DataFrame, number: int, output: str, store: str) -> None:
+    """Book one micro-batch: the followed instalments in ``store``, alerts and closings in ``output``.
+
+    A batch that is repeated after a stop starts from the same stored instalments
+    and adds nothing twice.
+    """
+    spark = batch.sparkSession
+    stored = complete_batches(spark, store)
+    if number in stored:
         return
-    if paid is not None and paid <= due and not alerted:
-        state.remove()
+    last = [stored[max(stored)]] if stored else []
+    followed = read_batches(spark, last, OUTPUT_SCHEMAS["cuotas_seguidas"]).where("abierta")
+    before = followed.where("nro_solic_credito is null").agg(F.max("visto")).first()[0]
+    arrived, newest = batch.agg(F.count(F.lit(1)), F.max("momento")).first()
+    latest = max(filter(None, (before, newest)), default=None)
+    if latest is None:
         return
-    changes = []
-    if not alerted:
-        changes.append((*key, amount, due + 1, None))
-        alerted = True
-    if paid is not None and not closed:
-        changes.append((*key, amount, due + 1, paid))
-        closed = True
-    # A closed alert is remembered as long as copies of its payment may come.
-    if not closed:
-        keep()
-    elif over(paid):
-        state.remove()
-    else:
-        keep(until=paid)
-    if changes:
-        yield pd.DataFrame(changes, columns=_COLUMNS).astype(object)
-
-
-def alert_changes(events: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:
-    """The columns of ``alertas_mora``: a row when an alert is raised and one when it is closed.
-
-    An alert is raised for the day after the due date if no payment dated up to
-    the due date has arrived by the end of ``max_delay``; events that arrive
-    later still are ignored.  Events without a day, and instalments without a
-    due date, count as not sent.
-    """
-    timed = events.where("dia is not null and (evento != 'cuota' or fecha_venc_cuota is not null)").select(
-        "evento", "nro_solic_credito", "nro_cuota", F.unix_date("dia").alias("dia"),
-        F.unix_date("fecha_venc_cuota").alias("vence"), F.col("valor_cuota").cast("bigint").alias("valor"),
-        F.timestamp_seconds((F.unix_date("dia") + (F.col("evento") == "fin_dia").cast("int")).cast("bigint") * 86_400)
-        .alias("momento"))
-    changes = timed.withWatermark("momento", max_delay).groupBy("nro_solic_credito", "nro_cuota") \
-        .applyInPandasWithState(_follow, _CHANGES, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return changes.select("nro_solic_credito", "nro_cuota", F.col("valor").cast("decimal(10,0)").alias("valor_cuota"),
-                          F.date_from_unix_date("alerta").alias("fecha_alerta"),
-                          F.date_from_unix_date("cierre").alias("fecha_cierre"))
+    instalments = followed.where("nro_solic_credito is not null")
+    tasks = tasks_for(arrived + instalments.count(), spark)
+    now = follow_instalments(batch.repartition(tasks, *KEY), instalments.repartition(tasks, *KEY), before, latest)
+    clock = conform(spark.range(1).select(F.lit(latest).alias("visto"), F.lit(True).alias("abierta")),
+                    OUTPUT_SCHEMAS["cuotas_seguidas"])
+    folder = write_batch(now.where("abierta or avisa or cierra").unionByName(clock), store, number)
+    if number not in complete_batches(spark, output):
+        changed = read_batches(spark, [folder], OUTPUT_SCHEMAS["cuotas_seguidas"]).where("avisa or cierra")
+        closings = F.filter(F.array(F.when(F.col("avisa"), F.lit(0)), F.when(F.col("cierra"), F.lit(1))), F.isnotnull)
+        append_batch(changed.select("*", F.explode(closings).alias("_closing")).select(
+            *KEY, F.col("valor").alias("valor_cuota"), F.date_add("vence", 1).alias("fecha_alerta"),
+            F.when(F.col("_closing") == 1, F.col("pagada")).alias("fecha_cierre")), output, number)
+    list_batch(spark, store, number, folder)
 
 
 def start_arrears_alerts(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None):
-    """Append alerts and their closing to the Parquet table at ``output`` as events arrive at ``source``."""
+    """Append a row to the table at ``output`` when an alert is raised and one when it is closed.
+
+    Events arrive at ``source``.  Those without a day, and instalments without a
+    due date, count as not sent.
+    """
     reader = spark.readStream.schema(INSTALMENT_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = alert_changes(reader.parquet(source)).writeStream.format("parquet").outputMode("append")
-    return _run(writer, checkpoint, available_now).start(output)
+    events = reader.parquet(source).where("dia is not null and (evento != 'cuota' or fecha_venc_cuota is not null)") \
+        .withColumn("momento", F.date_add("dia", (F.col("evento") == "fin_dia").cast("int")))
+    writer = events.writeStream.foreachBatch(
+        lambda batch, number: _add_batch(batch, number, output, f"{checkpoint.rstrip('/')}/cuotas"))
+    return _run(writer, checkpoint, available_now).start()
 
 
 def current_alerts(spark: SparkSession, output: str) -> DataFrame:
     """One row per alert raised so far; ``fecha_cierre`` is NULL while it is open."""
-    return spark.read.schema(OUTPUT_SCHEMAS["alertas_mora"]).parquet(output).groupBy("nro_solic_credito", "nro_cuota").agg(
+    changes = read_batches(spark, list(complete_batches(spark, output).values()), OUTPUT_SCHEMAS["alertas_mora"])
+    return changes.repartition(tasks_for(changes.count(), spark), *KEY).groupBy(*KEY).agg(
         *[F.max(c).alias(c) for c in ("valor_cuota", "fecha_alerta", "fecha_cierre")])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from batchrules.plans.clinic import fines, roster
-from batchrules.sources.schemas import INPUT_SCHEMAS, INSTALMENT_EVENTS
+from batchrules.sources.schemas import INPUT_SCHEMAS, INSTALMENT_EVENTS, OUTPUT_SCHEMAS
 from batchrules.sources.tables import tables
 from batchrules.streaming import bank
 from batchrules.streaming import clinic as streaming
@@ -130,3 +132,35 @@ def test_arrears_alerts_are_raised_and_closed_as_events_arrive(spark, scratch_di
     assert deliver([paid(1, dt.date(2025, 4, 12))], dt.date(2025, 4, 12)) == open_alerts | {
         1: (100, alert, dt.date(2025, 4, 12)), 5: (500, dt.date(2025, 4, 12), None)}
     assert spark.read.parquet(out).where("fecha_cierre is null").count() == 4  # each alert once
+
+
+def test_a_repeated_batch_of_events_adds_no_alert_twice(spark, scratch_dir):
+    out, store, due = f"{scratch_dir}/out", f"{scratch_dir}/store", dt.date(2025, 3, 10)
+
+    def batch(number, *rows):
+        events = spark.createDataFrame(rows, INSTALMENT_EVENTS).withColumn("momento", F.col("dia"))
+        bank._add_batch(events, number, out, store)
+
+    announced = [("cuota", dt.date(2025, 2, 8), 7, n, due, Decimal(100)) for n in range(1, 4)]
+    for _ in range(2):
+        batch(0, *announced)
+    for _ in range(2):  # nothing arrives for the instalments, but time goes on
+        batch(1, ("fin_dia", dt.date(2025, 3, 13), None, None, None, None))
+    assert spark.read.parquet(out).count() == 3
+    batch(2, ("pago", dt.date(2025, 3, 14), 7, 2, None, None), ("pago", due, 7, 3, None, None))  # the second is too late
+    got = {r["nro_cuota"]: r["fecha_cierre"] for r in bank.current_alerts(spark, out).collect()}
+    assert got == {1: None, 2: dt.date(2025, 3, 14), 3: None}
+
+
+def test_rows_matched_in_a_repeated_batch_are_added_once(spark, scratch_dir):
+    out, ckpt, day = f"{scratch_dir}/out", f"{scratch_dir}/ckpt", dt.date(2025, 3, 1)
+    schema = OUTPUT_SCHEMAS["cruce_atencion_pago"]
+    visits = [(i, 10 + i, day, None, None, "sin_pago") for i in (1, 2, 2)]
+    payments = [(i, None, None, dt.datetime(2025, 4, 1), None, "sin_atencion") for i in (2, 3)]
+    for number, rows in enumerate([visits, visits, payments, visits]):
+        for _ in range(2):
+            streaming._add_matches(spark.createDataFrame(rows, schema), number, out, f"{ckpt}/cruces")
+    assert sorted((r["ate_id"], r["estado"]) for r in spark.read.parquet(out).collect()) == [
+        (1, "sin_pago"), (2, "ambos"), (2, "sin_pago"), (3, "sin_atencion")]
+    assert sorted((r["ate_id"], r["estado"]) for r in streaming.matched_and_waiting(spark, out, ckpt).collect()) == [
+        (1, "sin_pago"), (2, "ambos"), (3, "sin_atencion")]
