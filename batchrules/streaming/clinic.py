@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchrules.functions.columns import in_year
+from batchrules.operators.relational import filter_keys, tasks_for
 from batchrules.plans.clinic.fines import (
     fine_output,
     late_payments,
@@ -26,7 +27,15 @@ from batchrules.plans.clinic.fines import (
     with_fine_columns,
 )
 from batchrules.sources.schemas import INPUT_SCHEMAS, OUTPUT_SCHEMAS
-from batchrules.sources.sinks import conform, full_refresh, read_table
+from batchrules.sources.sinks import (
+    complete_batches,
+    conform,
+    full_refresh,
+    list_batch,
+    read_batches,
+    read_table,
+    write_batch,
+)
 from batchrules.sources.tables import scan_table
 
 
@@ -142,38 +151,63 @@ def start_late_payment_fines(spark: SparkSession, source: str, output: str, chec
 # --- visits and payments matched as both arrive -------------------------------------------
 
 
+def _add_matches(batch: DataFrame, number: int, output: str, checkpoint: str) -> None:
+    """Add the visit ids that are new in a micro-batch, or have found their partner in it, to ``output``."""
+    spark, schema = batch.sparkSession, OUTPUT_SCHEMAS["cruce_atencion_pago"]
+    done = complete_batches(spark, checkpoint)
+    if number in done:
+        return
+    arrived, first, last = batch.agg(F.count(F.lit(1)), F.min("ate_id"), F.max("ate_id")).first()
+    known = read_batches(spark, list(done.values()), schema).where(F.col("ate_id").between(first, last))
+    if done:
+        known = filter_keys(known, batch, "ate_id")
+        batch = batch.unionByName(known)
+    tasks = tasks_for(arrived, spark)
+
+    def side(name: str, missing: str, *columns: str) -> DataFrame:
+        rows = batch.where(F.col("estado") != missing).select("ate_id", *columns, F.lit(True).alias(name))
+        return dedupe_visit_stream(rows.repartition(tasks, "ate_id"))
+
+    found = side("_visit", "sin_atencion", "pac_run", "fecha_atencion").join(
+        side("_payment", "sin_pago", "fecha_venc_pago", "fecha_pago"), on="ate_id", how="full").withColumn(
+        "estado", F.when(F.col("_visit").isNull(), "sin_atencion").when(F.col("_payment").isNull(), "sin_pago")
+        .otherwise("ambos"))
+    if done:
+        found = found.join(known.select("ate_id", "estado"), on=["ate_id", "estado"], how="left_anti")
+    list_batch(spark, checkpoint, number, write_batch(conform(found, schema), output, number))
+
+
 def start_visit_payment_match(spark: SparkSession, visits_source: str, payments_source: str, output: str,
                               checkpoint: str, available_now: bool = True,
                               max_files_per_trigger: int | None = None):
     """Append each visit with its payment row to ``output`` once both have arrived.
 
-    Either may come first, and any time may pass between them, so both are kept
-    in the stream's state.  Repeated rows count once.
-    """
-    visits = dedupe_visit_stream(read_stream(spark, visits_source, "atencion", max_files_per_trigger)
-                                 .select("ate_id", "pac_run", "fecha_atencion"))
-    payments = dedupe_visit_stream(read_stream(spark, payments_source, "pago_atencion", max_files_per_trigger))
-    writer = visits.join(payments, on="ate_id").writeStream.format("parquet").outputMode("append")
-    return _run(writer, checkpoint, available_now).start(output)
-
-
-def matched_and_waiting(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
-    """One row per visit id met so far: matched (``ambos``) or still without a partner.
-
-    The rows that wait are read from the state of the stopped stream, so nothing
-    is reported that the stream has not seen.  Rows without an ``ate_id`` are
-    left out.
+    Either may come first, and any time may pass between them: a row without a
+    partner is appended, too, and looked up when the partner comes.  A
+    micro-batch is joined as a whole and reads only earlier rows in its range of
+    visit ids, so no row costs a state lookup of its own.  Repeated rows count
+    once.  Rows without an ``ate_id`` are left out.
     """
     schema = OUTPUT_SCHEMAS["cruce_atencion_pago"]
-    matched = spark.read.schema(schema).parquet(output).withColumn("estado", F.lit("ambos"))
-    join = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'symmetricHashJoin'").first()
+    visits = read_stream(spark, visits_source, "atencion", max_files_per_trigger).withColumn("estado", F.lit("sin_pago"))
+    payments = read_stream(spark, payments_source, "pago_atencion", max_files_per_trigger) \
+        .withColumn("estado", F.lit("sin_atencion"))
+    both = conform(visits, schema).unionByName(conform(payments, schema)).where("ate_id is not null")
+    writer = both.writeStream.foreachBatch(
+        lambda batch, number: _add_matches(batch, number, output, f"{checkpoint.rstrip('/')}/cruces"))
+    return _run(writer, checkpoint, available_now).start()
 
-    def waiting(side: str, state: str) -> DataFrame:
-        rows = spark.read.format("statestore").option("operatorId", join["operatorId"]).option("joinSide", side) \
-            .load(checkpoint).select("value.*")
-        return conform(rows.join(matched, on="ate_id", how="left_anti").withColumn("estado", F.lit(state)), schema)
 
-    return matched.unionByName(waiting("left", "sin_pago")).unionByName(waiting("right", "sin_atencion"))
+def matched_and_waiting(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """One row per visit id met so far: matched (``ambos``) or still without a partner."""
+    folders = list(complete_batches(spark, f"{checkpoint.rstrip('/')}/cruces").values())
+    rows = read_batches(spark, folders, OUTPUT_SCHEMAS["cruce_atencion_pago"])
+    if len(folders) < 2:
+        return rows
+    # Those that waited in one batch may have found their partner in a later one.
+    matched, waiting = rows.where("estado = 'ambos'"), rows.where("estado <> 'ambos'")
+    met = filter_keys(matched.select("ate_id"), waiting, "ate_id")
+    return matched.unionByName(waiting.join(met, on="ate_id", how="left_anti"))
 
 
 def read_output(spark: SparkSession, output: str, table: str | None = None) -> DataFrame:
