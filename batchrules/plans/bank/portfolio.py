@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from batchrules.functions.columns import in_year, month_start
-from batchrules.operators.relational import rank_top, running_aggregates, shared_values
+from batchrules.operators.relational import rank_top, running_aggregates, shared_values, tasks_for
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.bank.loyalty import TOTAL_TYPE, distinct_credits
 from batchrules.sources.sinks import full_refresh
@@ -227,20 +227,22 @@ def customer_account_statement(cuotas: DataFrame, credito_cliente: DataFrame, as
     An instalment is charged (``'cargo'``) on its due date and paid
     (``'abono'``) on its payment date; a NULL amount counts as 0 in ``saldo``.
     """
-    owners = distinct_credits(credito_cliente).select("nro_solic_credito", "nro_cliente")
+    # Every instalment is a charge and perhaps a payment.
+    tasks = tasks_for(2 * cuotas.count(), cuotas.sparkSession)
+    owners = distinct_credits(credito_cliente.repartition(tasks, "nro_solic_credito")).select("nro_solic_credito", "nro_cliente")
 
     def movement(kind: str, order: int, day: str, amount: str) -> Column:
         return F.struct(F.col(day).alias("fecha"), F.lit(order).alias("_order"),
                         F.lit(kind).alias("movimiento"), F.col(amount).alias("monto"))
 
-    moves = distinct_installments(cuotas).join(owners, on="nro_solic_credito") \
+    moves = distinct_installments(cuotas.repartition(tasks, "nro_solic_credito")).join(owners, on="nro_solic_credito") \
         .select("nro_cliente", "nro_solic_credito", "nro_cuota", F.inline(F.array(
             movement("cargo", 0, "fecha_venc_cuota", "valor_cuota"),
             movement("abono", 1, "fecha_pago_cuota", "monto_pagado")))) \
         .where(F.col("fecha") <= F.lit(as_of))
     signed = F.coalesce(F.when(F.col("_order") == 0, F.col("monto")).otherwise(-F.col("monto")), F.lit(0))
     in_order = running_aggregates(
-        moves, "nro_cliente", ["fecha", "_order", "nro_solic_credito", "nro_cuota"],
+        moves, "nro_cliente", ["fecha", "_order", "nro_solic_credito", "nro_cuota"], tasks,
         posicion=(F.sum, F.lit(1)), saldo=(F.sum, signed))
     return in_order.select(
         F.col("nro_cliente").cast("long"), F.col("posicion").cast("long"), "fecha", "movimiento",

@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchrules.operators.relational import running_aggregates
+from batchrules.operators.relational import running_aggregates, tasks_for
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.bank.loyalty import distinct_credits
 from batchrules.plans.bank.portfolio import distinct_installments
@@ -33,16 +33,18 @@ def payments_oldest_first(cuotas: DataFrame, credito_cliente: DataFrame, as_of:
     leaves over after all debts has a NULL instalment.  Instalments whose credit
     is unknown are left out.
     """
-    owners = distinct_credits(credito_cliente).select("nro_solic_credito", "nro_cliente")
+    # Every instalment is a debt and perhaps a payment.
+    tasks = tasks_for(2 * cuotas.count(), cuotas.sparkSession)
+    owners = distinct_credits(credito_cliente.repartition(tasks, "nro_solic_credito")).select("nro_solic_credito", "nro_cliente")
 
     def entry(kind: str, day: str, amount: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.col(day).alias("fecha"), F.col(amount).cast(AMOUNT).alias("monto"))
 
-    entries = distinct_installments(cuotas).join(owners, on="nro_solic_credito") \
+    entries = distinct_installments(cuotas.repartition(tasks, "nro_solic_credito")).join(owners, on="nro_solic_credito") \
         .select("nro_cliente", "nro_solic_credito", "nro_cuota", F.inline(F.array(
             entry("pago", "fecha_pago_cuota", "monto_pagado"), entry("deuda", "fecha_venc_cuota", "valor_cuota")))) \
         .where((F.col("monto") > 0) & ((F.col("kind") == "deuda") | (F.col("fecha") <= F.lit(as_of))))
-    stretches = running_aggregates(entries, ["nro_cliente", "kind"], ["fecha", "nro_solic_credito", "nro_cuota"],
+    stretches = running_aggregates(entries, ["nro_cliente", "kind"], ["fecha", "nro_solic_credito", "nro_cuota"], tasks,
                                    hasta=(F.sum, F.col("monto"))) \
         .withColumn("hasta", F.col("hasta").cast(AMOUNT)).withColumn("desde", (F.col("hasta") - F.col("monto")).cast(AMOUNT))
 
@@ -53,10 +55,10 @@ def payments_oldest_first(cuotas: DataFrame, credito_cliente: DataFrame, as_of:
     borders = F.when(F.col("kind") == "pago", F.array("desde")).otherwise(F.array("desde", "hasta"))
     parts = stretches.select("nro_cliente", F.explode(borders).alias("at"), "desde", stretch("pago").alias("pago"),
                              stretch("deuda").alias("deuda")) \
-        .groupBy("nro_cliente", "at").agg(*[
+        .repartition(tasks, "nro_cliente", "at").groupBy("nro_cliente", "at").agg(*[
             F.max(F.when(F.col("at") == F.col("desde"), F.col(c))).alias(c) for c in ("pago", "deuda")])
     settled = running_aggregates(
-        parts.withColumnsRenamed({"pago": "_pago", "deuda": "_deuda"}), "nro_cliente", ["at"], posicion=(F.sum, F.lit(1)),
+        parts.withColumnsRenamed({"pago": "_pago", "deuda": "_deuda"}), "nro_cliente", ["at"], tasks, posicion=(F.sum, F.lit(1)),
         pago=(F.max, F.col("_pago")), deuda=(F.max, F.col("_deuda")))
     owed = F.col("deuda.hasta") > F.col("at")
     until = F.when(owed, F.least("pago.hasta", "deuda.hasta")).otherwise(F.col("pago.hasta"))
