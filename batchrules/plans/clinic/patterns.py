@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchrules.functions.columns import month_start
+from batchrules.operators.relational import tasks_for
 from batchrules.plans import PROCESS_DATE
 from batchrules.plans.clinic.fines import distinct_payments, distinct_visits
 from batchrules.session import new_work_path
@@ -28,11 +29,14 @@ def bill_payment_curve(atencion: DataFrame, pago_atencion: DataFrame, as_of: _dt
     open, so recent bills do not pull the share down.  Bills are counted per year
     and day first, which leaves a small table for the running products.
     """
-    visits = distinct_visits(atencion.where(F.col("fecha_atencion") <= F.lit(as_of))).select("ate_id", "fecha_atencion")
+    tasks = tasks_for(atencion.count() + pago_atencion.count(), atencion.sparkSession)
+    visits = distinct_visits(atencion.where(F.col("fecha_atencion") <= F.lit(as_of)).select("ate_id", "fecha_atencion")
+                             .repartition(tasks, "ate_id"))
+    payments = distinct_payments(pago_atencion.select("ate_id", "fecha_pago").repartition(tasks, "ate_id"))
     paid_on = F.col("fecha_pago").cast("date")
     paid = F.coalesce(paid_on <= F.lit(as_of), F.lit(False))
     days = F.greatest(F.datediff(F.when(paid, paid_on).otherwise(F.lit(as_of)), "fecha_atencion"), F.lit(0))
-    per_day = distinct_payments(pago_atencion).join(visits, on="ate_id") \
+    per_day = payments.join(visits, on="ate_id") \
         .groupBy(F.year("fecha_atencion").alias("anio"), days.alias("dias")) \
         .agg(F.count(F.lit(1)).alias("_bills"), F.count_if(paid).alias("pagadas"))
     later = Window.partitionBy("anio").orderBy(F.desc("dias"))
