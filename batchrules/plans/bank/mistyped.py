@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchrules.operators.graph import connected_components
+from batchrules.operators.relational import tasks_for
 
 
 def remainders(text: Column) -> Column:
@@ -46,8 +47,10 @@ def mistyped_customers(register: DataFrame) -> DataFrame:
     entries = register.select(
         "entrada", "numrun", "appaterno", F.col("numrun").cast("string").alias("_run"),
         F.lower(F.trim("pnombre")).alias("_first"), F.lower(F.trim("appaterno")).alias("_last"))
-    spellings = entries.dropna(subset=values).groupBy(*values).agg(F.min("entrada").alias("_node"))
-    keyed = spellings.withColumn("_key", F.explode(remainders(F.col("_run"))))
+    # An entry has about ten remainders of its RUN.
+    tasks = tasks_for(10 * register.count(), register.sparkSession)
+    spellings = entries.dropna(subset=values).repartition(tasks, *values).groupBy(*values).agg(F.min("entrada").alias("_node"))
+    keyed = spellings.withColumn("_key", F.explode(remainders(F.col("_run")))).repartition(tasks, "_first", "_key")
     other = keyed.select("_first", "_key", *[F.col(c).alias(f"{c}2") for c in ("_node", "_run", "_last")])
     links = keyed.join(other, on=["_first", "_key"]).where(F.col("_node") < F.col("_node2")) \
         .where(one_typing_error(F.col("_run"), F.col("_run2")) & one_typing_error(F.col("_last"), F.col("_last2"))) \

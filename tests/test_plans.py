@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from batchrules.plans.bank import loyalty, portfolio
-from batchrules.plans.clinic import fines, payments, roster, visits
+from batchrules.operators import graph, relational
+from batchrules.plans.bank import loyalty, mistyped, portfolio
+from batchrules.plans.bank.settlement import payments_oldest_first
+from batchrules.plans.clinic import fines, patterns, payments, roster, visits
 from batchrules.plans.hr import credentials
 from batchrules.sources.checks import key_violations
 from batchrules.sources.tables import tables
@@ -95,3 +99,23 @@ def test_one_shuffle_is_enough(spark, sf0001, query):
     plan = _plan(query(spark, sf0001))
     assert len([line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]) == 1, plan
     assert "SortAggregate" not in plan
+
+
+def test_larger_tables_are_dealt_into_more_parts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    t = tables(spark, sf0001)
+    bills = t.atencion.count() + t.pago_atencion.count()
+    assert f"hashpartitioning(ate_id, {-(-bills // 100)})" in _parts(patterns.bill_payment_curve(t.atencion, t.pago_atencion, dt.date(2026, 1, 20)))
+    settled = payments_oldest_first(t.cuota_credito_cliente, t.credito_cliente, dt.date(2026, 1, 20))
+    assert f"hashpartitioning(__range, nro_cliente, {-(-2 * t.cuota_credito_cliente.count() // 100)})" in _parts(settled)
+    assert relational.tasks_for(10_000, spark) == 100
+    people = t.cliente.select(F.col("nro_cliente").alias("entrada"), "numrun", "pnombre", "appaterno")
+    seen = []
+    monkeypatch.setattr(mistyped, "connected_components", lambda links: seen.append(links) or graph.connected_components(links))
+    mistyped.mistyped_customers(people)
+    assert f"hashpartitioning(_first, _key, {-(-10 * people.count() // 100)})" in _parts(seen[0])
+
+
+def _parts(df) -> str:
+    """The plan without the numbers of its columns."""
+    return re.sub(r"#\d+L?", "", _plan(df))
